@@ -75,38 +75,39 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     when no x changes by more than `tolerance`, which then bounds the relative error of every x.
     """
     out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    flows = edges.join(out_weights, "src").select("src", "dst", (damping * F.col("weight") / F.col("out_weight")))
+    shares = edges.join(out_weights, "src").select("src", "dst", damping * F.col("weight") / F.col("out_weight"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     # A node's loop to itself, with no share, carries its earlier values through each step.
     loops = nodes.select("node", "node", F.lit(None).cast("double"))
-    flows = materialize(flows.union(loops).toDF("node", "dst", "share"))
-    values = flows.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("x"))
+    flows = materialize(shares.union(loops).toDF("node", "dst", "share"))
+    values = flows.where("share IS NULL").select("node", F.lit(1.0).alias("x"))
     residual = float("inf")
     while residual > tolerance:
         values, residual = _rank_pass(flows, values)
+        print("residual", residual)
     return values.select("node", (F.col("x") / values.agg(F.sum("x")).scalar()).alias("score"))
 
 
 def _rank_pass(flows: DataFrame, values: DataFrame) -> tuple[DataFrame, float]:
     """Better values of `x`, and a bound on what one more step would still change."""
     steps = range(_STEPS_PER_PASS)
-    trail = values.select("node", F.col("x").alias("x0"))
+    trail = values.withColumnRenamed("x", "x0")
     for step in steps:
-        is_loop = F.col("share").isNull()
-        earlier = [F.max(F.when(is_loop, F.col(f"x{past}"))).alias(f"x{past}") for past in range(step + 1)]
-        inflow = F.sum(F.when(is_loop, 1.0).otherwise(F.col("share") * F.col(f"x{step}")))
-        trail = flows.join(trail, "node").groupBy(F.col("dst").alias("node")).agg(*earlier, inflow.alias(f"x{step + 1}"))
-
-    def change(step: int) -> Column:
-        return F.col(f"x{step + 1}") - F.col(f"x{step}")
-
-    rows, columns = np.triu_indices(_STEPS_PER_PASS)
-    trail, sums = materialize_with(trail, *[F.sum(change(i) * change(j)) for i, j in zip(rows, columns, strict=True)])
+        # The trail leaves a step partitioned by node, and all steps share one shuffle of the flows.
+        inflows = flows.join(trail.hint("shuffle_hash"), "node").groupBy(F.expr("dst AS node"))
+        trail = inflows.agg(
+            *[F.expr(f"max(x{past}) FILTER (WHERE share IS NULL) AS x{past}") for past in range(step + 1)],
+            F.expr(f"sum(coalesce(share * x{step}, 1)) AS x{step + 1}"),
+        )
+    pairs = np.triu_indices(_STEPS_PER_PASS)
+    trail, sums = materialize_with(
+        trail, *[F.expr(f"sum((x{i + 1} - x{i}) * (x{j + 1} - x{j}))") for i, j in zip(*pairs, strict=True)]
+    )
     products = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
-    products[rows, columns] = products[columns, rows] = [value or 0.0 for value in sums]
+    products[pairs] = products[pairs[::-1]] = [value or 0.0 for value in sums]
     mix, residual = _steadiest_mix(products)
-    mixed = sum(float(weight) * F.col(f"x{step + 1}") for step, weight in enumerate(mix))
-    return trail.select("node", mixed.alias("x")), residual
+    mixed = " + ".join(f"{weight:.17e} * x{step + 1}" for step, weight in enumerate(mix))
+    return trail.selectExpr("node", f"{mixed} AS x"), residual
 
 
 def _steadiest_mix(products: np.ndarray) -> tuple[np.ndarray, float]:

@@ -20,6 +20,7 @@ BLOCK = "_block"
 
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 32_768
+_MIN_BLOCK_ROWS = 1000
 _SAMPLES_PER_BLOCK = 8
 
 
@@ -33,6 +34,8 @@ class RowOrder:
     keys: Sequence[str]
     by: Sequence[str]
     block: Column
+    # False if the rows were counted and found to fit one block, so that nothing has to cross a border.
+    is_cut: bool = True
 
     @classmethod
     def in_spans(cls, keys: Sequence[str], by: str, span: int) -> Self:
@@ -47,8 +50,12 @@ class RowOrder:
         so pass the cheapest frame that resembles the one to be ordered, such as the rows before
         deduplication.
         """
-        position = F.struct(*keys, *by)
-        cuts = _sample_cuts(rows, position)
+        count, position = rows.count(), F.struct(*keys, *by)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = min(tasks * _BLOCKS_PER_TASK, count // _MIN_BLOCK_ROWS, _MAX_BLOCKS)
+        if blocks < 2:
+            return cls(keys, by, F.lit(0), is_cut=False)
+        cuts = _sample_cuts(rows.select(position.alias("position")), count, blocks)
         kind = ArrayType(rows.select(*keys, *by).schema)
         literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind))
         return cls(keys, by, _cuts_reached(literal, len(cuts), position))
@@ -69,14 +76,11 @@ class RowOrder:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
 
-def _sample_cuts(rows: DataFrame, position: Column) -> list[str]:
+def _sample_cuts(positions: DataFrame, count: int, blocks: int) -> list[str]:
     """Evenly spaced positions as JSON. The sample's size follows the cluster, never the data."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS) * _SAMPLES_PER_BLOCK
-    fraction = wanted / max(rows.count(), wanted)
-    sample = rows.select(position.alias("position")).sample(fraction, seed=0)
-    ordered = sample.orderBy("position").limit(2 * wanted).select(F.to_json("position")).collect()
-    return [row[0] for row in ordered[::_SAMPLES_PER_BLOCK]]
+    wanted = blocks * _SAMPLES_PER_BLOCK
+    sample = positions.sample(wanted / count, seed=0).orderBy("position").limit(2 * wanted)
+    return [row[0] for row in sample.select(F.to_json("position")).collect()[::_SAMPLES_PER_BLOCK]]
 
 
 def _cuts_reached(cuts: Column, count: int, position: Column) -> Column:
@@ -159,6 +163,8 @@ def with_lookups(rows: DataFrame, order: RowOrder, **lookups: Lookup) -> DataFra
         outside.append(lookup.over(F.col(name), order.across_blocks).alias(f"_outside_{name}"))
         inside[name] = lookup.over(lookup.value, order.within_block)
         combined[name] = lookup.combine(F.col(name), F.col(f"_outside_{name}"))
+    if not order.is_cut:
+        return blocked.withColumns(inside).select(*rows.columns, *lookups)
     carried = blocked.groupBy(*block_key).agg(*summaries).select(*block_key, *outside)
     joined = blocked.withColumns(inside).join(carried, block_key, "left")
     return joined.withColumns(combined).select(*rows.columns, *lookups)

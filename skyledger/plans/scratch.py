@@ -5,9 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# Write options for folders that are announced in some other way once they are complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,22 +40,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     size.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """`materialize`, and the values of some aggregates over the rows, taken while they are written."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *[total.alias(f"t{at}") for at, total in enumerate(totals)]))
-    seen = observation.get
-    return table, [seen[f"t{at}"] for at in range(len(totals))]
+    """`materialize`, and the values of some aggregates over the written rows."""
+    table = materialize(rows)
+    return table, list(table.agg(*totals).first())
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them. Lost partitions are recomputed."""
-    rows.persist()
+    # By default a cached plan keeps every shuffle partition, however small, and each becomes a file later.
+    settings = rows.sparkSession.conf
+    chosen = settings.get(_MERGE_CACHED_PARTITIONS)
+    settings.set(_MERGE_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_MERGE_CACHED_PARTITIONS, chosen)
     try:
         yield rows
     finally:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.folders import BatchFolder
 
-DEFAULT_SLICES = 3
+# Every further slice costs a commit. Two are enough to make a job stop and resume with its state.
+DEFAULT_SLICES = 2
 
 
 def even_slices(rows: DataFrame, order: str, slices: int = DEFAULT_SLICES) -> Column:

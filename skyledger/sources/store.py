@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.plans.scratch import NO_SUCCESS_FILE
 from skyledger.sources.dataset import empty_table
 from skyledger.sources.files import FileSystem
 
@@ -93,7 +94,8 @@ class Transaction(Snapshot):
     def replace_days(self, table: str, rows: DataFrame, day: str) -> set[str]:
         """Replace one part per date in the `day` column in a single write, and return their ISO names."""
         folder = self._fresh_folder(table)
-        self._conform(table, rows).withColumn("part", F.col(day)).write.partitionBy("part").parquet(folder)
+        dated = self._conform(table, rows).withColumn("part", F.col(day))
+        dated.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(folder)
         days = {name.removeprefix("part=") for name in self._store.files.names(folder, "part=*")}
         self.parts(table).update({name: f"{folder}/part={name}" for name in sorted(days)})
         return days
@@ -118,18 +120,18 @@ class Transaction(Snapshot):
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = self._fresh_folder(table)
-        self._conform(table, rows).write.parquet(folder)
+        self._conform(table, rows).write.options(**NO_SUCCESS_FILE).parquet(folder)
         return folder
 
     def _conform(self, table: str, rows: DataFrame) -> DataFrame:
         """The declared columns with their declared types. A null in a required column fails the write."""
         columns = []
         for field in self.schema(table):
-            value = F.col(field.name).cast(field.dataType)
+            value = f"cast({field.name} AS {field.dataType.simpleString()})"
             if not field.nullable:
-                value = F.coalesce(value, F.raise_error(f"{table}.{field.name} may not be null"))
-            columns.append(value.alias(field.name))
-        return rows.select(*columns)
+                value = f"coalesce({value}, raise_error('{table}.{field.name} may not be null'))"
+            columns.append(f"{value} AS {field.name}")
+        return rows.selectExpr(*columns)
 
 
 class TableStore:

@@ -110,7 +110,7 @@ def stream_topic_to_live_tables(spark: SparkSession, data_dir: str) -> DataFrame
 
 def polls_to_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send a dataset's polls through producer, topic and processor, and show the live view."""
-    polls = Recording(spark, data_dir, "api_polls", order="poll_id", file_format="json")
+    polls = Recording(spark, data_dir, "api_polls")
     topic = FolderTopic(spark, f"{polls.workspace}/topic")
     polls.replay.feed(lambda: run_tracker(spark, polls.folder.path, topic, polls.output, polls.schedule)[-1])
     view = read_live_view(TableStore(spark, polls.output).snapshot())

@@ -34,7 +34,7 @@ def publish_reports(
 
 def stream_polls_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over a dataset's polls, then read the topic back and decode it."""
-    polls = Recording(spark, data_dir, "api_polls", order="poll_id", file_format="json")
+    polls = Recording(spark, data_dir, "api_polls")
     topic = FolderTopic(spark, polls.output)
     polls.play(lambda snapshots: publish_reports(snapshots, topic, f"{polls.workspace}/poll_log", polls.schedule))
     return decode_reports(topic.folder.read()).select(*ORIGIN.names, *REPORT_FIELDS)

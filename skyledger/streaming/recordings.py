@@ -8,23 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.scratch import scratch_path
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import BatchFolder
-from skyledger.sources.replay import Replay, even_slices
+from skyledger.sources.replay import DEFAULT_SLICES, Replay, even_slices
 from skyledger.streaming.batches import Schedule
 from skyledger.streaming.clock import Lateness
 
+# The column that gives each feed's order of arrival, and the kind of files that it arrives in.
+FEEDS = {
+    "api_polls": ("poll_id", "json"),
+    "topic_messages": ("seq", "parquet"),
+    "position_reports": ("seq", "parquet"),
+}
+
 
 class Recording:
     """One feed of a dataset, played in arrival order into a folder."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, order: str = "seq", file_format: str = "parquet"
-    ) -> None:
-        rows = read_table(spark, data_dir, table)
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, slices: int = DEFAULT_SLICES) -> None:
+        rows, (order, file_format) = read_table(spark, data_dir, table), FEEDS[table]
         self.workspace = scratch_path(spark, table)
         self.output = f"{self.workspace}/output"
         self.schedule = Schedule(f"{self.workspace}/checkpoint")
         self.folder = BatchFolder(spark, f"{self.workspace}/feed", rows.schema, file_format)
-        self.replay = Replay(rows, self.folder, even_slices(rows, order))
+        self.replay = Replay(rows, self.folder, even_slices(rows, order, slices))
 
     def lateness(self) -> Lateness:
         """The usual lateness limit, with as much slack as this recording's arrival times need."""
