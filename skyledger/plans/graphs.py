@@ -84,7 +84,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     residual = float("inf")
     while residual > tolerance:
         values, residual = _rank_pass(flows, values)
-        print("residual", residual)
     return values.select("node", (F.col("x") / values.agg(F.sum("x")).scalar()).alias("score"))
 
 
