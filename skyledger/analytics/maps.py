@@ -1,10 +1,9 @@
 """What a map front end draws: the aircraft in the air, and routes without needless points."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import let
-from skyledger.functions.numbers import clamp
+from skyledger.functions.polylines import essential_waypoints
 from skyledger.operators.reports import having
 from skyledger.operators.sessions import current_flights, with_usable_route
 from skyledger.operators.status import STATUS_FIELDS
@@ -32,64 +31,15 @@ def active_aircraft(live: DataFrame, dim: DataFrame, sessions: DataFrame, as_of:
     )
 
 
-def _distance_to_segment(point: Column, start: Column, end: Column) -> Column:
-    """The plane distance in degrees from a waypoint to the nearest point of a segment."""
-    east, north = end["lon"] - start["lon"], end["lat"] - start["lat"]
-    projection = (point["lon"] - start["lon"]) * east + (point["lat"] - start["lat"]) * north
-    return let(
-        clamp(F.try_divide(projection, east * east + north * north), 0.0, 1.0),
-        lambda share: F.hypot(point["lon"] - (start["lon"] + share * east), point["lat"] - (start["lat"] + share * north)),
-    )
-
-
-def _span(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"))
-
-
-def _halves(route: Column, span: Column, tolerance: float) -> Column:
-    """The two spans on either side of a span's farthest waypoint, or none if that one is near enough."""
-    first, last = span["first"], span["last"]
-
-    def rate(place: Column) -> Column:
-        distance = _distance_to_segment(route[place], route[first], route[last])
-        return F.struct((-distance).alias("nearness"), place.alias("place"))
-
-    def split(farthest: Column) -> Column:
-        parts = F.array(_span(first, farthest["place"]), _span(farthest["place"], last))
-        return F.when(-farthest["nearness"] > tolerance, parts)
-
-    farthest = F.array_min(F.transform(F.sequence(first + 1, last - 1), rate))
-    return F.coalesce(F.when(last - first > 1, let(farthest, split)), F.array())
-
-
-def essential_places(route: Column, tolerance: float) -> Column:
-    """The places, from 0, of the waypoints that Douglas–Peucker keeps of a non-empty route.
-
-    Each step splits all the spans that are still open. A route needs fewer steps than it has waypoints,
-    and a step with nothing open does nothing.
-    """
-    last = F.array_size(route) - 1
-    state_type = "struct<kept: array<int>, open: array<struct<first: int, last: int>>>"
-
-    def deepen(state: Column, _: Column) -> Column:
-        halves = F.flatten(F.transform(state["open"], lambda span: _halves(route, span, tolerance)))
-        deeper = let(halves, lambda spans: F.struct(F.array_union(state["kept"], spans["last"]), spans).cast(state_type))
-        return F.when(F.array_size(state["open"]) > 0, deeper).otherwise(state)
-
-    ends = F.struct(F.array_distinct(F.array(F.lit(0), last)), F.array(_span(F.lit(0), last)))
-    return F.aggregate(route, ends.cast(state_type), deepen)["kept"]
-
-
 def simplified_waypoints(sessions: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """The waypoints needed to draw each route to within `tolerance` degrees. There is no shuffle."""
     route, place = F.col("route"), F.col("place")
-    kept = F.transform(
-        essential_places(route, tolerance), lambda at: F.struct(at.alias("place"), route[at].alias("point"))
-    )
     return (
         with_usable_route(sessions)
         .where(F.array_size(route) > 0)
-        .select("session_uuid", F.inline(kept))
+        .withColumn("is_essential", essential_waypoints(route, tolerance))
+        .select("session_uuid", "is_essential", F.posexplode(route).alias("place", "point"))
+        .where(F.col("is_essential")[place])
         .select("session_uuid", (place + 1).alias("waypoint_no"), "point.*")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, cartesian_km, great_circle_km, on_globe
 from skyledger.functions.numbers import clamp, grid_step, grid_steps, is_finite
 from skyledger.operators.tracks import track_points
+from skyledger.plans.grids import Reach, nearby_candidates
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import materialize, materialize_with
 from skyledger.rules import FLIGHT_GAP_S
@@ -22,9 +23,6 @@ _LEVELS = range(-16, 15)
 # Covers rounding in the Earth-centred coordinates.
 _MARGIN_KM = 1e-6
 
-# Cells this many times the search distance keep both the copies of a point and its candidates few.
-_CELL_TO_REACH = 4
-
 
 def _cube_edge() -> Column:
     return F.pow(2.0, "level")
@@ -103,35 +101,24 @@ def nearest_neighbours(live: DataFrame, count: int = 3) -> DataFrame:
 
 
 def close_pairs(reports: DataFrame, max_km: float = 5.0, max_s: int = 10, under_m: float = 300.0) -> DataFrame:
-    """Each pair of aircraft that had track points close in distance, time and altitude all at once.
-
-    The earlier point of a pair visits the cells within its reach and the later one stays in its own, so
-    every pair of points meets exactly once.
-    """
-    points = (
-        track_points(reports, "altitude")
-        .where(is_finite(F.col("altitude")))
-        .withColumns(cartesian_km(F.col("latitude"), F.col("longitude")))
-    )
-    # How far to look below and above a point in each dimension.
-    reaches = {"time_position": (0.0, float(max_s)), "altitude": (under_m, under_m)}
-    reaches |= dict.fromkeys(AXES, (max_km + _MARGIN_KM, max_km + _MARGIN_KM))
-    visiting = staying = points
-    for name, (below, above) in reaches.items():
-        size = max(above, 1.0) * _CELL_TO_REACH
-        visiting = visiting.withColumn(f"cell_{name}", grid_steps(F.col(name) - below, F.col(name) + above, size))
-        staying = staying.withColumn(f"cell_{name}", grid_step(F.col(name), size))
-    cell = [f"cell_{name}" for name in reaches]
+    """Each pair of aircraft that had track points close in distance, time and altitude all at once."""
+    points = track_points(reports, "altitude").where(is_finite(F.col("altitude"))).drop("seq")
+    points = materialize(points).withColumns(cartesian_km(F.col("latitude"), F.col("longitude")))
+    reaches = [
+        # Only the earlier point of a pair looks for the other.
+        Reach(F.col("time_position"), 0.0, float(max_s)),
+        Reach(F.col("altitude"), under_m, under_m),
+        *[Reach(F.col(axis), max_km + _MARGIN_KM, max_km + _MARGIN_KM) for axis in AXES],
+    ]
     point = F.struct(F.col("time_position").alias("ts"), "icao24", "latitude", "longitude", "altitude")
-    a, b = F.col("a"), F.col("b")
+    a, b, codes = F.col("a"), F.col("b"), ("a.icao24", "b.icao24")
     return (
-        visiting.select(*cell, point.alias("a"))
-        .join(staying.select(*cell, point.alias("b")).hint("merge"), cell)
+        nearby_candidates(points, reaches, point)
         .where((a < b) & (a["icao24"] != b["icao24"]))
         .where((b["ts"] - a["ts"] <= max_s) & (F.abs(a["altitude"] - b["altitude"]) < under_m))
         .withColumn("distance_km", great_circle_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"]))
         .where(F.col("distance_km") <= max_km)
-        .groupBy(F.least("a.icao24", "b.icao24").alias("icao24_a"), F.greatest("a.icao24", "b.icao24").alias("icao24_b"))
+        .groupBy(F.least(*codes).alias("icao24_a"), F.greatest(*codes).alias("icao24_b"))
         .agg(
             F.count("*").alias("close_pairs"),
             F.min("distance_km").alias("min_distance_km"),

@@ -76,7 +76,8 @@ def _match_bucket_leaders(shapes: DataFrame) -> DataFrame:
         .agg(F.min_by(_as_other(), F.xxhash64("bucket", "session_uuid")).alias("other"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return _best_matches(join_lookup(bucketed.where("is_lone"), materialize(leaders), ["bucket"], spread_by="session_uuid"))
+    candidates = join_lookup(bucketed.where("is_lone"), materialize(leaders), ["bucket"], spread_by="session_uuid")
+    return _best_matches(candidates)
 
 
 def _rare_place_pairs(shapes: DataFrame) -> DataFrame:

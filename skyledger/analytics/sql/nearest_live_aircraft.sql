@@ -2,6 +2,7 @@
 WITH active AS (
     SELECT * FROM live_status
     WHERE last_contact_ts >= 1714995600 AND abs(current_lat) <= 90 AND abs(current_lon) <= 180
+        AND isfinite(current_lat + current_lon)
 ),
 pairs AS (
     SELECT a.aircraft_ref_id, b.aircraft_ref_id AS neighbour_id,

@@ -15,8 +15,9 @@ from skyledger.operators.tracks import (
     track_points,
     with_neighbours,
 )
-from skyledger.plans.ordering import RowOrder
-from skyledger.plans.runs import RunTotal, collapse_runs, number_runs
+from skyledger.plans.ordering import RowOrder, following, sum_before, with_lookups
+from skyledger.plans.runs import RunTotal, collapse_runs
+from skyledger.plans.scratch import materialize
 from skyledger.rules import FLIGHT_GAP_S
 from skyledger.sources.dataset import read_table
 
@@ -64,25 +65,24 @@ def interpolate_tracks(reports: DataFrame, step_s: int = 60) -> DataFrame:
 
 def callsign_periods(reports: DataFrame) -> DataFrame:
     """Each aircraft's successive call signs, each valid from its first report until the next one's."""
-    named = reports.where(F.col("time_position") > 0).withColumn("callsign", callsign_or_null(F.col("callsign")))
-    named = having(named, "icao24", "callsign")
-    numbered = number_runs(
+    timed = having(reports, "icao24").where(F.col("time_position") > 0)
+    named = having(timed.withColumn("callsign", callsign_or_null(F.col("callsign"))), "callsign")
+    order = RowOrder.sampled(timed, ["icao24"], ["time_position", "seq"])
+    runs = collapse_runs(
         distinct_reports(named, "icao24", "time_position", "callsign"),
-        RowOrder.sampled(named, ["icao24"], ["time_position", "seq"]),
-        state=F.col("callsign"),
-        breaks=lambda earlier, later: earlier != later,
+        order,
+        state=F.struct("time_position", "seq", "callsign"),
+        breaks=lambda earlier, later: earlier["callsign"] != later["callsign"],
     )
-    # The first report of a period also goes to the period before, to tell it when it ended.
-    run_no, time, is_own = F.col("run_no"), F.col("time_position"), F.col("version_no") == F.col("run_no")
-    versions = F.when((F.col("place") == 1) & (run_no > 1), F.array(run_no, run_no - 1)).otherwise(F.array(run_no))
-    return (
-        numbered.withColumn("version_no", F.explode(versions))
-        .groupBy("icao24", "version_no", F.when(is_own, F.col("callsign")).otherwise(F.col("previous")).alias("callsign"))
-        .agg(
-            F.count_if(is_own).alias("reports"),
-            F.min(time).alias("valid_from_ts"),
-            F.max(F.when(~is_own, time)).alias("valid_to_ts"),
-        )
+    periods = materialize(runs.select("icao24", "first.*", "size"))
+    lookups = {"earlier": sum_before(F.lit(1)), "valid_to_ts": following(F.col("time_position"))}
+    return with_lookups(periods, order, **lookups).select(
+        "icao24",
+        (F.col("earlier") + 1).alias("version_no"),
+        "callsign",
+        F.col("size").alias("reports"),
+        F.col("time_position").alias("valid_from_ts"),
+        "valid_to_ts",
     )
 
 

@@ -1,88 +1,54 @@
 """Routes as shapes that can be compared and averaged.
 
 A shape is a route's position at `SHAPE_POINTS` evenly spaced times, as one flat list of Earth-centred
-coordinates in km: x, y, z of the first point, then of the second, and so on.
+coordinates in km: x, y, z of the first point, then of the second, and so on. Its length is fixed, so sums
+over it are written out term by term and Spark compiles them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import let
-from skyledger.functions.geo import cartesian_km
-from skyledger.functions.routes import between_neighbours, first_of, last_of, total
+from skyledger.functions.polylines import evenly_timed_points
 
 SHAPE_POINTS = 9
 
 
 def route_shape(route: Column) -> Column:
     """The shape of a time-ordered route with at least two waypoints."""
-    start_ts = first_of(route)["ts"].cast("double")
+    return evenly_timed_points(route, SHAPE_POINTS)
 
-    def position_at(time: Column) -> Column:
-        passed = F.array_size(F.filter(route, lambda point: point["ts"] <= time))
-        return let(F.least(passed, F.array_size(route) - 1), lambda leg: on_leg(route[leg - 1], route[leg], time))
 
-    def on_leg(a: Column, b: Column, time: Column) -> Column:
-        share = F.coalesce(F.try_divide(time - a["ts"], b["ts"].cast("double") - a["ts"]), F.lit(1.0))
-        ends = [F.array(*cartesian_km(point["lat"], point["lon"]).values()) for point in (a, b)]
-        return F.zip_with(*ends, lambda here, there: here + (there - here) * share)
-
-    step_s = (last_of(route)["ts"] - start_ts) / (SHAPE_POINTS - 1)
-    times = F.transform(F.lit(list(range(SHAPE_POINTS))), lambda number: start_ts + number * step_s)
-    return F.flatten(F.transform(times, position_at))
+def coordinates(shape: Column, points: Sequence[int] = range(SHAPE_POINTS)) -> list[Column]:
+    """The x, y and z of each of the given points of a shape."""
+    return [shape[3 * point + axis] for point in points for axis in range(3)]
 
 
 def shape_points(shape: Column) -> Column:
     """A shape as a list of points, each a list of x, y and z."""
-    return F.transform(F.lit(list(range(SHAPE_POINTS))), lambda number: F.slice(shape, 3 * number + 1, 3))
+    return F.array(*[F.slice(shape, 3 * point + 1, 3) for point in range(SHAPE_POINTS)])
 
 
 def per_coordinate(shape: Column, aggregate: Callable[[Column], Column]) -> Column:
     """An aggregate, such as the mean, of each coordinate over a group of shapes."""
-    return F.array(*[aggregate(shape[place]) for place in range(3 * SHAPE_POINTS)])
-
-
-def dot(a: Column, b: Column) -> Column:
-    """The dot product of two lists of equal length."""
-    return total(F.zip_with(a, b, lambda left, right: left * right))
+    return F.array(*map(aggregate, coordinates(shape)))
 
 
-def _difference(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda left, right: left - right)
+def squared_norm(shape: Column) -> Column:
+    """The sum of the squares of a shape's coordinates."""
+    return sum(value * value for value in coordinates(shape))
 
 
-def distance(a: Column, b: Column) -> Column:
-    """The straight distance between two lists of coordinates."""
-    return F.sqrt(total(F.zip_with(a, b, lambda left, right: (left - right) * (left - right))))
+def _distance(a: Column, b: Column, length: int) -> Column:
+    return F.sqrt(sum((a[place] - b[place]) ** 2 for place in range(length)))
 
 
 def shape_distance_km(a: Column, b: Column) -> Column:
     """The root mean square distance between the corresponding points of two shapes."""
-    return distance(a, b) / SHAPE_POINTS**0.5
-
-
-def shape_length_km(shape: Column) -> Column:
-    """The length of the line through a shape's points."""
-    return let(shape_points(shape), lambda points: total(between_neighbours(points, distance)))
-
-
-def greatest_offset_km(shape: Column, path: Column) -> Column:
-    """How far a shape's farthest point is from the line through another's, wherever along that line."""
-
-    def to_segment(point: Column, start: Column, end: Column) -> Column:
-        def off_line(along: Column) -> Column:
-            offset = _difference(point, start)
-            share = F.least(F.greatest(F.try_divide(dot(offset, along), dot(along, along)), F.lit(0.0)), F.lit(1.0))
-            return let(share, lambda part: distance(offset, F.transform(along, lambda value: value * part)))
-
-        return let(_difference(end, start), off_line)
-
-    def farthest(line: Column) -> Column:
-        def to_line(point: Column) -> Column:
-            return F.array_min(between_neighbours(line, lambda start, end: to_segment(point, start, end)))
+    return _distance(a, b, 3 * SHAPE_POINTS) / SHAPE_POINTS**0.5
 
-        return F.array_max(F.transform(shape_points(shape), to_line))
 
-    return let(shape_points(path), farthest)
+def point_distance_km(a: Column, b: Column) -> Column:
+    """The straight distance between two of `shape_points`."""
+    return _distance(a, b, 3)

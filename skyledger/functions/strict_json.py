@@ -42,8 +42,8 @@ def with_json_record(
 def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map from field name to variant that is null unless `text` is one JSON object."""
     value = _unsealed(text, F.get(_PARSED, 1)[_SEAL].try_cast("bigint"))
-    parsed = with_column_once(rows, _PARSED, F.from_json(_sealed(text), "array<map<string, variant>>", _STANDARD_SYNTAX))
-    return parsed.withColumn(name, value).drop(_PARSED)
+    elements = F.from_json(_sealed(text), "array<map<string, variant>>", _STANDARD_SYNTAX)
+    return with_column_once(rows, _PARSED, elements).withColumn(name, value).drop(_PARSED)
 
 
 def with_json_value(rows: DataFrame, name: str, text: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from skyledger.jobs.exchange import (
     find_orphans,
     import_routes_json,
     load_staged_tables,
+    merge_staged_tables,
     reconcile_aircraft_dimensions,
 )
 from skyledger.jobs.feeds import (
@@ -63,6 +64,7 @@ __all__ = [
     "find_orphans",
     "import_routes_json",
     "load_staged_tables",
+    "merge_staged_tables",
     "quarantine_reports",
     "rebuild_live_view",
     "reconcile_aircraft_dimensions",

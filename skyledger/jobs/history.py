@@ -1,10 +1,15 @@
-"""Building and maintaining the flight table in batch."""
+"""Building and maintaining the flight table in batch.
+
+Closed flights are the bulk of the table and never change, so they are appended. The jobs that run every
+few minutes read and rewrite only the other parts, which after their first run hold just the open flights.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.routes import last_of
 from skyledger.jobs.warehouse import add_unseen_aircraft, fork_warehouse
+from skyledger.operators.aircraft import first_per_aircraft
 from skyledger.operators.flights import (
     as_points,
     as_sessions,
@@ -15,13 +20,42 @@ from skyledger.operators.flights import (
     thin_waypoints,
     with_end,
 )
-from skyledger.operators.reports import storable_reports
+from skyledger.operators.reports import check_widths
 from skyledger.operators.sessions import apply_extensions, close_flights, is_open, route_extensions
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import materialize
 from skyledger.rules import FLIGHT_GAP_S
 from skyledger.sources.dataset import SNAPSHOT_TS, read_table
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import Snapshot, TableStore, Transaction
+
+# The part of a flight table that holds the flights which can still change.
+ACTIVE_PART = "active"
+
+# The table in which a history stream keeps the points of those flights.
+STREAM_STATE = "recent_points"
+
+
+def _refuse_streamed_history(tables: Snapshot) -> None:
+    if STREAM_STATE in tables.tables:
+        raise ValueError("A stream maintains the flights of this warehouse, so no batch job may change them")
+
+
+def _unsettled_flights(tables: Snapshot) -> DataFrame:
+    _refuse_streamed_history(tables)
+    return tables.read("flight_sessions", tables.named_parts("flight_sessions"))
+
+
+def open_flights(tables: Snapshot) -> DataFrame:
+    """The open flights, without reading the appended history."""
+    return _unsettled_flights(tables).where(is_open())
+
+
+def replace_open_flights(tables: Transaction, flights: DataFrame) -> None:
+    """Store `flights`, which may be open or closed, instead of the open flights."""
+    closed = _unsettled_flights(tables).unionByName(flights).where(~is_open())
+    tables.drop_parts("flight_sessions", tables.named_parts("flight_sessions"))
+    tables.append("flight_sessions", closed)
+    tables.replace_part("flight_sessions", ACTIVE_PART, flights.where(is_open()))
 
 
 def backfill_flights(store: TableStore, reports: DataFrame) -> DataFrame:
@@ -29,11 +63,12 @@ def backfill_flights(store: TableStore, reports: DataFrame) -> DataFrame:
 
     A flight's id follows from its transponder and start, so a rerun replaces it instead of adding a copy.
     """
-    usable = history_reports(storable_reports(reports))
+    _refuse_streamed_history(store.snapshot())
+    usable, _ = check_widths(history_reports(reports))
     flights = materialize(build_routes(thin_waypoints(merge_points(as_points(usable).distinct()))))
     flights = with_end(flights, newest_ts=flights.agg(F.max("last_ts")).scalar())
     with store.transaction() as tables:
-        add_unseen_aircraft(tables, usable)
+        add_unseen_aircraft(tables, first_per_aircraft(usable))
         others = tables.read("flight_sessions").join(flights, "session_uuid", "left_anti")
         tables.replace("flight_sessions", others.unionByName(as_sessions(flights, tables.read("dim_aircrafts"))))
     return flights
@@ -42,17 +77,17 @@ def backfill_flights(store: TableStore, reports: DataFrame) -> DataFrame:
 def extend_routes(store: TableStore, reports: DataFrame) -> DataFrame:
     """Add new reports to the stored open flights, opening flights where needed, and return the additions."""
     with store.transaction() as tables:
-        sessions = tables.read("flight_sessions")
+        sessions = open_flights(tables)
         extensions = materialize(route_extensions(reports, tables.read("dim_aircrafts"), sessions))
-        tables.replace("flight_sessions", apply_extensions(sessions, extensions, edition=tables.version))
+        replace_open_flights(tables, apply_extensions(sessions, extensions, edition=tables.version))
     return extensions
 
 
 def end_silent_flights(store: TableStore, as_of: int, timeout_s: int = FLIGHT_GAP_S) -> None:
     """End the open flights of silent aircraft and take those aircraft off the live table, in one commit."""
     with store.transaction() as tables:
-        live, sessions = close_flights(tables.read("live_status"), tables.read("flight_sessions"), as_of, timeout_s)
-        tables.replace("flight_sessions", sessions)
+        live, sessions = close_flights(tables.read("live_status"), open_flights(tables), as_of, timeout_s)
+        replace_open_flights(tables, sessions)
         tables.replace("live_status", live)
 
 

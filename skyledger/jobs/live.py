@@ -1,6 +1,6 @@
 """Folding batches of reports into the aircraft dimension and the live table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import to_kmh
@@ -17,9 +17,9 @@ from skyledger.operators.reports import (
     with_batch_no,
     within_box,
 )
-from skyledger.operators.status import STATUS_FIELDS, live_view, merge_status, status_updates
+from skyledger.operators.status import STATUS_FIELDS, latest_per_aircraft, live_view, merge_status, status_updates
 from skyledger.plans.joins import join_lookup
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import cached, materialize
 from skyledger.rules import HOME_BOX, Box
 from skyledger.schemas import LONG, REPORT_FIELDS, TEXT, record
 from skyledger.sources.dataset import read_table
@@ -33,11 +33,18 @@ def read_live_view(tables: Snapshot) -> DataFrame:
     return live_view(tables.read("dim_aircrafts"), tables.read("live_status"))
 
 
-def fold_reports(tables: Transaction, reports: DataFrame, *, by_event_time: bool = False) -> None:
-    """Register the unseen aircraft of storable reports and upsert each aircraft's status."""
-    add_unseen_aircraft(tables, reports)
-    updates = status_updates(reports, tables.read("dim_aircrafts"), by_event_time=by_event_time)
-    tables.replace("live_status", merge_status(tables.read("live_status"), updates, by_event_time=by_event_time))
+def fold_reports(
+    tables: Transaction, reports: DataFrame, *, by_event_time: bool = False, keep: Column | bool = True
+) -> None:
+    """Register the unseen aircraft of storable reports and upsert each aircraft's status.
+
+    Only the status rows that meet `keep` afterwards stay in the live table.
+    """
+    with cached(latest_per_aircraft(reports, by_event_time=by_event_time)) as latest:
+        add_unseen_aircraft(tables, latest)
+        updates = status_updates(latest, tables.read("dim_aircrafts"))
+        merged = merge_status(tables.read("live_status"), updates, by_event_time=by_event_time)
+        tables.replace("live_status", merged.where(F.lit(keep)))
 
 
 def merge_into_live_table(store: TableStore, reports: DataFrame, *, by_event_time: bool = False) -> DataFrame:
@@ -49,7 +56,7 @@ def merge_into_live_table(store: TableStore, reports: DataFrame, *, by_event_tim
     if by_event_time:
         usable = having(usable, "time_position")
     with store.transaction() as tables:
-        updates = status_updates(usable, tables.read("dim_aircrafts"), by_event_time=by_event_time)
+        updates = status_updates(latest_per_aircraft(usable, by_event_time=by_event_time), tables.read("dim_aircrafts"))
         merged = materialize(merge_status(tables.read("live_status"), updates, by_event_time=by_event_time))
         tables.replace("live_status", merged)
     return merged

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.aircraft import (
     assign_aircraft_ids,
     attach_aircraft_id,
+    first_per_aircraft,
     greatest_aircraft_id,
     stamp_created,
     unseen_aircraft,
@@ -61,14 +62,22 @@ def describe_tables(tables: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, tables.tables))
 
 
-def add_unseen_aircraft(tables: Transaction, reports: DataFrame, batch_time: datetime | None = None) -> None:
-    """Register the transponders of keyed reports that the dimension lacks. Stored rows are not rewritten."""
+def add_unseen_aircraft(tables: Transaction, sightings: DataFrame, batch_time: datetime | None = None) -> None:
+    """Register the sighted transponders that the dimension lacks. Stored rows are not rewritten."""
     dim = tables.read("dim_aircrafts")
-    with cached(unseen_aircraft(dim, reports)) as unseen:
+    with cached(unseen_aircraft(dim, sightings)) as unseen:
         if not unseen.isEmpty():
             tables.append("dim_aircrafts", stamp_created(assign_aircraft_ids(unseen, dim), batch_time))
 
 
+def register_transponders(store: TableStore, reports: DataFrame, batch_time: datetime | None = None) -> None:
+    """Register, in one go, every transponder that has reported a position and fits the dimension."""
+    fits_dimension = width_problem("key_too_long", "country_too_long").isNull()
+    sightings = first_per_aircraft(drop_unkeyed(drop_null_positions(reports)).where(fits_dimension))
+    with store.transaction() as tables:
+        add_unseen_aircraft(tables, sightings, batch_time)
+
+
 def remove_aircraft(store: TableStore, requests: DataFrame) -> DataFrame:
     """Delete requested aircraft with their status and return every aircraft's outcome.
 
@@ -101,10 +110,7 @@ def register_aircraft(
     """The dimension after registering, in one go, every transponder that the report archive has located."""
     store = fork_warehouse(spark, data_dir, "dim_aircrafts")
     last_known_id = greatest_aircraft_id(store.read("dim_aircrafts"))
-    reports = drop_unkeyed(drop_null_positions(read_table(spark, data_dir, "position_reports")))
-    fits_dimension = width_problem("key_too_long", "country_too_long").isNull()
-    with store.transaction() as tables:
-        add_unseen_aircraft(tables, reports.where(fits_dimension), batch_time)
+    register_transponders(store, read_table(spark, data_dir, "position_reports"), batch_time)
     return store.read("dim_aircrafts").withColumn("is_new", F.col("aircraft_id") > last_known_id)
 
 

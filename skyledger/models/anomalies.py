@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.places import CELLS_PER_DEGREE, route_end_cells
 from skyledger.functions.geo import map_cell
+from skyledger.functions.polylines import greatest_offset_km
 from skyledger.functions.routes import first_of, last_of, route_length_km, waypoint_distance_km
-from skyledger.functions.shapes import greatest_offset_km, per_coordinate, route_shape
+from skyledger.functions.shapes import per_coordinate, route_shape
 from skyledger.operators.sessions import finished_routes
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import materialize
@@ -51,14 +52,15 @@ def flights_between_airfields(sessions: DataFrame) -> DataFrame:
         F.greatest(waypoint_distance_km(*ends.values()), F.lit(1.0)).alias("direct_km"),
         F.greatest(route_length_km(route), F.lit(1.0)).alias("flown_km"),
         route_shape(route).alias("shape"),
-        route_shape(F.array(*ends.values())).alias("straight"),
+        F.array(*ends.values()).alias("ends"),
     )
 
 
 def _deviations(flights: DataFrame) -> DataFrame:
     """Each flight against the habits of its connection, or against the fleet's if that has none."""
     direct_km = F.col("direct_km")
-    habits = [_median(F.col("flown_km") / direct_km).alias("stretch"), _median(F.col("tracked_s") / direct_km).alias("pace")]
+    stretch, pace = F.col("flown_km") / direct_km, F.col("tracked_s") / direct_km
+    habits = [_median(stretch).alias("stretch"), _median(pace).alias("pace")]
     usual = (
         flights.groupBy(*_CONNECTION)
         .agg(F.count("*").alias("peers"), per_coordinate(F.col("shape"), _median).alias("path"), *habits)
@@ -70,11 +72,11 @@ def _deviations(flights: DataFrame) -> DataFrame:
     return (
         join_lookup(flights, materialize(usual), _CONNECTION, "left", spread_by="session_uuid")
         .withColumns({"usual_km": usual_km, "usual_s": usual_s, "peers": F.coalesce("peers", F.lit(0))})
-        .withColumn("off_path_km", greatest_offset_km(F.col("shape"), F.coalesce("path", "straight")))
+        .withColumn("off_path_km", greatest_offset_km(F.col("shape"), F.coalesce("path", route_shape(F.col("ends")))))
         .withColumn("off_path", F.col("off_path_km") / direct_km)
         .withColumn("detour", F.abs(F.ln(F.col("flown_km") / usual_km)))
         .withColumn("timing", F.abs(F.ln(F.col("tracked_s") / usual_s)))
-        .drop("shape", "straight", "path", "stretch", "pace")
+        .drop("shape", "ends", "path", "stretch", "pace")
     )
 
 

@@ -48,10 +48,13 @@ def backtest_durations(sessions: DataFrame, split: datetime) -> DataFrame:
     It learns the logarithm, so that the few flights that last for days don't outweigh all others.
     """
     flights, estimate = materialize(flight_openings(sessions)), F.col("at_present_speed_s")
-    flights = flights.withColumns({"features": array_to_vector("features"), "label": F.ln(F.col("duration_s") / estimate)})
+    label = F.ln(F.col("duration_s") / estimate)
+    flights = flights.withColumns({"features": array_to_vector("features"), "label": label})
     past, later = flights.where(F.col("start_time") < split), flights.where(F.col("start_time") >= split)
     if not past.isEmpty():
-        forest = RandomForestRegressor(numTrees=16, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="all", seed=0)
+        forest = RandomForestRegressor(
+            numTrees=16, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="all", seed=0
+        )
         later, estimate = forest.fit(past).transform(later), estimate * F.exp("prediction")
     return later.select("session_uuid", "duration_s", estimate.alias("predicted_s"))
 

@@ -67,7 +67,10 @@ def backtest_traffic(reports: DataFrame, boxes: DataFrame, start: datetime, trai
 
 
 def forecast_traffic(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 5, 6, 12, tzinfo=UTC), training_hours: int = 144
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 5, 6, 12, tzinfo=UTC),
+    training_hours: int = 144,
 ) -> DataFrame:
     """Forecast and actual traffic of each watch box on a dataset's last day, learned from the six before."""
     reports, boxes = read_table(spark, data_dir, "position_reports"), read_table(spark, data_dir, "watch_boxes")

@@ -55,7 +55,8 @@ def label_states(reports: DataFrame, states: FlightStates) -> DataFrame:
 def cluster_reports(reports: DataFrame, count: int = 5) -> DataFrame:
     """Learn `count` states from the reports with a plausible altitude and speed, and label those reports."""
     plausible = F.col("altitude").between(*ALTITUDE_RANGE_M) & F.col("velocity").between(0, MAX_VELOCITY)
-    usable, spreads = materialize_with(distinct_reports(reports.where(plausible), *CELL_SIZES), *map(F.stddev_pop, CELL_SIZES))
+    usable = distinct_reports(reports.where(plausible), *CELL_SIZES)
+    usable, spreads = materialize_with(usable, *map(F.stddev_pop, CELL_SIZES))
     return label_states(usable, learn_states(usable, [spread or 1.0 for spread in spreads], count))
 
 

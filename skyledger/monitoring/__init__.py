@@ -2,6 +2,7 @@
 
 from skyledger.monitoring.messages import message_funnel, payload_schema_drift
 from skyledger.monitoring.polls import poll_health, poll_outages, poll_to_poll_changes
+from skyledger.monitoring.reception import coverage_holes, shared_code_flights
 from skyledger.monitoring.reports import (
     country_conflicts,
     out_of_order_reports,
@@ -18,6 +19,7 @@ from skyledger.monitoring.warehouse import (
 __all__ = [
     "audit_flight_sessions",
     "country_conflicts",
+    "coverage_holes",
     "find_silent_aircraft",
     "live_history_mismatches",
     "message_funnel",
@@ -29,4 +31,5 @@ __all__ = [
     "position_jumps",
     "report_field_profile",
     "report_lag",
+    "shared_code_flights",
 ]

@@ -9,7 +9,7 @@ from skyledger.functions.geo import on_globe
 from skyledger.functions.routes import between_neighbours, route_or_empty
 from skyledger.operators.sessions import is_open
 from skyledger.operators.status import is_silent
-from skyledger.plans.ordering import RowOrder, following, max_before, with_lookups
+from skyledger.plans.intervals import overlapping
 from skyledger.rules import FLIGHT_GAP_S, WAYPOINT_SPACING_S
 from skyledger.sources.dataset import SNAPSHOT_TS, read_table
 
@@ -64,22 +64,6 @@ def live_history_problems(live: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_flights(sessions: DataFrame) -> DataFrame:
-    """The flights that share time with another flight of their aircraft, found without forming pairs.
-
-    In order of start, a flight overlaps an earlier one if any of those ends after it starts, and a later
-    one if the very next starts before it ends.
-    """
-    start, end = F.col("start_time"), F.col("end_time")
-    flights = sessions.where(end > start).select("session_uuid", "aircraft_ref_id", start, end)
-    order = RowOrder.sampled(flights, ["aircraft_ref_id"], ["start_time", "session_uuid"])
-    return (
-        with_lookups(flights, order, latest_end=max_before(end), next_start=following(start))
-        .where((F.col("latest_end") > start) | (F.col("next_start") < end))
-        .select("session_uuid", "aircraft_ref_id")
-    )
-
-
 def flight_problems(sessions: DataFrame) -> DataFrame:
     """One row per stored flight and problem with its times or its route."""
     route, steps = route_or_empty(F.col("route_waypoints")), F.col("steps")
@@ -100,7 +84,8 @@ def flight_problems(sessions: DataFrame) -> DataFrame:
         .withColumn("steps", between_neighbours(F.col("times"), lambda earlier, later: F.try_subtract(later, earlier)))
         .select("session_uuid", "aircraft_ref_id", _each_problem(checks))
     )
-    return alone.unionByName(overlapping_flights(sessions).withColumn("problem", F.lit("overlap")))
+    overlaps = overlapping(sessions, "aircraft_ref_id", "start_time", "end_time", tie_breaker="session_uuid")
+    return alone.unionByName(overlaps.select("session_uuid", "aircraft_ref_id", F.lit("overlap").alias("problem")))
 
 
 def find_silent_aircraft(spark: SparkSession, data_dir: str, as_of: int = SNAPSHOT_TS) -> DataFrame:

@@ -31,17 +31,20 @@ def attach_aircraft_id(reports: DataFrame, dim: DataFrame) -> DataFrame:
     return join_lookup(reports, aircraft_by_transponder(dim), ["icao24"], spread_by="seq")
 
 
+def first_sighting() -> list[Column]:
+    """Aggregates of an aircraft's reports: the `first_seq`, and that report's country even if it is null."""
+    return [F.min("seq").alias("first_seq"), F.min_by("origin_country", "seq").alias("origin_country")]
+
+
 def first_per_aircraft(reports: DataFrame) -> DataFrame:
-    """Each transponder with the `first_seq` it was seen at and that report's country, even if null."""
-    return reports.groupBy("icao24").agg(
-        F.min("seq").alias("first_seq"), F.min_by("origin_country", "seq").alias("origin_country")
-    )
+    """Each transponder with its first sighting."""
+    return reports.groupBy("icao24").agg(*first_sighting())
 
 
-def unseen_aircraft(dim: DataFrame, reports: DataFrame) -> DataFrame:
+def unseen_aircraft(dim: DataFrame, sightings: DataFrame) -> DataFrame:
     """The first sightings of the transponders that the dimension lacks."""
-    sightings = first_per_aircraft(reports).withColumnRenamed("icao24", "transponder_hex")
-    return sightings.join(dim, "transponder_hex", "left_anti")
+    candidates = sightings.select(F.col("icao24").alias("transponder_hex"), "first_seq", "origin_country")
+    return candidates.join(dim, "transponder_hex", "left_anti")
 
 
 def greatest_aircraft_id(dim: DataFrame) -> Column:

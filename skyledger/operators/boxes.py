@@ -1,4 +1,10 @@
-"""Matching of positions to the configured watch boxes."""
+"""Matching of positions to the configured watch boxes.
+
+Each box is listed under the one-degree cells that it touches. That makes the range condition an
+equi-join, in which a report meets only the boxes of its own cell.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +14,8 @@ from skyledger.functions.numbers import clamp, is_finite
 from skyledger.plans.joins import join_lookup
 from skyledger.rules import Box
 
+_CELL = ("lat_degree", "lon_degree")
+
 
 def _degree(coordinate: Column, limit: float) -> Column:
     """The whole degree of a coordinate. Values off the globe share the outermost one."""
@@ -19,19 +27,32 @@ def _degrees_covered(axis: str, limit: float) -> Column:
     return F.when((low <= high) & ~F.isnan(high), F.sequence(_degree(low, limit), _degree(high, limit)))
 
 
-def match_boxes(reports: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One row per report and box that holds it, edges included, with `box_id` and `box_name` added.
+def _by_cell(boxes: DataFrame) -> DataFrame:
+    """Each box once for every one-degree cell that it touches."""
+    rows = boxes.withColumn("lat_degree", F.explode(_degrees_covered("lat", 90.0)))
+    return rows.withColumn("lon_degree", F.explode(_degrees_covered("lon", 180.0)))
 
-    Each box is listed under the one-degree cells that it touches. That makes the range condition an
-    equi-join, in which a report meets only the boxes of its own cell. It also works on a stream.
-    """
+
+def _with_cell(reports: DataFrame) -> DataFrame:
     lat, lon = F.col("latitude"), F.col("longitude")
-    cells = boxes.withColumn("lat_degree", F.explode(_degrees_covered("lat", 90.0))).withColumn(
-        "lon_degree", F.explode(_degrees_covered("lon", 180.0))
-    )
-    located = reports.where(is_finite(lat) & is_finite(lon)).withColumns(
-        {"lat_degree": _degree(lat, 90.0), "lon_degree": _degree(lon, 180.0)}
-    )
-    candidates = join_lookup(located, cells, ["lat_degree", "lon_degree"], spread_by="seq")
-    edges = Box(*[F.col(name) for name in Box._fields])
-    return candidates.where(in_box(lat, lon, edges)).select("box_id", "box_name", *reports.columns)
+    return reports.withColumns({"lat_degree": _degree(lat, 90.0), "lon_degree": _degree(lon, 180.0)})
+
+
+def _is_inside(edge: Callable[[str], Column]) -> Column:
+    """Whether a report lies in the box whose edges are looked up by name."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return is_finite(lat) & is_finite(lon) & in_box(lat, lon, Box(*map(edge, Box._fields)))
+
+
+def match_boxes(reports: DataFrame, boxes: DataFrame) -> DataFrame:
+    """One row per report and box that holds it, edges included, with `box_id` and `box_name` added."""
+    candidates = join_lookup(_with_cell(reports), _by_cell(boxes), _CELL, spread_by="seq")
+    return candidates.where(_is_inside(F.col)).select("box_id", "box_name", *reports.columns)
+
+
+def with_boxes(reports: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Add `boxes`, the possibly empty list of the ids of the boxes that hold a report."""
+    cells = _by_cell(boxes).groupBy(*_CELL).agg(F.collect_list(F.struct("box_id", *Box._fields)).alias("nearby"))
+    holding = F.filter("nearby", lambda box: _is_inside(box.getField))["box_id"]
+    candidates = join_lookup(_with_cell(reports), cells, _CELL, "left", spread_by="seq")
+    return candidates.select(*reports.columns, F.coalesce(holding, F.array()).alias("boxes"))

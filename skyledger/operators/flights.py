@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.routes import waypoint
-from skyledger.functions.text import callsign_or_null, name_based_uuid
+from skyledger.functions.text import name_based_uuid, strip_edges
 from skyledger.operators.aircraft import aircraft_ids
 from skyledger.operators.reports import distinct_reports, having
 from skyledger.operators.tracks import BLOCK_SPAN_S, blocked_track_order, first_per_second, is_long_gap
@@ -21,9 +21,9 @@ def history_reports(reports: DataFrame) -> DataFrame:
 
 def as_points(reports: DataFrame) -> DataFrame:
     """What flights need of each report. `naming` is its call sign, if it has a storable one, and `seq`."""
-    callsign = callsign_or_null(F.col("callsign"))
-    naming = F.when(F.length(callsign) <= CALLSIGN_WIDTH, F.struct("seq", callsign.alias("callsign")))
-    return reports.select("icao24", "time_position", "seq", "latitude", "longitude", naming.alias("naming"))
+    stripped = reports.withColumn("callsign", strip_edges(F.col("callsign")))
+    naming = F.when(F.length("callsign").between(1, CALLSIGN_WIDTH), F.struct("seq", "callsign"))
+    return stripped.select("icao24", "time_position", "seq", "latitude", "longitude", naming.alias("naming"))
 
 
 def merge_points(points: DataFrame) -> DataFrame:

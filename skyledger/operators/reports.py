@@ -69,10 +69,12 @@ def with_speed_kmh(reports: DataFrame) -> DataFrame:
 
 def text_lengths() -> dict[str, tuple[Column, int]]:
     """For each reason why a report may not fit the tables: the length that counts and its limit."""
+    # Stripping is costly, and cannot matter to a call sign that fits as it is.
+    long_callsign = F.when(F.length("callsign") > CALLSIGN_WIDTH, strip_edges(F.col("callsign")))
     return {
         "key_too_long": (F.length("icao24"), KEY_WIDTH),
         "country_too_long": (F.length("origin_country"), COUNTRY_WIDTH),
-        "callsign_too_long": (F.length(strip_edges(F.col("callsign"))), CALLSIGN_WIDTH),
+        "callsign_too_long": (F.length(long_callsign), CALLSIGN_WIDTH),
     }
 
 

@@ -1,4 +1,4 @@
-"""The stored flight table. Changes to it let the closed flights, its bulk, pass without a shuffle."""
+"""Reading, extending and ending the flights of the stored flight table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +60,13 @@ def close_flights(
     silent = live.where(is_silent(as_of, timeout_s)).select(
         "aircraft_ref_id", F.col("last_contact_ts").cast("timestamp").alias("last_contact")
     )
-    end_time = F.when(F.col("last_contact").isNotNull(), F.greatest("last_contact", "start_time"))
+    ending = F.when(F.col("last_contact").isNotNull(), F.greatest("last_contact", "start_time"))
     reviewed = (
-        join_lookup(sessions.where(is_open()), silent, ["aircraft_ref_id"], "left", spread_by="session_uuid")
-        .withColumn("end_time", end_time)
-        .drop("last_contact")
+        join_lookup(sessions, silent, ["aircraft_ref_id"], "left", spread_by="session_uuid")
+        .withColumn("end_time", F.coalesce("end_time", ending))
+        .select(*sessions.columns)
     )
-    return live.where(~is_silent(as_of, timeout_s)), sessions.where(~is_open()).unionByName(reviewed)
+    return live.where(~is_silent(as_of, timeout_s)), reviewed
 
 
 def route_extensions(
@@ -115,7 +115,7 @@ def apply_extensions(sessions: DataFrame, extensions: DataFrame, edition: int) -
     stored_uuid, added = F.col("stored_uuid"), F.col("added")
     longer = F.coalesce(F.concat(route_or_empty(F.col("route_waypoints")), added), "route_waypoints")
     additions = extensions.where(stored_uuid.isNotNull()).select(stored_uuid.alias("session_uuid"), added)
-    extended = sessions.where(is_open()).join(additions, "session_uuid", "left")
+    extended = sessions.join(additions, "session_uuid", "left").withColumn("route_waypoints", longer)
     opened = extensions.where(stored_uuid.isNull()).select(
         name_based_uuid(F.lit(edition), F.col("aircraft_ref_id"), added[0]["ts"]).alias("session_uuid"),
         "aircraft_ref_id",
@@ -124,8 +124,4 @@ def apply_extensions(sessions: DataFrame, extensions: DataFrame, edition: int) -
         F.lit(None).cast("timestamp").alias("end_time"),
         added.alias("route_waypoints"),
     )
-    return (
-        sessions.where(~is_open())
-        .unionByName(extended.withColumn("route_waypoints", longer).select(*FLIGHT_SESSIONS.names))
-        .unionByName(opened)
-    )
+    return extended.select(*FLIGHT_SESSIONS.names).unionByName(opened)

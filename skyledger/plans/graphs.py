@@ -1,16 +1,16 @@
 """Graph algorithms on tables of edges `src`, `dst`. Nodes can be of any type that Spark can order.
 
-Nodes and edges stay distributed. Each pass ends in a reliable checkpoint, so a lost executor costs one
-pass and plans don't grow, and only a count or a small matrix comes back to decide whether to go on.
+Nodes and edges stay distributed. Each pass ends in a table on shared storage, so a lost executor costs
+one pass and plans don't grow. Only a count or a small matrix comes back to decide whether to go on.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.scratch import materialize, materialize_with
 
-# PageRank steps between two checkpoints.
+# PageRank steps between two written tables.
 _STEPS_PER_PASS = 8
 
 

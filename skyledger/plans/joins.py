@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+from skyledger.plans.scratch import materialize_with
+
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 _SALT = "_salt"
-_SALTS = 32
+_SALTS = "_salts"
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows as JSON text, which is more than they take in memory."""
+    """The size of the rows as JSON text, which is more than they take in Spark's row format."""
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
@@ -21,12 +23,28 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, left-semi or left-anti join that never sends a hot key to one task.
 
-    The lookup is measured first. A small one is broadcast and the facts stay where they are. A large one
-    is copied once per salt, and each key's facts are spread over the salts by `spread_by`.
-    Both sides then come straight from a shuffle, so adaptive execution can split what is still too large.
+    The lookup is measured first. A small one is broadcast and the facts stay where they are. With a large
+    one both sides are shuffled: the facts of each hot key are spread over several salts by `spread_by`, and
+    only that key's lookup rows are copied.
     """
     if measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    hot_keys, salts = F.broadcast(_hot_keys(facts, on)), F.coalesce(_SALTS, F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot_keys, list(on), "left").withColumn(_SALT, salt).drop(_SALTS)
+
+    spread = salted(facts, F.pmod(F.hash(spread_by), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's share of the facts, and the number of shares that each has.
+
+    There are fewer such keys than shuffle partitions, however many facts there are.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts, (total,) = materialize_with(facts.groupBy(*on).count(), F.sum("count"))
+    shares = F.ceil(F.col("count") * tasks / F.lit(total)).cast("int")
+    return counts.select(*on, shares.alias(_SALTS)).where(F.col(_SALTS) > 1)

@@ -6,11 +6,12 @@ ranges of the order. Windows run inside the blocks. What a block needs to know a
 from a second window over one summary row per block. Results are the same wherever the cuts fall.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,9 +19,11 @@ from skyledger.functions.numbers import round_down
 
 BLOCK = "_block"
 
+# Smaller blocks are not worth their summaries.
+MIN_BLOCK_ROWS = 5000
+
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 32_768
-_MIN_BLOCK_ROWS = 1000
 _SAMPLES_PER_BLOCK = 8
 
 
@@ -34,8 +37,8 @@ class RowOrder:
     keys: Sequence[str]
     by: Sequence[str]
     block: Column
-    # False if the rows were counted and found to fit one block, so that nothing has to cross a border.
-    is_cut: bool = True
+    # Whether a row's group may have several blocks. Only such groups need summaries.
+    is_cut: Column | bool = True
 
     @classmethod
     def in_spans(cls, keys: Sequence[str], by: str, span: int) -> Self:
@@ -44,21 +47,24 @@ class RowOrder:
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Self:
-        """Cut any order into blocks of about equal size, a few for each shuffle partition.
+        """Cut the groups that are too large for one task into even blocks, a few per shuffle partition.
 
-        Only a key that holds more than a block's share is cut more than once. This scans `rows` at once,
-        so pass the cheapest frame that resembles the one to be ordered, such as the rows before
-        deduplication.
+        This scans `rows` at once, so pass the cheapest frame that resembles the one to be ordered, such
+        as the rows before deduplication.
         """
-        count, position = rows.count(), F.struct(*keys, *by)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(tasks * _BLOCKS_PER_TASK, count // _MIN_BLOCK_ROWS, _MAX_BLOCKS)
-        if blocks < 2:
+        group, position = F.xxhash64(F.lit(0), *keys), F.struct(*keys, *by)
+        cuts = _sample_cuts(rows.select(group.alias("group"), position.alias("position")))
+        hot_groups = {found for found, times in Counter(cut.group for cut in cuts).items() if times > 1}
+        if not hot_groups:
             return cls(keys, by, F.lit(0), is_cut=False)
-        cuts = _sample_cuts(rows.select(position.alias("position")), count, blocks)
-        kind = ArrayType(rows.select(*keys, *by).schema)
-        literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind))
-        return cls(keys, by, _cuts_reached(literal, len(cuts), position))
+        texts = [cut.position for cut in cuts if cut.group in hot_groups]
+        literal = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(rows.select(*keys, *by).schema)))
+        is_cut = group.isin(sorted(hot_groups))
+        return cls(keys, by, F.when(is_cut, _cuts_reached(literal, len(texts), position)).otherwise(0), is_cut)
+
+    def cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that may have several blocks."""
+        return rows.where(F.lit(self.is_cut))
 
     @property
     def position(self) -> Column:
@@ -76,11 +82,15 @@ class RowOrder:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
 
-def _sample_cuts(positions: DataFrame, count: int, blocks: int) -> list[str]:
-    """Evenly spaced positions as JSON. The sample's size follows the cluster, never the data."""
+def _sample_cuts(positions: DataFrame) -> list[Row]:
+    """Evenly spaced rows, with `position` as JSON. The sample's size follows the cluster, never the data."""
+    count, tasks = positions.count(), int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(tasks * _BLOCKS_PER_TASK, count // MIN_BLOCK_ROWS, _MAX_BLOCKS)
+    if blocks < 2:
+        return []
     wanted = blocks * _SAMPLES_PER_BLOCK
-    sample = positions.sample(wanted / count, seed=0).orderBy("position").limit(2 * wanted)
-    return [row[0] for row in sample.select(F.to_json("position")).collect()[::_SAMPLES_PER_BLOCK]]
+    sample = positions.sample(min(wanted / count, 1.0), seed=0).orderBy("position").limit(2 * wanted)
+    return sample.withColumn("position", F.to_json("position")).collect()[::_SAMPLES_PER_BLOCK]
 
 
 def _cuts_reached(cuts: Column, count: int, position: Column) -> Column:
@@ -111,7 +121,7 @@ class Lookup(NamedTuple):
     over: Callable[[Column, WindowSpec], Column]
     # The aggregate of value and position that summarises a block.
     summary: Callable[[Column, Column], Column]
-    # Joins what was found inside the block with what was found in the others.
+    # Joins what was found inside the block with what was found in the others, which is null if there are none.
     combine: Callable[[Column, Column], Column]
 
 
@@ -138,7 +148,7 @@ def sum_before(value: Column) -> Lookup:
         value,
         lambda v, window: F.coalesce(F.sum(v).over(earlier_rows(window)), F.lit(0)),
         lambda v, _: F.sum(v),
-        lambda inside, outside: inside + outside,
+        lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
     )
 
 
@@ -149,7 +159,7 @@ def group_sum(value: Column) -> Lookup:
         value,
         lambda v, window: F.sum(v).over(window.rowsBetween(*everything)),
         lambda v, _: F.sum(v),
-        lambda _, outside: outside,
+        lambda inside, outside: F.coalesce(outside, inside),
     )
 
 
@@ -163,8 +173,6 @@ def with_lookups(rows: DataFrame, order: RowOrder, **lookups: Lookup) -> DataFra
         outside.append(lookup.over(F.col(name), order.across_blocks).alias(f"_outside_{name}"))
         inside[name] = lookup.over(lookup.value, order.within_block)
         combined[name] = lookup.combine(F.col(name), F.col(f"_outside_{name}"))
-    if not order.is_cut:
-        return blocked.withColumns(inside).select(*rows.columns, *lookups)
-    carried = blocked.groupBy(*block_key).agg(*summaries).select(*block_key, *outside)
+    carried = order.cut_groups(blocked).groupBy(*block_key).agg(*summaries).select(*block_key, *outside)
     joined = blocked.withColumns(inside).join(carried, block_key, "left")
     return joined.withColumns(combined).select(*rows.columns, *lookups)

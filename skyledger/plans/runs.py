@@ -35,13 +35,14 @@ def _cut_within_blocks(rows: DataFrame, order: RowOrder, state: Column, breaks:
 
 def number_runs(rows: DataFrame, order: RowOrder, state: Column, breaks: PairFunction) -> DataFrame:
     """Add `run_no` within the group and `place` within the run, both from 1, and the `previous` state."""
-    block_key = [*order.keys, BLOCK]
+    block_key, row = [*order.keys, BLOCK], F.col("_row")
     cut = (
         _cut_within_blocks(rows, order, state, breaks)
         .withColumn("_row", F.row_number().over(order.within_block))
-        .withColumn("_cut_row", F.max(F.when(F.col("_cut"), F.col("_row"))).over(rows_so_far(order.within_block)))
+        .withColumn("_cut_row", F.max(F.when(F.col("_cut"), row)).over(rows_so_far(order.within_block)))
     )
-    blocks = cut.groupBy(*block_key).agg(
+    in_blocks = order.cut_groups(cut).groupBy(*block_key)
+    blocks = in_blocks.agg(
         F.count("*").alias("size"),
         F.max("_cuts").alias("cuts"),
         F.max("_cut_row").alias("last_cut_row"),
@@ -51,8 +52,8 @@ def number_runs(rows: DataFrame, order: RowOrder, state: Column, breaks: PairFun
     return cut.join(_carry_into_blocks(blocks, order, breaks), block_key, "left").select(
         *rows.columns,
         F.coalesce("_before", "_entering").alias("previous"),
-        (F.col("_first_run") + F.col("_cuts")).alias("run_no"),
-        (F.col("_row") - F.coalesce("_cut_row", "_first_run_row") + 1).alias("place"),
+        (F.coalesce("_first_run", F.lit(1)) + F.col("_cuts")).alias("run_no"),
+        (row - F.coalesce("_cut_row", "_first_run_row", F.lit(1)) + 1).alias("place"),
     )
 
 

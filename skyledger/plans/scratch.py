@@ -1,18 +1,22 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from skyledger.sources.files import FileSystem
+
 # Write options for folders that are announced in some other way once they are complete.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -30,7 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/skyledger/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/skyledger/{label}"
+    files = FileSystem(spark, folder)
+    path = files.fresh_path(folder)
+    if removals := _removals.get():
+        removals.callback(files.discard, path)
+    return path
+
+
+@contextmanager
+def transient_scratch() -> Iterator[None]:
+    """Remove the scratch paths that a block has taken when it ends. No result that reads them may outlive it."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a Parquet file, or a folder with all its subfolders."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

@@ -26,9 +26,12 @@ KEPT_COMMITS = 50
 # After this many appends their folders are rewritten as one, so each row is rewritten at most once.
 APPENDS_PER_MERGE = 100
 
+_APPENDED = "append-"
+_MERGED = "merged-"
+
 
 class Snapshot:
-    """The tables of a location as of one commit. A table is a set of named parts, one folder each."""
+    """The tables of a location as of one commit. A table is a set of parts, one folder each."""
 
     def __init__(self, store: "TableStore", version: int, listing: dict[str, Any]) -> None:
         self.spark = store.spark
@@ -45,11 +48,15 @@ class Snapshot:
 
     def schema(self, table: str) -> StructType:
         """The schema that a table was created with."""
-        return StructType.fromJson(self._listing["tables"][table]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def parts(self, table: str) -> dict[str, str]:
         """The folder of each part of a table."""
-        return self._listing["tables"][table]["parts"]
+        return self._entry(table)["parts"]
+
+    def named_parts(self, table: str) -> list[str]:
+        """The parts of a table that were not made by appending."""
+        return [part for part in self.parts(table) if not part.startswith((_APPENDED, _MERGED))]
 
     def folders(self) -> set[str]:
         """The folders of all tables."""
@@ -67,6 +74,11 @@ class Snapshot:
             return empty_table(self.spark, self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self.tables:
+            raise LookupError(f"{self._store.location} has no table {table}, only {self.tables}")
+        return self._listing["tables"][table]
+
 
 class Transaction(Snapshot):
     """The next commit while it is being made. It reads its own writes; nobody else sees them yet."""
@@ -108,12 +120,12 @@ class Transaction(Snapshot):
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         parts = self.parts(table)
-        kind, recent = "append", [part for part in parts if part.startswith("append-")]
+        kind, recent = _APPENDED, [part for part in parts if part.startswith(_APPENDED)]
         if len(recent) >= APPENDS_PER_MERGE:
-            kind, rows = "merged", self.read(table, recent).unionByName(self._conform(table, rows))
+            kind, rows = _MERGED, self.read(table, recent).unionByName(self._conform(table, rows))
             self.drop_parts(table, recent)
         folder = self._write(table, rows)
-        parts[f"{kind}-{folder.rpartition('/')[2]}"] = folder
+        parts[kind + folder.rpartition("/")[2]] = folder
 
     def _fresh_folder(self, table: str) -> str:
         return self._store.files.fresh_path(f"{self._store.location}/{table}")

@@ -11,6 +11,8 @@ from skyledger.schemas import INT, LONG, TOPIC_MESSAGES, record
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 
+DEFAULT_TOPIC = "flight_raw_data"
+
 StartPosition = Literal["earliest", "latest"]
 
 # Where a message came from. It travels beside the payload and gives the order of publication.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from skyledger.operators.boxes import match_boxes
+from skyledger.operators.boxes import with_boxes
 from skyledger.operators.flights import history_reports
 from skyledger.operators.reports import drop_late
 from skyledger.operators.tracks import (
@@ -19,6 +19,7 @@ from skyledger.operators.tracks import (
     track_points,
     with_neighbours,
 )
+from skyledger.plans.joins import join_lookup
 from skyledger.plans.ordering import previous, with_lookups
 from skyledger.plans.scratch import cached
 from skyledger.rules import FLIGHT_GAP_S
@@ -60,7 +61,7 @@ class SilenceWatch:
                 known = tables.read("undecided").unionByName(batch_reports.select(*UNDECIDED_POINTS.names))
                 self._judge(tables, first_per_second(known, *_POSITION), clock, batch.token)
 
-        timely = drop_late(history_reports(reports), lateness.limit_s)
+        timely = drop_late(history_reports(reports.select("received_at", *UNDECIDED_POINTS.names)), lateness.limit_s)
         return commit_each_batch(timely, schedule, self._state, apply)
 
     def finish(self) -> None:
@@ -81,14 +82,9 @@ class SilenceWatch:
 def _new_whereabouts(reports: DataFrame, known: DataFrame, boxes: DataFrame) -> DataFrame:
     """The reports that move their aircraft forward in time, each with the `boxes` that hold it."""
     since = known.select("icao24", F.col("time_position").alias("known_ts"))
-    accepted = (
-        advancing_points(track_points(reports))
-        .join(since, "icao24", "left")
-        .where(F.col("known_ts").isNull() | (F.col("time_position") > F.col("known_ts")))
-    )
-    inside = match_boxes(reports, boxes).groupBy("seq").agg(F.collect_set("box_id").alias("boxes"))
-    boxes_or_none = F.coalesce("boxes", F.array()).alias("boxes")
-    return accepted.join(inside, "seq", "left").select("icao24", "time_position", "seq", boxes_or_none)
+    is_newer = F.col("known_ts").isNull() | (F.col("time_position") > F.col("known_ts"))
+    newer = join_lookup(reports, since, ["icao24"], "left", spread_by="seq").where(is_newer)
+    return with_boxes(advancing_points(track_points(newer)), boxes).select(*WHEREABOUTS.names)
 
 
 def _crossings(known: DataFrame, fresh: DataFrame) -> DataFrame:

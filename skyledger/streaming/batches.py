@@ -7,12 +7,13 @@ transponder's rows to one task. Each micro-batch goes through the same balanced
 import json
 import logging
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.plans.scratch import cached
+from skyledger.plans.scratch import cached, transient_scratch
+from skyledger.rules import POLL_INTERVAL_S
 from skyledger.sources.files import FileSystem
 from skyledger.sources.store import TableStore, Transaction
 
@@ -23,8 +24,12 @@ class Schedule(NamedTuple):
     """Where a stream keeps its progress, and how often it runs."""
 
     checkpoint: str
-    # Seconds between triggers. With None the stream handles what has arrived and then stops.
-    interval_s: float | None = None
+    interval_s: float | None = POLL_INTERVAL_S
+
+    @classmethod
+    def once(cls, checkpoint: str) -> Self:
+        """Handle what has arrived and then stop."""
+        return cls(checkpoint, interval_s=None)
 
 
 class BatchId(NamedTuple):
@@ -47,7 +52,7 @@ def each_batch(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_text(f"{schedule.checkpoint}/metadata"))["id"]
-        with cached(rows):
+        with transient_scratch(), cached(rows):
             handle(rows, BatchId(stream_id, number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)

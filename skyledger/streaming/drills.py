@@ -8,12 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import utc_date
 from skyledger.jobs.live import read_live_view
 from skyledger.jobs.warehouse import add_unseen_aircraft, create_tables
-from skyledger.operators.aircraft import greatest_aircraft_id
+from skyledger.operators.aircraft import first_per_aircraft, greatest_aircraft_id
 from skyledger.operators.reports import storable_reports
 from skyledger.operators.status import STATUS_FIELDS
 from skyledger.plans.scratch import scratch_path
@@ -22,9 +21,10 @@ from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.replay import Replay
 from skyledger.sources.store import TableStore, Transaction
-from skyledger.sources.topics import FolderTopic, StartPosition, Topic
-from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch, each_batch
+from skyledger.sources.topics import FolderTopic
+from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
 from skyledger.streaming.processor import maintain_live_tables
+from skyledger.streaming.recorder import record_topic
 from skyledger.streaming.recordings import Recording
 
 
@@ -36,7 +36,7 @@ def crash_between_writes(reports: DataFrame, store: TableStore, schedule: Schedu
     """Take the processor's next batch, write its new aircraft, and die before writing their status."""
 
     def half_apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
-        add_unseen_aircraft(tables, storable_reports(batch_reports))
+        add_unseen_aircraft(tables, first_per_aircraft(storable_reports(batch_reports)))
         raise PlannedCrash
 
     visible = store.snapshot().folders()
@@ -49,15 +49,6 @@ def crash_between_writes(reports: DataFrame, store: TableStore, schedule: Schedu
         raise RuntimeError("Readers can see a batch that was never committed")
 
 
-def record_topic(
-    spark: SparkSession, topic: Topic, path: str, schedule: Schedule, start: StartPosition = "latest"
-) -> StreamingQuery:
-    """Start copying the messages that a subscription delivers to a folder, byte for byte."""
-    copy = BatchFolder(spark, path, TOPIC_MESSAGES)
-    messages = topic.subscribe(schedule.checkpoint, start)
-    return each_batch(messages, schedule, lambda rows, batch: copy.append(rows, batch.token))
-
-
 def resume_live_tables_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor on copies of a dataset's live tables, crash it in mid-commit, and let it finish."""
     feed = Recording(spark, data_dir, "position_reports", slices=3)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.jobs.warehouse import add_unseen_aircraft, create_tables
+from skyledger.jobs.history import ACTIVE_PART, STREAM_STATE
+from skyledger.jobs.live import fold_reports
+from skyledger.jobs.warehouse import create_tables
 from skyledger.operators.flights import (
     as_points,
     as_sessions,
@@ -24,8 +26,9 @@ from skyledger.operators.flights import (
 )
 from skyledger.operators.reports import clean_callsigns, drop_late, width_problem
 from skyledger.operators.sessions import is_open
-from skyledger.operators.status import is_silent, live_view, merge_status, status_updates
+from skyledger.operators.status import is_silent, live_view
 from skyledger.operators.tracks import blocked_track_order
+from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import cached
 from skyledger.rules import FLIGHT_GAP_S
 from skyledger.schemas import DOUBLE, LONG, ROUTE, TEXT, record
@@ -50,14 +53,14 @@ def _advance_flights(
     tables: Transaction, reports: DataFrame, clock: Clock, table: str, as_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Merge a batch into the recent points and write the flights they make to `table`."""
-    tables.create({"recent_points": RECENT_POINTS})
-    points = merge_points(tables.read("recent_points").unionByName(as_points(reports)))
+    tables.create({STREAM_STATE: RECENT_POINTS})
+    points = merge_points(tables.read(STREAM_STATE).unionByName(as_points(reports)))
     is_settled = F.col("last_ts") < clock.horizon - FLIGHT_GAP_S
     with cached(thin_waypoints(points)) as thinned, cached(build_routes(thinned)) as flights:
         ended = with_end(flights, F.lit(clock.newest_ts))
         tables.append(table, as_rows(ended.where(is_settled)))
-        tables.replace_part(table, "active", as_rows(ended.where(~is_settled)))
-        tables.replace("recent_points", _still_needed(thinned, flights.where(~is_settled), clock))
+        tables.replace_part(table, ACTIVE_PART, as_rows(ended.where(~is_settled)))
+        tables.replace(STREAM_STATE, _still_needed(thinned, flights.where(~is_settled), clock))
 
 
 def _still_needed(thinned: DataFrame, active: DataFrame, clock: Clock) -> DataFrame:
@@ -73,10 +76,10 @@ def _still_needed(thinned: DataFrame, active: DataFrame, clock: Clock) -> DataFr
     needed = decisive | F.lead(decisive, 1, True).over(window) | newly_named
     since = active.groupBy("icao24").agg(F.min("start_ts").alias("active_since"))
     return (
-        thinned.withColumn("needed", needed)
-        .where("needed")
-        .join(since, "icao24")
+        join_lookup(thinned, since, ["icao24"], spread_by="seq")
         .where(F.col("time_position") >= F.col("active_since"))
+        .withColumn("needed", needed)
+        .where("needed")
     )
 
 
@@ -92,7 +95,8 @@ def maintain_flight_history(
         if clock:
             _advance_flights(tables, batch_reports, clock, "flights", lambda flights: flights)
 
-    return commit_each_batch(drop_late(history_reports(reports), lateness.limit_s), schedule, store, apply)
+    needed = reports.select("seq", "received_at", "icao24", "callsign", "time_position", "latitude", "longitude")
+    return commit_each_batch(drop_late(history_reports(needed), lateness.limit_s), schedule, store, apply)
 
 
 def maintain_warehouse(
@@ -108,11 +112,8 @@ def maintain_warehouse(
         batch_reports, clock = advance_clock(tables, batch_reports, lateness)
         if not clock:
             return
-        add_unseen_aircraft(tables, batch_reports)
+        fold_reports(tables, batch_reports, by_event_time=True, keep=~is_silent(clock.newest_ts))
         dim = tables.read("dim_aircrafts")
-        updates = status_updates(batch_reports, dim, by_event_time=True)
-        live = merge_status(tables.read("live_status"), updates, by_event_time=True)
-        tables.replace("live_status", live.where(~is_silent(clock.newest_ts)))
         _advance_flights(tables, batch_reports, clock, "flight_sessions", lambda flights: as_sessions(flights, dim))
 
     fitted = {

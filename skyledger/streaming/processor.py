@@ -17,11 +17,10 @@ from skyledger.operators.reports import batch_breaking_problem, drop_null_positi
 from skyledger.operators.status import STATUS_FIELDS
 from skyledger.rules import HOME_BOX, Box
 from skyledger.schemas import LONG, POSITION_REPORTS, TEXT, record
-from skyledger.sources.landing import read_snapshots
 from skyledger.sources.store import TableStore, Transaction
-from skyledger.sources.topics import FolderTopic, Topic
+from skyledger.sources.topics import FolderTopic, StartPosition, Topic
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch, each_batch
-from skyledger.streaming.producer import publish_reports
+from skyledger.streaming.producer import start_producer
 from skyledger.streaming.recordings import Recording
 
 log = logging.getLogger(__name__)
@@ -81,31 +80,41 @@ def maintain_live_database(reports: DataFrame, database: LiveDatabase, schedule:
     return each_batch(drop_null_positions(reports), schedule, handle)
 
 
+def start_processor(
+    spark: SparkSession,
+    topic: Topic,
+    location: str,
+    schedule: Schedule,
+    start: StartPosition = "latest",
+    on_error: OnError = "quarantine",
+) -> StreamingQuery:
+    """Start folding a topic into the warehouse at `location`, which is created if needed."""
+    reports = received_reports(topic.subscribe(schedule.checkpoint, start))
+    return maintain_live_tables(reports, create_tables(spark, location), schedule, on_error)
+
+
 def run_tracker(
     spark: SparkSession, landing: str, topic: Topic, location: str, schedule: Schedule, box: Box | None = HOME_BOX
 ) -> list[StreamingQuery]:
-    """Create the warehouse if needed, then start the producer and the processor and return both.
+    """Start the producer and the processor, creating the warehouse if needed, and return both.
 
     On a run-once schedule the processor starts after the producer has finished, and so misses nothing.
     """
-    store = create_tables(spark, location)
     producing, processing = (
         schedule._replace(checkpoint=f"{schedule.checkpoint}/{job}") for job in ("producer", "processor")
     )
-    snapshots = read_snapshots(spark, landing, streaming=True)
-    producer = publish_reports(snapshots, topic, f"{location}/poll_log", producing, box)
+    producer = start_producer(spark, landing, topic, f"{location}/poll_log", producing, box)
     if schedule.interval_s is None:
         producer.awaitTermination()
-    messages = topic.subscribe(processing.checkpoint, start="earliest")
-    return [producer, maintain_live_tables(received_reports(messages), store, processing)]
+    return [producer, start_processor(spark, topic, location, processing, start="earliest")]
 
 
 def stream_topic_to_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor over a dataset's topic, starting from empty tables, and show the live view."""
-    topic = Recording(spark, data_dir, "topic_messages")
-    store = create_tables(spark, topic.output)
-    topic.play(lambda messages: maintain_live_tables(received_reports(messages), store, topic.schedule))
-    return read_live_view(store.snapshot())
+    messages = Recording(spark, data_dir, "topic_messages")
+    topic = FolderTopic(spark, messages.folder.path)
+    messages.replay.feed(lambda: start_processor(spark, topic, messages.output, messages.schedule, start="earliest"))
+    return read_live_view(TableStore(spark, messages.output).snapshot())
 
 
 def polls_to_live_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from skyledger.operators.polls import parse_polls, poll_counts, publishable_repo
 from skyledger.rules import HOME_BOX, Box
 from skyledger.schemas import INT, LONG, REPORT_FIELDS, TEXT, record
 from skyledger.sources.folders import BatchFolder
+from skyledger.sources.landing import read_snapshots
 from skyledger.sources.topics import ORIGIN, FolderTopic, Topic
 from skyledger.streaming.batches import BatchId, Schedule, each_batch
 from skyledger.streaming.recordings import Recording
@@ -15,26 +16,26 @@ from skyledger.streaming.recordings import Recording
 POLL_LOG = record(poll_id=LONG, status_code=INT, outcome=TEXT, vectors=LONG, published=LONG)
 
 
-def publish_reports(
-    snapshots: DataFrame, topic: Topic, poll_log: str, schedule: Schedule, box: Box | None = HOME_BOX
+def start_producer(
+    spark: SparkSession, landing: str, topic: Topic, poll_log: str, schedule: Schedule, box: Box | None = HOME_BOX
 ) -> StreamingQuery:
-    """Start publishing the reports in a stream of polls that lie in `box`.
+    """Start following a landing folder and publishing the reports that lie in `box`.
 
     Every poll's outcome and number of messages go to the `poll_log` folder. A poll that failed, was rate
     limited or is broken gives no messages and never stops the job.
     """
-    log_folder = BatchFolder(snapshots.sparkSession, poll_log, POLL_LOG)
+    log_folder = BatchFolder(spark, poll_log, POLL_LOG)
 
     def handle(polls: DataFrame, batch: BatchId) -> None:
         topic.publish(with_payload(publishable_reports(polls, box)), batch.token)
         log_folder.append(poll_counts(polls, box), batch.token)
 
-    return each_batch(parse_polls(snapshots), schedule, handle)
+    return each_batch(parse_polls(read_snapshots(spark, landing, streaming=True)), schedule, handle)
 
 
 def stream_polls_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over a dataset's polls, then read the topic back and decode it."""
     polls = Recording(spark, data_dir, "api_polls")
-    topic = FolderTopic(spark, polls.output)
-    polls.play(lambda snapshots: publish_reports(snapshots, topic, f"{polls.workspace}/poll_log", polls.schedule))
+    topic, poll_log = FolderTopic(spark, polls.output), f"{polls.workspace}/poll_log"
+    polls.replay.feed(lambda: start_producer(spark, polls.folder.path, topic, poll_log, polls.schedule))
     return decode_reports(topic.folder.read()).select(*ORIGIN.names, *REPORT_FIELDS)

@@ -27,7 +27,7 @@ class Recording:
         rows, (order, file_format) = read_table(spark, data_dir, table), FEEDS[table]
         self.workspace = scratch_path(spark, table)
         self.output = f"{self.workspace}/output"
-        self.schedule = Schedule(f"{self.workspace}/checkpoint")
+        self.schedule = Schedule.once(f"{self.workspace}/checkpoint")
         self.folder = BatchFolder(spark, f"{self.workspace}/feed", rows.schema, file_format)
         self.replay = Replay(rows, self.folder, even_slices(rows, order, slices))
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType
 
 from skyledger.functions.numbers import round_down, to_kmh
 from skyledger.functions.times import utc_date, utc_hour
+from skyledger.jobs.warehouse import fork_warehouse
 from skyledger.operators.aircraft import aircraft_by_transponder
 from skyledger.operators.boxes import match_boxes
 from skyledger.operators.reports import drop_null_positions, drop_unkeyed
@@ -107,11 +108,12 @@ def _country_tallies(reports: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def maintain_country_traffic(
-    reports: DataFrame, dim: DataFrame, store: TableStore, schedule: Schedule
+    reports: DataFrame, warehouse: TableStore, store: TableStore, schedule: Schedule
 ) -> StreamingQuery:
     """Start keeping the `country_traffic` table current: hourly figures by registered country.
 
-    The table is divided by day, and a batch rewrites only the days that it has reports for.
+    Each batch looks countries up in the warehouse's dimension as it is then. The table is divided by day,
+    and a batch rewrites only the days that it has reports for.
     """
     with store.transaction() as tables:
         tables.create({"country_traffic": COUNTRY_TRAFFIC})
@@ -120,13 +122,14 @@ def maintain_country_traffic(
         days = batch_reports.agg(F.collect_set(utc_date(F.col("received_at")))).first()[0]
         if not days:
             return
-        fresh = _country_tallies(batch_reports, dim)
+        fresh = _country_tallies(batch_reports, warehouse.read("dim_aircrafts"))
         stored = tables.read("country_traffic", [day.isoformat() for day in days]).select(*fresh.columns)
         merged = stored.unionByName(fresh).groupBy("day", "hour_start", "country")
         hours = merged.agg(*_merged_tally(), F.max("max_altitude").alias("max_altitude"))
         tables.replace_days("country_traffic", hours, "day")
 
-    return commit_each_batch(drop_unkeyed(drop_null_positions(reports)), schedule, store, apply)
+    located = drop_unkeyed(drop_null_positions(reports))
+    return commit_each_batch(located.select("received_at", "icao24", "velocity", "altitude"), schedule, store, apply)
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +143,6 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return the hourly figures by registered country."""
     feed = Recording(spark, data_dir, "position_reports")
-    dim, store = read_table(spark, data_dir, "dim_aircrafts"), TableStore(spark, feed.output)
-    feed.play(lambda reports: maintain_country_traffic(reports, dim, store, feed.schedule))
+    warehouse, store = fork_warehouse(spark, data_dir, "dim_aircrafts"), TableStore(spark, feed.output)
+    feed.play(lambda reports: maintain_country_traffic(reports, warehouse, store, feed.schedule))
     return store.read("country_traffic").select("hour_start", "country", "reports", "avg_kmh", "max_altitude")

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from skyledger.sources.dataset import TABLES
 
@@ -49,9 +48,8 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Check column names, their order and types, and the rows as a multiset."""
-    actual = result.toArrow()
     assert [(f.name, _type_name(f.type)) for f in actual.schema] == [
         (f.name, _type_name(f.type)) for f in expected.schema
     ]
