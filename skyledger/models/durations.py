@@ -52,8 +52,9 @@ def backtest_durations(sessions: DataFrame, split: datetime) -> DataFrame:
     flights = flights.withColumns({"features": array_to_vector("features"), "label": label})
     past, later = flights.where(F.col("start_time") < split), flights.where(F.col("start_time") >= split)
     if not past.isEmpty():
+        # The trees differ in their features only. Resampled rows would tie the model to the layout of files.
         forest = RandomForestRegressor(
-            numTrees=16, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="all", seed=0
+            numTrees=16, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.5", bootstrap=False, seed=0
         )
         later, estimate = forest.fit(past).transform(later), estimate * F.exp("prediction")
     return later.select("session_uuid", "duration_s", estimate.alias("predicted_s"))

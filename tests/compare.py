@@ -1,7 +1,8 @@
-"""Comparison of Spark results with DuckDB's, whatever the row order."""
+"""Expected results computed without Spark, and their comparison whatever the row order."""
 
 import json
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -56,3 +57,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def surface_km(a: Sequence[float], b: Sequence[float]) -> float:
+    """The distance between two `(lat, lon)` over the surface, from the straight line between them."""
+
+    def on_unit_sphere(position: Sequence[float]) -> tuple[float, float, float]:
+        lat, lon = map(math.radians, position)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6371 * math.asin(min(math.dist(on_unit_sphere(a), on_unit_sphere(b)) / 2, 1))
