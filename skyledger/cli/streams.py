@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.cli.commands import Commands, Handler
 from skyledger.jobs.delivery import LiveDatabase
 from skyledger.jobs.warehouse import create_tables
-from skyledger.rules import HOME_BOX, POLL_INTERVAL_S, Box
+from skyledger.rules import FLIGHT_GAP_S, HOME_BOX, POLL_INTERVAL_S, Box
 from skyledger.schemas import WATCH_BOXES
 from skyledger.sources.database import DatabaseSettings
 from skyledger.sources.dataset import read_parquet
@@ -47,7 +47,7 @@ def _schedule(settings: Namespace) -> Schedule:
 
 
 def _lateness(settings: Namespace) -> Lateness:
-    return Lateness(settings.lateness, settings.arrival_slack)
+    return Lateness(settings.lateness, settings.arrival_slack, settings.lead)
 
 
 def _box(settings: Namespace) -> Box | None:
@@ -169,11 +169,13 @@ def add_commands(commands: Commands, environment: Mapping[str, str]) -> None:
         return parser
 
     def event_time_consumer(name: str, run: Handler, *paths: str) -> None:
-        parser, usual = consumer(name, run, *paths), Lateness()
-        parser.add_argument("--lateness", type=int, default=usual.limit_s, help="greatest age on arrival, in seconds")
-        parser.add_argument(
-            "--arrival-slack", type=int, default=usual.arrival_slack_s, help="seconds that a partition may lag"
-        )
+        limits, usual = consumer(name, run, *paths).add_argument_group("event time, in seconds"), Lateness()
+        for option, default, meaning in (
+            ("--lateness", usual.limit_s, "greatest age of a report on arrival"),
+            ("--arrival-slack", usual.arrival_slack_s, "how far a partition of the topic may lag"),
+            ("--lead", FLIGHT_GAP_S // 2, "how far a report may be dated after its arrival"),
+        ):
+            limits.add_argument(option, type=int, default=default, help=f"{meaning} (%(default)s)")
 
     producer("produce", _produce, "landing", "poll_log")
     consumer("process", _process, "warehouse").add_argument(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.rules import KMH_PER_METRE_PER_SECOND
 
+_LEAST_LONG = -(2**63)
+
 
 def is_finite(value: Column) -> Column:
     """False for infinity and for NaN, which Spark orders above infinity."""
@@ -22,8 +24,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def round_down(value: Column, step: int) -> Column:
-    """The greatest multiple of `step` that is not above an integer value."""
-    return value - F.pmod(value, F.lit(step))
+    """The greatest multiple of `step` that is not above an integer, or the least long if none fits."""
+    least_multiple = _LEAST_LONG + -_LEAST_LONG % step
+    return F.when(value < least_multiple, _LEAST_LONG).otherwise(value - F.pmod(value, F.lit(step)))
 
 
 def multiples_between(low: Column, high: Column, step: int) -> Column:

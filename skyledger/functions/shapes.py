@@ -5,7 +5,7 @@ coordinates in km: x, y, z of the first point, then of the second, and so on. It
 over it are written out term by term and Spark compiles them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +20,15 @@ def route_shape(route: Column) -> Column:
     return evenly_timed_points(route, SHAPE_POINTS)
 
 
-def coordinates(shape: Column, points: Sequence[int] = range(SHAPE_POINTS)) -> list[Column]:
-    """The x, y and z of each of the given points of a shape."""
-    return [shape[3 * point + axis] for point in points for axis in range(3)]
+def _coordinates(shape: Column) -> list[Column]:
+    return [shape[place] for place in range(3 * SHAPE_POINTS)]
+
+
+def section_centres(shape: Column) -> list[Column]:
+    """The mean x, y and z of a shape's first, middle and last third."""
+    values, third = _coordinates(shape), SHAPE_POINTS // 3
+    sections = [values[3 * first : 3 * (first + third)] for first in range(0, SHAPE_POINTS, third)]
+    return [sum(section[axis::3]) / third for section in sections for axis in range(3)]
 
 
 def shape_points(shape: Column) -> Column:
@@ -32,23 +38,14 @@ def shape_points(shape: Column) -> Column:
 
 def per_coordinate(shape: Column, aggregate: Callable[[Column], Column]) -> Column:
     """An aggregate, such as the mean, of each coordinate over a group of shapes."""
-    return F.array(*map(aggregate, coordinates(shape)))
+    return F.array(*map(aggregate, _coordinates(shape)))
 
 
 def squared_norm(shape: Column) -> Column:
     """The sum of the squares of a shape's coordinates."""
-    return sum(value * value for value in coordinates(shape))
-
-
-def _distance(a: Column, b: Column, length: int) -> Column:
-    return F.sqrt(sum((a[place] - b[place]) ** 2 for place in range(length)))
-
-
-def shape_distance_km(a: Column, b: Column) -> Column:
-    """The root mean square distance between the corresponding points of two shapes."""
-    return _distance(a, b, 3 * SHAPE_POINTS) / SHAPE_POINTS**0.5
+    return sum(value * value for value in _coordinates(shape))
 
 
 def point_distance_km(a: Column, b: Column) -> Column:
     """The straight distance between two of `shape_points`."""
-    return _distance(a, b, 3)
+    return F.sqrt(sum((a[axis] - b[axis]) ** 2 for axis in range(3)))

@@ -53,14 +53,9 @@ def with_json_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return parsed.withColumn(name, value).drop(_PARSED)
 
 
-def starts_json_object(text: Column) -> Column:
-    """Whether the first token of a text opens an object."""
-    return text.rlike(r"\A\s*\{")
-
-
-def json_elements(value: Column, path: str = "$") -> Column:
-    """The elements of the list at `path` in a variant, null if no list is there."""
-    return F.try_variant_get(value, path, "array<variant>")
+def json_elements(value: Column) -> Column:
+    """The elements of a variant, null unless it is a list."""
+    return value.try_cast("array<variant>")
 
 
 def json_type(value: Column) -> Column:

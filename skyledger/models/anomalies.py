@@ -1,7 +1,8 @@
 """Flights that stray from the usual path or timing between their two airfields.
 
-What is usual is learned with medians, so the strays themselves don't shift it. A connection with few
-flights has no habit of its own and is held against the straight line and the pace of the whole fleet.
+What is usual is learned with medians, so the strays themselves don't shift it. Timing allows for each
+aircraft's own pace, since a light aircraft is not late just because a jet is faster. A connection with few
+flights has no habits of its own and is held against the straight line and the habits of the whole fleet.
 That is where diversions show: they head for one place and end in another.
 """
 
@@ -56,11 +57,18 @@ def flights_between_airfields(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _with_direct_time(flights: DataFrame) -> DataFrame:
+    """Add `direct_s`, the time that the straight line would take at the aircraft's usual speed."""
+    paces = flights.groupBy("aircraft_ref_id").agg(_median(F.col("tracked_s") / F.col("flown_km")).alias("s_per_km"))
+    paced = join_lookup(flights, materialize(paces), ["aircraft_ref_id"], spread_by="session_uuid")
+    return paced.withColumn("direct_s", F.col("direct_km") * F.col("s_per_km"))
+
+
 def _deviations(flights: DataFrame) -> DataFrame:
     """Each flight against the habits of its connection, or against the fleet's if that has none."""
-    direct_km = F.col("direct_km")
-    stretch, pace = F.col("flown_km") / direct_km, F.col("tracked_s") / direct_km
-    habits = [_median(stretch).alias("stretch"), _median(pace).alias("pace")]
+    direct_km, direct_s = F.col("direct_km"), F.col("direct_s")
+    stretch, slowness = F.col("flown_km") / direct_km, F.col("tracked_s") / direct_s
+    habits = [_median(stretch).alias("stretch"), _median(slowness).alias("slowness")]
     usual = (
         flights.groupBy(*_CONNECTION)
         .agg(F.count("*").alias("peers"), per_coordinate(F.col("shape"), _median).alias("path"), *habits)
@@ -68,7 +76,7 @@ def _deviations(flights: DataFrame) -> DataFrame:
     )
     fleet = flights.agg(*habits).first()
     usual_km = direct_km * F.coalesce("stretch", F.lit(fleet["stretch"]))
-    usual_s = direct_km * F.coalesce("pace", F.lit(fleet["pace"]))
+    usual_s = direct_s * F.coalesce("slowness", F.lit(fleet["slowness"]))
     return (
         join_lookup(flights, materialize(usual), _CONNECTION, "left", spread_by="session_uuid")
         .withColumns({"usual_km": usual_km, "usual_s": usual_s, "peers": F.coalesce("peers", F.lit(0))})
@@ -76,7 +84,7 @@ def _deviations(flights: DataFrame) -> DataFrame:
         .withColumn("off_path", F.col("off_path_km") / direct_km)
         .withColumn("detour", F.abs(F.ln(F.col("flown_km") / usual_km)))
         .withColumn("timing", F.abs(F.ln(F.col("tracked_s") / usual_s)))
-        .drop("shape", "ends", "path", "stretch", "pace")
+        .drop("shape", "ends", "path", "stretch", "slowness")
     )
 
 
@@ -86,7 +94,7 @@ def score_flights(sessions: DataFrame) -> DataFrame:
     The score says how many times the usual deviation the flight is off in its worst respect. `peers` is
     the number of flights that its connection's habits were learned from, 0 if the fleet's were used.
     """
-    flights = materialize(_deviations(materialize(flights_between_airfields(sessions))))
+    flights = materialize(_deviations(_with_direct_time(materialize(flights_between_airfields(sessions)))))
     group = F.when(F.col("peers") > 0, F.to_json(F.struct(*_CONNECTION))).otherwise("fleet").alias("group")
     scales = flights.groupBy(group).agg(
         *[F.greatest(_median(F.col(name)), F.lit(least)).alias(f"usual_{name}") for name, least in LEAST_USUAL.items()]

@@ -33,7 +33,6 @@ def flight_openings(sessions: DataFrame) -> DataFrame:
         .where(F.array_size(route) >= 3)
         .select(
             "session_uuid",
-            "start_time",
             duration.alias("duration_s"),
             at_present_speed_s.alias("at_present_speed_s"),
             F.array(remaining_km, kmh, at_present_speed_s, directness).alias("features"),
@@ -47,10 +46,10 @@ def backtest_durations(sessions: DataFrame, split: datetime) -> DataFrame:
     A random forest learns by what factor a flight outlasts the time it would need at its opening speed.
     It learns the logarithm, so that the few flights that last for days don't outweigh all others.
     """
-    flights, estimate = materialize(flight_openings(sessions)), F.col("at_present_speed_s")
-    label = F.ln(F.col("duration_s") / estimate)
-    flights = flights.withColumns({"features": array_to_vector("features"), "label": label})
-    past, later = flights.where(F.col("start_time") < split), flights.where(F.col("start_time") >= split)
+    start, estimate, features = F.col("start_time"), F.col("at_present_speed_s"), array_to_vector("features")
+    past = materialize(flight_openings(sessions.where(start < split)))
+    past = past.select(features.alias("features"), F.ln(F.col("duration_s") / estimate).alias("label"))
+    later = flight_openings(sessions.where(start >= split)).withColumn("features", features)
     if not past.isEmpty():
         # The trees differ in their features only. Resampled rows would tie the model to the layout of files.
         forest = RandomForestRegressor(

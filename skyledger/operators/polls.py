@@ -2,12 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from skyledger.functions.geo import in_box, is_nonzero
-from skyledger.functions.strict_json import json_elements, starts_json_object, with_json_value
+from skyledger.functions.strict_json import json_elements, with_json_record
 from skyledger.operators.reports import clean_callsigns, drop_zero_positions, within_box
 from skyledger.rules import Box
-from skyledger.schemas import REPORT_FIELDS
+from skyledger.schemas import REPORT_FIELDS, record
+
+# A vector mixes types from slot to slot, so the list of vectors is read as a variant.
+BODY = record(states=VariantType())
 
 # The place of each report field in a state vector.
 SLOTS = {
@@ -38,8 +42,7 @@ def parse_polls(snapshots: DataFrame) -> DataFrame:
     A poll is answered if it has status 200 and a JSON object for a body. The outcome is `ok`, `empty`,
     `rate_limited`, `http_error` or `failed`, and only `ok` polls have any vectors.
     """
-    status, body, document = F.col("status_code"), F.col("body"), F.col("document")
-    states = F.try_variant_get(document, "$.states", "variant")
+    status, document, states = F.col("status_code"), F.col("document"), F.col("document.states")
     outcome = (
         F.when(status == HTTP_RATE_LIMITED, "rate_limited")
         .when(status != HTTP_OK, "http_error")
@@ -48,10 +51,9 @@ def parse_polls(snapshots: DataFrame) -> DataFrame:
         .when(F.col("vectors").isNotNull() | states.isNull() | F.is_variant_null(states), "empty")
         .otherwise("failed")
     )
-    candidates = snapshots.withColumn("body", F.when((status == HTTP_OK) & starts_json_object(body), body))
     return (
-        with_json_value(candidates, "document", body)
-        .withColumn("vectors", json_elements(document, "$.states"))
+        with_json_record(snapshots, "document", F.when(status == HTTP_OK, F.col("body")), BODY)
+        .withColumn("vectors", json_elements(states))
         .withColumns({"answered": document.isNotNull(), "outcome": outcome})
         .drop("body", "document")
     )

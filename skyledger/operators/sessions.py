@@ -86,7 +86,7 @@ def route_extensions(
     candidates = (
         advancing_points(merge_points(as_points(history_reports(reports))).drop("reports"))
         .transform(join_lookup, targets.select("icao24", "newest_ts"), ["icao24"], spread_by="seq")
-        .where(F.col("newest_ts").isNull() | (time - min_gap_s >= F.col("newest_ts")))
+        .where(F.col("newest_ts").isNull() | (time >= F.try_add("newest_ts", F.lit(min_gap_s))))
         .drop("newest_ts")
     )
     added = (

@@ -39,6 +39,9 @@ REPORT_FIELDS = {
     "time_position": LONG,
 }
 
+# Which aircraft was where and when, and when that arrived: the columns that every report stream needs.
+FIX_COLUMNS = ("seq", "received_at", "icao24", "time_position", "latitude", "longitude")
+
 ROUTE = ArrayType(record(ts=LONG, lat=DOUBLE, lon=DOUBLE))
 
 API_POLLS = record(poll_id=LONG, run_id=LONG, polled_at=INSTANT, status_code=INT, body=TEXT)

@@ -149,6 +149,8 @@ class Transaction(Snapshot):
 class TableStore:
     """The tables at one location."""
 
+    transaction_type = Transaction
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.files = FileSystem(spark, location)
@@ -167,7 +169,7 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block at once when it ends, or nothing if it raises."""
-        draft = Transaction(self, *self._newest())
+        draft = self.transaction_type(self, *self._newest())
         listing, folders = draft.to_json(), draft.folders()
         yield draft
         if draft.to_json() != listing:

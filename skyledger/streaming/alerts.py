@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType
 
 from skyledger.operators.boxes import with_boxes
 from skyledger.operators.flights import history_reports
-from skyledger.operators.reports import drop_late
 from skyledger.operators.tracks import (
     advancing_points,
     first_per_second,
@@ -23,7 +22,7 @@ from skyledger.plans.joins import join_lookup
 from skyledger.plans.ordering import previous, with_lookups
 from skyledger.plans.scratch import cached
 from skyledger.rules import FLIGHT_GAP_S
-from skyledger.schemas import DOUBLE, LONG, TEXT, record
+from skyledger.schemas import DOUBLE, FIX_COLUMNS, LONG, TEXT, record
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore, Transaction
@@ -61,7 +60,7 @@ class SilenceWatch:
                 known = tables.read("undecided").unionByName(batch_reports.select(*UNDECIDED_POINTS.names))
                 self._judge(tables, first_per_second(known, *_POSITION), clock, batch.token)
 
-        timely = drop_late(history_reports(reports.select("received_at", *UNDECIDED_POINTS.names)), lateness.limit_s)
+        timely = lateness.timely(history_reports(reports.select(*FIX_COLUMNS, "altitude")))
         return commit_each_batch(timely, schedule, self._state, apply)
 
     def finish(self) -> None:
@@ -113,8 +112,7 @@ class CrossingWatch:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of reports in arrival order."""
-        positions = reports.select("seq", "icao24", "time_position", "latitude", "longitude")
-        return commit_each_batch(positions, schedule, self._state, self._apply)
+        return commit_each_batch(reports.select(*FIX_COLUMNS), schedule, self._state, self._apply)
 
     def _apply(self, tables: Transaction, reports: DataFrame, batch: BatchId) -> None:
         tables.create({"whereabouts": WHEREABOUTS})
@@ -128,7 +126,7 @@ class CrossingWatch:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return the last contact before every long silence."""
-    feed = Recording(spark, data_dir, "position_reports")
+    feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "altitude"])
     watch, lateness = SilenceWatch(spark, feed.output), feed.lateness()
     feed.play(lambda reports: watch.start(reports, feed.schedule, lateness))
     watch.finish()
@@ -137,7 +135,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_box_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return every entry into and exit from a watch box."""
-    feed = Recording(spark, data_dir, "position_reports")
+    feed = Recording(spark, data_dir, "position_reports", FIX_COLUMNS)
     watch = CrossingWatch(spark, feed.output, read_table(spark, data_dir, "watch_boxes"))
     feed.play(lambda reports: watch.start(reports, feed.schedule))
     return watch.events.read()

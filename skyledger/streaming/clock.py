@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.reports import drop_late
 from skyledger.rules import LATENESS_S
 from skyledger.sources.store import Snapshot, Transaction
 
@@ -24,6 +25,15 @@ class Lateness(NamedTuple):
     limit_s: int = LATENESS_S
     # How far `received_at` may fall behind that of earlier batches, as when one partition of a topic lags.
     arrival_slack_s: int = 600
+    # How far a report may be dated after its own arrival. Without a limit, one report from a faulty clock
+    # makes every other aircraft look silent until time has caught up with it.
+    lead_s: int | None = None
+
+    def timely(self, reports: DataFrame) -> DataFrame:
+        """Keep the reports whose time is within the limits around their arrival."""
+        if self.lead_s is not None:
+            reports = reports.where(F.col("time_position") <= F.unix_seconds("received_at") + self.lead_s)
+        return drop_late(reports, self.limit_s)
 
 
 class Clock(NamedTuple):

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.flights import history_reports
-from skyledger.operators.reports import drop_late
-from skyledger.schemas import DOUBLE, LONG, TEXT, record
+from skyledger.schemas import DOUBLE, FIX_COLUMNS, LONG, TEXT, record
 from skyledger.sources.folders import BatchFolder
 from skyledger.streaming.batches import BatchId, Schedule, each_batch
 from skyledger.streaming.clock import Lateness
@@ -25,7 +24,7 @@ def first_copies(reports: DataFrame, identity: Sequence[str], lateness: Lateness
     and is handed to each group's deadline, the last moment at which a copy would still be timely, so Spark
     forgets a group exactly when it cannot come again.
     """
-    timely = drop_late(reports, lateness.limit_s).withWatermark("received_at", f"{lateness.arrival_slack_s} seconds")
+    timely = lateness.timely(reports).withWatermark("received_at", f"{lateness.arrival_slack_s} seconds")
     deadline = F.coalesce(F.try_add("time_position", F.lit(lateness.limit_s + 1)), "time_position")
     watched = deadline.cast("timestamp").alias("deadline", metadata=timely.schema["received_at"].metadata)
     carried = [name for name in ("seq", "received_at", "first_batch") if name not in identity]
@@ -55,7 +54,7 @@ def append_distinct_positions(
 
 def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return each distinct timely position once."""
-    feed = Recording(spark, data_dir, "position_reports")
+    feed = Recording(spark, data_dir, "position_reports", FIX_COLUMNS)
     lateness = feed.lateness()
     feed.play(lambda reports: append_distinct_positions(reports, feed.output, feed.schedule, lateness))
     return BatchFolder(spark, feed.output, POSITIONS).read()

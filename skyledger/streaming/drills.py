@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
 from skyledger.jobs.live import read_live_view
-from skyledger.jobs.warehouse import add_unseen_aircraft, create_tables
-from skyledger.operators.aircraft import first_per_aircraft, greatest_aircraft_id
-from skyledger.operators.reports import storable_reports
+from skyledger.jobs.warehouse import create_tables
+from skyledger.operators.aircraft import greatest_aircraft_id
 from skyledger.operators.status import STATUS_FIELDS
 from skyledger.plans.scratch import scratch_path
 from skyledger.schemas import TOPIC_MESSAGES
@@ -22,7 +21,7 @@ from skyledger.sources.folders import BatchFolder
 from skyledger.sources.replay import Replay
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.sources.topics import FolderTopic
-from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
+from skyledger.streaming.batches import Schedule
 from skyledger.streaming.processor import maintain_live_tables
 from skyledger.streaming.recorder import record_topic
 from skyledger.streaming.recordings import Recording
@@ -32,16 +31,22 @@ class PlannedCrash(Exception):
     """Ends a stream on purpose."""
 
 
-def crash_between_writes(reports: DataFrame, store: TableStore, schedule: Schedule) -> None:
-    """Take the processor's next batch, write its new aircraft, and die before writing their status."""
+class _DoomedTransaction(Transaction):
+    def replace(self, table: str, rows: DataFrame) -> None:
+        if table == "live_status":
+            raise PlannedCrash
+        super().replace(table, rows)
+
 
-    def half_apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
-        add_unseen_aircraft(tables, first_per_aircraft(storable_reports(batch_reports)))
-        raise PlannedCrash
+class _DoomedStore(TableStore):
+    transaction_type = _DoomedTransaction
 
+
+def crash_between_writes(reports: DataFrame, store: TableStore, schedule: Schedule) -> None:
+    """Run the processor's next batch until it has written its new aircraft, and kill it before their status."""
     visible = store.snapshot().folders()
     try:
-        commit_each_batch(reports, schedule, store, half_apply).awaitTermination()
+        maintain_live_tables(reports, _DoomedStore(store.spark, store.location), schedule).awaitTermination()
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise

@@ -24,14 +24,14 @@ from skyledger.operators.flights import (
     thin_waypoints,
     with_end,
 )
-from skyledger.operators.reports import clean_callsigns, drop_late, width_problem
+from skyledger.operators.reports import clean_callsigns, width_problem
 from skyledger.operators.sessions import is_open
 from skyledger.operators.status import is_silent, live_view
 from skyledger.operators.tracks import blocked_track_order
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import cached
 from skyledger.rules import FLIGHT_GAP_S
-from skyledger.schemas import DOUBLE, LONG, ROUTE, TEXT, record
+from skyledger.schemas import DOUBLE, FIX_COLUMNS, LONG, ROUTE, TEXT, record
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
 from skyledger.streaming.clock import Clock, Lateness, advance_clock
@@ -95,8 +95,8 @@ def maintain_flight_history(
         if clock:
             _advance_flights(tables, batch_reports, clock, "flights", lambda flights: flights)
 
-    needed = reports.select("seq", "received_at", "icao24", "callsign", "time_position", "latitude", "longitude")
-    return commit_each_batch(drop_late(history_reports(needed), lateness.limit_s), schedule, store, apply)
+    usable = lateness.timely(history_reports(reports.select(*FIX_COLUMNS, "callsign")))
+    return commit_each_batch(usable, schedule, store, apply)
 
 
 def maintain_warehouse(
@@ -120,13 +120,13 @@ def maintain_warehouse(
         "callsign": F.when(width_problem("callsign_too_long").isNull(), F.col("callsign")),
         "origin_country": F.when(width_problem("country_too_long").isNull(), F.col("origin_country")),
     }
-    usable = drop_late(history_reports(reports), lateness.limit_s).where(width_problem("key_too_long").isNull())
+    usable = lateness.timely(history_reports(reports)).where(width_problem("key_too_long").isNull())
     return commit_each_batch(clean_callsigns(usable).withColumns(fitted), schedule, store, apply)
 
 
 def stream_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the history job over a dataset's reports and list every waypoint of every stored flight."""
-    feed = Recording(spark, data_dir, "position_reports")
+    feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "callsign"])
     store, lateness = TableStore(spark, feed.output), feed.lateness()
     feed.play(lambda reports: maintain_flight_history(reports, store, feed.schedule, lateness))
     return (

@@ -1,6 +1,6 @@
 """A dataset's recorded feeds as streams, with scratch space for the job that follows them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +21,17 @@ FEEDS = {
 
 
 class Recording:
-    """One feed of a dataset, played in arrival order into a folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, slices: int = DEFAULT_SLICES) -> None:
-        rows, (order, file_format) = read_table(spark, data_dir, table), FEEDS[table]
+    """One feed of a dataset, or just the columns that a job needs of it, played in arrival order into a folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        columns: Sequence[str] = ("*",),
+        slices: int = DEFAULT_SLICES,
+    ) -> None:
+        rows, (order, file_format) = read_table(spark, data_dir, table).select(*columns), FEEDS[table]
         self.workspace = scratch_path(spark, table)
         self.output = f"{self.workspace}/output"
         self.schedule = Schedule.once(f"{self.workspace}/checkpoint")

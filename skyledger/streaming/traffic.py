@@ -13,7 +13,7 @@ from skyledger.operators.boxes import match_boxes
 from skyledger.operators.reports import drop_null_positions, drop_unkeyed
 from skyledger.plans.scratch import cached
 from skyledger.rules import UNKNOWN_COUNTRY
-from skyledger.schemas import DOUBLE, INSTANT, LONG, TEXT, record
+from skyledger.schemas import DOUBLE, FIX_COLUMNS, INSTANT, LONG, TEXT, record
 from skyledger.sources.dataset import read_table
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
@@ -134,7 +134,7 @@ def maintain_country_traffic(
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return the 15-minute figures of each watch box, every 5 minutes."""
-    feed = Recording(spark, data_dir, "position_reports")
+    feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "velocity"])
     boxes, store, lateness = read_table(spark, data_dir, "watch_boxes"), TableStore(spark, feed.output), feed.lateness()
     feed.play(lambda reports: maintain_traffic_windows(reports, boxes, store, feed.schedule, lateness))
     return store.read("traffic_windows")
@@ -142,7 +142,7 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return the hourly figures by registered country."""
-    feed = Recording(spark, data_dir, "position_reports")
+    feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "velocity", "altitude"])
     warehouse, store = fork_warehouse(spark, data_dir, "dim_aircrafts"), TableStore(spark, feed.output)
     feed.play(lambda reports: maintain_country_traffic(reports, warehouse, store, feed.schedule))
     return store.read("country_traffic").select("hour_start", "country", "reports", "avg_kmh", "max_altitude")

@@ -33,7 +33,12 @@ def test_each_poll_gets_its_outcome_and_counts():
         (200, [], ("empty", 0, 0)),
         (200, "{}", ("empty", 0, 0)),
         (200, '{"states": null}', ("empty", 0, 0)),
+        (200, '{"time": 1, "time": 2, "states": [[]]}', ("ok", 1, 0)),
         (200, '{"states": {}}', ("failed", 0, 0)),
+        (200, '{"states": "[[]]"}', ("failed", 0, 0)),
+        (200, '{"states": [[1, 2', ("failed", 0, 0)),
+        (200, '[{"states": [[]]}]', ("failed", 0, 0)),
+        (200, "null", ("failed", 0, 0)),
         (200, '{"states": []} trailing', ("failed", 0, 0)),
         (200, "[]", ("failed", 0, 0)),
         (200, None, ("failed", 0, 0)),

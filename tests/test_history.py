@@ -35,6 +35,17 @@ def test_an_overtaken_report_does_not_advance_its_aircraft():
     assert values(advancing_points(points), "seq") == [1, 3, 6]
 
 
+def test_the_least_and_greatest_times_overflow_nothing():
+    rows = reports(*track(-(2**63), -(2**63) + 300, 2**63 - 300, 2**63 - 1, received=0))
+    assert values(sessionize(rows), "seq", "flight_no", "is_waypoint") == [
+        (1, 1, True),
+        (2, 1, True),
+        (3, 2, True),
+        (4, 2, False),
+    ]
+    assert values(with_neighbours(track_points(rows)), "seq", "next.seq") == [(1, 2), (2, None), (3, 4), (4, None)]
+
+
 def test_a_backfill_registers_aircraft_and_can_be_repeated(tmp_path):
     store = warehouse(tmp_path, dim_aircrafts=[aircraft(4, "a1")], flight_sessions=[flight("older", 4, -9, -5)])
     endless = range(0, 3 * BLOCK_SPAN_S, 7)

@@ -133,9 +133,10 @@ def test_detours_delays_and_diversions_stand_out_from_a_curved_airway():
         "slow": line(west, east, random, bulge=0.5, step_s=900),
         "diverted": line(west, (45.05, 9.05), random, bulge=2.0),
     }
-    scored = score_flights(flights(*[flight(name, 1, 0, 9000, route) for name, route in routes.items()]))
-    found = values(scored, "session_uuid", "is_unusual", "reason")
-    assert len(found) == len(routes)
+    light_aircraft = [flight(f"light-{number}", 2, 0, 9000, line(west, east, random, 0.5, 900)) for number in range(3)]
+    stored = flights(*[flight(name, 1, 0, 9000, route) for name, route in routes.items()], *light_aircraft)
+    found = values(score_flights(stored), "session_uuid", "is_unusual", "reason")
+    assert len(found) == stored.count()
     assert {name: reason for name, is_unusual, reason in found if is_unusual} == {
         "detour": "off_path",
         "diverted": "off_path",

@@ -28,10 +28,10 @@ def test_row_by_row_work_needs_no_shuffle(name, plan):
     assert count("Exchange", plan(name)) == 0
 
 
-@pytest.mark.parametrize(("name", "parser"), [("message_funnel", "from_json"), ("classify_polls", "parseJson")])
-def test_json_is_parsed_once_and_in_the_jvm(name, parser, plan):
+@pytest.mark.parametrize("name", ["message_funnel", "classify_polls"])
+def test_json_is_parsed_once_and_in_the_jvm(name, plan):
     text = plan(name)
-    assert text.count(parser) == 1 and "Python" not in text
+    assert text.count("from_json") == 1 and "Python" not in text
 
 
 def test_the_box_filter_reaches_the_scan(plan):

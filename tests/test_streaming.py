@@ -125,6 +125,12 @@ def test_an_endless_flight_keeps_little_state_and_the_right_route(spark, feed):
     assert store.read("recent_points").count() < len(times) / 10
 
 
+def test_reports_from_the_future_can_be_kept_off_the_clock():
+    rows = frame(POSITION_REPORTS, track(1600, 1601, 10**12, received=1000))
+    assert values(Lateness(lead_s=600).timely(rows), "seq") == [1]
+    assert values(Lateness().timely(rows), "seq") == [1, 2, 3]
+
+
 def test_a_report_from_behind_the_horizon_is_kept_aside(spark, feed):
     store = TableStore(spark, feed.output)
     for row in (report(1, time=9000), report(2, time=100)):
