@@ -31,13 +31,16 @@ def hourly_sketches(reports: DataFrame) -> DataFrame:
 def estimate_aircraft(sketches: DataFrame) -> DataFrame:
     """Distinct aircraft per hour, per day and overall, from hourly sketches alone."""
     grain = F.when(F.grouping("hour") == 0, "hour").when(F.grouping("day") == 0, "day").otherwise("all")
+    # A sketch's estimate depends on the order of its input until it is merged with another full sketch.
+    # Merging it with itself adds nothing, and makes the estimate depend on the set of codes alone.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         sketches.withColumns(dict.fromkeys(["day", "first_day"], utc_midnight(F.col("hour"))))
         .rollup("day", "hour")
         .agg(
             grain.alias("grain"),
             F.coalesce("hour", "day", F.min("first_day")).alias("period_start"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft_estimate"),
+            F.hll_sketch_estimate(merged).alias("aircraft_estimate"),
             F.sum("row_count").alias("row_count"),
         )
         .drop("day", "hour")

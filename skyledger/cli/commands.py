@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from skyledger.sources.store import retry_on_conflict
+
 Handler = Callable[[SparkSession, Namespace], int | None]
 
 # The paths that commands take. Each may be on any file system that Spark can reach.
@@ -37,3 +39,9 @@ class Commands:
         for path in paths:
             parser.add_argument(path, help=PATHS[path])
         return parser
+
+    def add_committing(self, name: str, run: Handler, *paths: str) -> ArgumentParser:
+        """Add a command that makes one commit, and that starts over if another job commits first."""
+        parser = self.add(name, run, *paths)
+        parser.set_defaults(run=lambda spark, settings: retry_on_conflict(lambda: run(spark, settings)))
+        return parser

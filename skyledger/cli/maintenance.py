@@ -79,17 +79,17 @@ def _archive(spark: SparkSession, settings: Namespace) -> None:
 
 def add_commands(commands: Commands) -> None:
     """Add the batch commands."""
-    commands.add("init", _init, "warehouse")
-    commands.add("register", _register, "warehouse", "reports")
-    update = commands.add("update-status", _update_status, "warehouse", "reports")
+    commands.add_committing("init", _init, "warehouse")
+    commands.add_committing("register", _register, "warehouse", "reports")
+    update = commands.add_committing("update-status", _update_status, "warehouse", "reports")
     update.add_argument("--by-event-time", action="store_true", help="the newest report wins, not the last to arrive")
-    commands.add("backfill", _backfill, "warehouse", "reports")
-    commands.add("extend-routes", _extend_routes, "warehouse", "reports")
-    ending = commands.add("end-flights", _end_flights, "warehouse")
+    commands.add_committing("backfill", _backfill, "warehouse", "reports")
+    commands.add_committing("extend-routes", _extend_routes, "warehouse", "reports")
+    ending = commands.add_committing("end-flights", _end_flights, "warehouse")
     ending.add_argument("--as-of", type=int, default=int(time.time()), help="Unix second to judge at (now)")
     ending.add_argument("--timeout", type=int, default=FLIGHT_GAP_S, help="seconds of silence allowed (%(default)s)")
-    commands.add("delete-aircraft", _delete_aircraft, "warehouse", "requests")
-    commands.add("restore", _restore, "warehouse", "dump")
-    commands.add("merge", _merge, "warehouse", "dump")
-    archive = commands.add("archive", _archive, "archive", "messages")
+    commands.add_committing("delete-aircraft", _delete_aircraft, "warehouse", "requests")
+    commands.add_committing("restore", _restore, "warehouse", "dump")
+    commands.add_committing("merge", _merge, "warehouse", "dump")
+    archive = commands.add_committing("archive", _archive, "archive", "messages")
     archive.add_argument("--day", type=date.fromisoformat, help="load only this UTC date")

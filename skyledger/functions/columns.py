@@ -1,4 +1,6 @@
-"""A way to make sure that a costly expression is evaluated only once."""
+"""Ways to make sure that a costly expression is evaluated only once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,3 +9,8 @@ from pyspark.sql import functions as F
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but through a generator, so the optimizer cannot copy `value` into later filters."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` evaluated once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

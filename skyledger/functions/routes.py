@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import let
 from skyledger.functions.geo import great_circle_km, on_globe
-from skyledger.functions.strict_json import json_integer, json_number, json_type
+from skyledger.functions.strict_json import json_integer, json_number
 from skyledger.schemas import ROUTE
 
 
@@ -26,8 +27,13 @@ def _in_time_order(route: Column, keep: Callable[[Column], Column]) -> Column:
             point["ts"].alias("ts"), place.alias("place"), point["lat"].alias("lat"), point["lon"].alias("lon")
         )
 
-    ordered = F.sort_array(F.filter(F.transform(route_or_empty(route), placed), keep))
-    return F.transform(ordered, lambda point: waypoint(point["ts"], point["lat"], point["lon"]))
+    def ordered(points: Column) -> Column:
+        by_time = F.sort_array(F.transform(points, placed))
+        resorted = F.transform(by_time, lambda point: waypoint(point["ts"], point["lat"], point["lon"]))
+        # Nearly all routes are in order already, and checking that is much cheaper than sorting waypoints.
+        return F.when(points["ts"] == F.sort_array(points["ts"]), points).otherwise(resorted)
+
+    return let(F.filter(route_or_empty(route), keep), ordered)
 
 
 def complete_waypoints(route: Column) -> Column:
@@ -71,7 +77,11 @@ def route_length_km(route: Column) -> Column:
     return total(between_neighbours(route, waypoint_distance_km))
 
 
-def waypoint_from_json(element: Column) -> Column:
-    """A variant as a waypoint: null unless it is an object, with null for each mistyped field."""
-    fields = json_integer(element, "$.ts"), json_number(element, "$.lat"), json_number(element, "$.lon")
-    return F.when(json_type(element) == "object", waypoint(*fields))
+def route_from_json(document: Column) -> Column:
+    """A variant as a route, null unless it is a list. Mistyped elements and fields become null one by one."""
+
+    def typed(element: Column) -> Column:
+        fields = json_integer(element["ts"]), json_number(element["lat"]), json_number(element["lon"])
+        return F.when(element.isNotNull(), waypoint(*fields))
+
+    return F.transform(document.try_cast("array<struct<ts: variant, lat: variant, lon: variant>>"), typed)

@@ -77,13 +77,11 @@ def json_type(value: Column) -> Column:
     return by_sql_type[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
-def json_integer(value: Column, path: str) -> Column:
-    """The JSON integer at `path` in a variant. Nothing else is converted."""
-    field = F.try_variant_get(value, path, "variant")
-    return F.when(json_type(field) == "integer", field.try_cast("bigint"))
+def json_integer(value: Column) -> Column:
+    """A variant that is a JSON integer, as a long. Nothing else is converted."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_number(value: Column, path: str) -> Column:
-    """The JSON number at `path` in a variant. Nothing else is converted."""
-    field = F.try_variant_get(value, path, "variant")
-    return F.when(json_type(field).isin("integer", "number"), field.try_cast("double"))
+def json_number(value: Column) -> Column:
+    """A variant that is a JSON number, as a double. Nothing else is converted."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.rules import FACTORY_CODE
+
 # Unicode white space and the separators U+001C to U+001F. Spark's plain `trim` removes only spaces.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
@@ -22,6 +24,11 @@ def callsign_or_null(callsign: Column) -> Column:
     return F.nullif(strip_edges(callsign), F.lit(""))
 
 
+def sender_key(code: Column, callsign: Column) -> Column:
+    """What tells aircraft apart: the transponder code, and for the shared factory code the call sign too."""
+    return F.when(code == FACTORY_CODE, F.concat_ws(" ", code, callsign_or_null(callsign))).otherwise(code)
+
+
 def name_based_uuid(*parts: Column) -> Column:
     """A version 3 UUID of the parts, so that a retried task or a rerun gives the same id."""
     digest = F.md5(F.concat_ws("/", *parts))

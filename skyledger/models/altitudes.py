@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp, grid_step
-from skyledger.functions.text import callsign_or_null
+from skyledger.functions.text import sender_key
 from skyledger.models.regression import fit_linear
 from skyledger.operators.reports import distinct_reports, having
 from skyledger.operators.tracks import with_neighbours
 from skyledger.plans.scratch import materialize
-from skyledger.rules import ALTITUDE_RANGE_M, FACTORY_CODE, MAX_VELOCITY
+from skyledger.rules import ALTITUDE_RANGE_M, MAX_VELOCITY
 from skyledger.sources.dataset import read_table
 
 SPEED_BAND = 5.0
@@ -53,12 +53,10 @@ def estimate_altitudes(reports: DataFrame, held_out: Column) -> DataFrame:
     """A `predicted_altitude` for each report that has none or is held out. Held-out values are never used."""
     altitude, velocity, code = F.col("altitude"), F.col("velocity"), F.col("icao24")
     hidden = altitude.isNotNull() & held_out
-    # Aircraft that share the factory code are told apart by their call signs.
-    track = F.when(code == FACTORY_CODE, F.concat_ws(" ", code, callsign_or_null(F.col("callsign")))).otherwise(code)
     masked = having(reports, "icao24", "time_position").select(
         "seq",
         code.alias("code"),
-        track.alias("icao24"),
+        sender_key(code, F.col("callsign")).alias("icao24"),
         "time_position",
         altitude,
         hidden.alias("held_out"),

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.scratch import materialize, materialize_with
 
+# Pointers followed between two written tables.
+_HOPS_PER_PASS = 3
+
 # PageRank steps between two written tables.
 _STEPS_PER_PASS = 8
 
@@ -17,16 +20,18 @@ _STEPS_PER_PASS = 8
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """The `root` that each `node` reaches along `parent`. A root is its own parent, and there are no cycles.
 
-    Each pass doubles the distance covered.
+    The pointers of each pass lead to where the last pass got, so the distance covered grows exponentially.
     """
+    pointers = materialize(pointers)
     while True:
-        onward = pointers.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
-        jumped, (moved,) = materialize_with(
-            pointers.join(onward, "parent"), F.count_if(F.col("root") != F.col("parent"))
-        )
-        if not moved:
-            return jumped.select("node", "root")
-        pointers = jumped.select("node", F.col("root").alias("parent"))
+        reached = pointers.select("node", F.col("parent").alias("root"))
+        onward = reached.withColumnRenamed("node", "via")
+        for _ in range(_HOPS_PER_PASS):
+            reached = reached.select("node", F.col("root").alias("via")).join(onward, "via")
+        reached = materialize(reached)
+        if reached.where("root != via").isEmpty():
+            return reached.select("node", "root")
+        pointers = reached.select("node", F.col("root").alias("parent"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -38,8 +43,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("component"))
     while True:
         downhill = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        edges, (remaining,) = materialize_with(downhill.where("src != dst").distinct(), F.count("*"))
-        if not remaining:
+        edges = materialize(downhill.where("src != dst").distinct())
+        if edges.isEmpty():
             return labels
         offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
         roots = follow_pointers(offers.groupBy("node").agg(F.min("dst").alias("parent")))
@@ -61,8 +66,8 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
         hops += 1
         further = edges.join(frontier, "src").select(F.col("dst").alias("node"), F.lit(hops).alias("hops"))
         nearest = reached.unionByName(further).groupBy("node").agg(F.min("hops").alias("hops"))
-        reached, (found,) = materialize_with(nearest, F.count_if(F.col("hops") == hops))
-        if not found:
+        reached = materialize(nearest)
+        if reached.where(F.col("hops") == hops).isEmpty():
             return reached
 
 

@@ -59,9 +59,9 @@ class FileSystem:
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name. Nothing is ever overwritten."""
-        if self.exists(path):
-            raise FileExistsError(f"Another writer has already published {path}")
-        if not self._fs.rename(self._path(draft), self._path(path)):
+        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+            if self.exists(path):
+                raise FileExistsError(f"Another writer has already published {path}")
             raise OSError(f"Could not rename {draft} to {path}")
 
     def fresh_path(self, folder: str) -> str:

@@ -3,14 +3,16 @@
 Spark cannot overwrite a folder that it is reading, and two folder writes are two separate events. So a
 job writes each changed table to a new folder and then publishes one small numbered JSON file that names
 the current folders of all tables. Readers start from the newest such file and never see a half-made
-change. A location has one writer at a time.
+change. Only one of two jobs that started from the same commit can publish the next; the other starts over.
 """
 
 import json
+import logging
+import time
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,14 @@ from skyledger.plans.scratch import NO_SUCCESS_FILE
 from skyledger.sources.dataset import empty_table
 from skyledger.sources.files import FileSystem
 
-# A replaced folder stays for this many further commits, for readers that are still using it.
-KEPT_COMMITS = 50
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
+# A replaced folder stays for this long, for readers that are still using it.
+GRACE_S = 3600
+
+COMMIT_ATTEMPTS = 10
 
 # After this many appends their folders are rewritten as one, so each row is rewritten at most once.
 APPENDS_PER_MERGE = 100
@@ -156,7 +164,7 @@ class TableStore:
         self.files = FileSystem(spark, location)
         self.location = self.files.absolute(location)
         self._version = 0
-        self._replaced: deque[set[str]] = deque()
+        self._replaced: deque[tuple[float, set[str]]] = deque()
 
     def snapshot(self) -> Snapshot:
         """The newest commit. Read tables that must agree with each other from one snapshot."""
@@ -194,7 +202,18 @@ class TableStore:
 
     def _retire(self, folders: set[str]) -> None:
         """Free the space of long-replaced folders, as far as this run wrote them itself."""
-        self._replaced.append(folders)
-        if len(self._replaced) > KEPT_COMMITS:
-            for folder in self._replaced.popleft():
+        now = time.monotonic()
+        self._replaced.append((now, folders))
+        while self._replaced[0][0] < now - GRACE_S:
+            for folder in self._replaced.popleft()[1]:
                 self.files.discard(folder)
+
+
+def retry_on_conflict(job: Callable[[], Result]) -> Result:
+    """Run a job that makes one commit, and again on the new tables whenever another job was faster."""
+    for _ in range(COMMIT_ATTEMPTS - 1):
+        try:
+            return job()
+        except FileExistsError as conflict:
+            log.info("Starting over: %s", conflict)
+    return job()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.text import sender_key
 from skyledger.schemas import INT, LONG, TOPIC_MESSAGES, record
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
@@ -25,7 +26,7 @@ class Topic(Protocol):
     """An ordered log of messages."""
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        """Send one batch of `icao24`, `payload` and origin. A retry of the batch has the same token."""
+        """Send one batch of reports with `payload` and origin. A retry of the batch has the same token."""
 
     def subscribe(self, checkpoint: str, start: StartPosition = "latest") -> DataFrame:
         """Follow the topic as `seq`, `received_at` and `payload`.
@@ -81,16 +82,19 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Key messages by transponder and order each key's, since Kafka keeps order only within a key."""
+    """Key messages by aircraft and order each key's, since Kafka keeps order only within a key.
+
+    The factory code is split by call sign, or it would flood one task and one partition of the topic.
+    """
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ORIGIN.names
     ]
-    sender = F.coalesce("icao24", F.col("poll_id").cast("string"))
     return (
-        messages.repartition(sender)
+        messages.withColumn("key", sender_key(F.col("icao24"), F.col("callsign")))
+        .repartition(F.coalesce("key", F.col("poll_id").cast("string")))
         .sortWithinPartitions(*ORIGIN.names)
-        .select(F.col("icao24").alias("key"), F.col("payload").alias("value"), F.array(*headers).alias("headers"))
+        .select("key", F.col("payload").alias("value"), F.array(*headers).alias("headers"))
     )
 
 

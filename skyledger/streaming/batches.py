@@ -7,6 +7,7 @@ transponder's rows to one task. Each micro-batch goes through the same balanced
 import json
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.scratch import cached, transient_scratch
 from skyledger.rules import POLL_INTERVAL_S
 from skyledger.sources.files import FileSystem
-from skyledger.sources.store import TableStore, Transaction
+from skyledger.sources.store import TableStore, Transaction, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,7 @@ def commit_each_batch(
     The batch's number is part of the commit, so a batch that comes again after a crash is skipped.
     """
 
-    def handle(rows: DataFrame, batch: BatchId) -> None:
+    def commit(rows: DataFrame, batch: BatchId) -> None:
         with store.transaction() as tables:
             applied = tables.marks.setdefault("applied_batches", {})
             if applied.get(batch.stream, -1) >= batch.number:
@@ -85,4 +86,4 @@ def commit_each_batch(
             apply(tables, rows, batch)
             applied[batch.stream] = batch.number
 
-    return each_batch(stream, schedule, handle)
+    return each_batch(stream, schedule, lambda rows, batch: retry_on_conflict(partial(commit, rows, batch)))

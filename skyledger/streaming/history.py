@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.jobs.history import ACTIVE_PART, STREAM_STATE
+from skyledger.jobs.history import ACTIVE_PART, STREAM_STATE, open_flights
 from skyledger.jobs.live import fold_reports
 from skyledger.jobs.warehouse import create_tables
 from skyledger.operators.flights import (
@@ -109,6 +109,8 @@ def maintain_warehouse(
     """
 
     def apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
+        if STREAM_STATE not in tables.tables and not open_flights(tables).isEmpty():
+            raise ValueError("A stream cannot continue flights that a batch job has opened; end those first")
         batch_reports, clock = advance_clock(tables, batch_reports, lateness)
         if not clock:
             return

@@ -113,7 +113,7 @@ def stream_topic_to_live_tables(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the processor over a dataset's topic, starting from empty tables, and show the live view."""
     messages = Recording(spark, data_dir, "topic_messages")
     topic = FolderTopic(spark, messages.folder.path)
-    messages.replay.feed(lambda: start_processor(spark, topic, messages.output, messages.schedule, start="earliest"))
+    messages.run(lambda: start_processor(spark, topic, messages.output, messages.schedule, start="earliest"))
     return read_live_view(TableStore(spark, messages.output).snapshot())
 
 
@@ -121,6 +121,6 @@ def polls_to_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send a dataset's polls through producer, topic and processor, and show the live view."""
     polls = Recording(spark, data_dir, "api_polls")
     topic = FolderTopic(spark, f"{polls.workspace}/topic")
-    polls.replay.feed(lambda: run_tracker(spark, polls.folder.path, topic, polls.output, polls.schedule)[-1])
+    polls.run(lambda: run_tracker(spark, polls.folder.path, topic, polls.output, polls.schedule)[-1])
     view = read_live_view(TableStore(spark, polls.output).snapshot())
     return view.select("transponder_hex", "origin_country", *STATUS_FIELDS)

@@ -37,5 +37,5 @@ def stream_polls_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over a dataset's polls, then read the topic back and decode it."""
     polls = Recording(spark, data_dir, "api_polls")
     topic, poll_log = FolderTopic(spark, polls.output), f"{polls.workspace}/poll_log"
-    polls.replay.feed(lambda: start_producer(spark, polls.folder.path, topic, poll_log, polls.schedule))
+    polls.run(lambda: start_producer(spark, polls.folder.path, topic, poll_log, polls.schedule))
     return decode_reports(topic.folder.read()).select(*ORIGIN.names, *REPORT_FIELDS)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.scratch import scratch_path
 from skyledger.sources.dataset import read_table
+from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.replay import DEFAULT_SLICES, Replay, even_slices
 from skyledger.streaming.batches import Schedule
@@ -35,13 +36,22 @@ class Recording:
         self.workspace = scratch_path(spark, table)
         self.output = f"{self.workspace}/output"
         self.schedule = Schedule.once(f"{self.workspace}/checkpoint")
-        self.folder = BatchFolder(spark, f"{self.workspace}/feed", rows.schema, file_format)
+        self._files = FileSystem(spark, self.workspace)
+        self.folder = BatchFolder(spark, self._files.fresh_path(self.workspace), rows.schema, file_format)
         self.replay = Replay(rows, self.folder, even_slices(rows, order, slices))
 
     def lateness(self) -> Lateness:
         """The usual lateness limit, with as much slack as this recording's arrival times need."""
         return Lateness(arrival_slack_s=self.replay.arrival_disorder_s())
 
+    def run(self, start_job: Callable[[], StreamingQuery]) -> None:
+        """Run a job that follows `folder` over the whole feed, and then remove the played copy.
+
+        The job stops after every slice and resumes from its checkpoint.
+        """
+        self.replay.feed(start_job)
+        self._files.discard(self.folder.path)
+
     def play(self, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Run a job over the whole feed. It stops after every slice and resumes from its checkpoint."""
-        self.replay.feed(lambda: start_job(self.folder.stream()))
+        """`run` for a job that takes the feed as a stream."""
+        self.run(lambda: start_job(self.folder.stream()))

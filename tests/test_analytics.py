@@ -113,6 +113,15 @@ def test_sketches_estimate_hours_days_and_the_total():
     ]
 
 
+@pytest.mark.parametrize("step_s", [1, 9])
+def test_neither_repeats_nor_row_order_change_an_estimate(step_s):
+    def estimates(given) -> list[tuple]:
+        return values(estimate_aircraft(hourly_sketches(given)).drop("row_count"))
+
+    rows = [report(seq, f"a{seq}", seq * step_s) for seq in range(20_000)]
+    assert estimates(reports(*rows).coalesce(1)) == estimates(reports(*reversed(rows), *rows[::2]).repartition(3))
+
+
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank():
     random = Random(0)
     rows = [report(seq, velocity=random.expovariate(0.01), altitude=random.randrange(9)) for seq in range(20_000)]

@@ -71,6 +71,12 @@ def test_a_recorded_topic_becomes_an_archive_and_then_a_history(history_job, spa
     assert run(f"check {tables}") == 0
 
 
+def test_a_restored_dump_is_sound_and_stays_so_through_deletions(tmp_path, odd_dataset):
+    run(f"restore {tmp_path} {odd_dataset}")
+    run(f"delete-aircraft {tmp_path} {odd_dataset}/aircraft_deletions.parquet")
+    assert run(f"check {tmp_path}") == 0
+
+
 def test_a_broken_reference_sets_the_exit_status(tmp_path, capsys):
     warehouse(tmp_path, live_status=[status(4711)])
     assert run(f"check {tmp_path}") == 1

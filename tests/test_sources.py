@@ -9,7 +9,7 @@ from skyledger.schemas import LONG, record
 from skyledger.sources import store as store_module
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import TableStore, retry_on_conflict
 from skyledger.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from tests.builders import frame, instant, values
 
@@ -62,6 +62,18 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.snapshot().marks == {"writer": "faster"}
 
 
+def test_a_retried_job_builds_on_the_commit_that_overtook_it(spark, store):
+    def count_up() -> None:
+        with store.transaction() as tables:
+            if not tables.marks:
+                with TableStore(spark, store.location).transaction() as faster:
+                    faster.marks["count"] = 10
+            tables.marks["count"] = tables.marks.get("count", 0) + 1
+
+    retry_on_conflict(count_up)
+    assert store.snapshot().marks == {"count": 11}
+
+
 def test_a_new_reader_finds_the_newest_of_many_commits(spark, store):
     for number in range(12):
         with store.transaction() as tables:
@@ -84,7 +96,7 @@ def test_small_appends_are_merged(store, monkeypatch):
 
 
 def test_only_long_replaced_folders_of_the_same_run_are_removed(store, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "KEPT_COMMITS", 1)
+    monkeypatch.setattr(store_module, "GRACE_S", 0)
     numbers(0).write.parquet(str(tmp_path / "given"))
     with store.transaction() as tables:
         tables.attach("left", str(tmp_path / "given"))
@@ -120,9 +132,10 @@ def test_a_folder_topic_numbers_messages_in_order_of_publication(spark, tmp_path
 
 
 def test_kafka_records_keep_each_aircrafts_order():
-    messages = [(poll_id, 0, code, str(poll_id).encode()) for poll_id in (3, 1, 2) for code in ("a", "b", None)]
-    records = to_kafka_records(frame(OUTGOING, messages)).collect()
+    messages = [(poll_id, 0, code, str(poll_id).encode()) for poll_id in (3, 1, 2) for code in ("a", "000000", None)]
+    records = to_kafka_records(frame(OUTGOING, messages).selectExpr("*", "'AB' || poll_id AS callsign")).collect()
     assert len(records) == len(messages)
+    assert {sent.key for sent in records} == {None, "a", "000000 AB1", "000000 AB2", "000000 AB3"}
     assert [sent.value for sent in records if sent.key == "a"] == [b"1", b"2", b"3"]
     assert all(dict(sent.headers) == {"poll_id": sent.value, "vector_index": b"0"} for sent in records)
 

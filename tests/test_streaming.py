@@ -22,7 +22,7 @@ from skyledger.streaming.drills import crash_between_writes
 from skyledger.streaming.history import maintain_flight_history, maintain_warehouse
 from skyledger.streaming.processor import maintain_live_tables, start_processor
 from skyledger.streaming.traffic import maintain_country_traffic, maintain_traffic_windows
-from tests.builders import aircraft, contents, frame, message, report, track, values, warehouse
+from tests.builders import aircraft, contents, flight, frame, message, report, track, values, warehouse
 
 BOXES = [(1, "home", 46.0, 48.0, 7.0, 9.0)]
 
@@ -153,6 +153,13 @@ def test_an_aircraft_has_a_status_exactly_while_its_flight_is_open(feed):
     assert tables_after(*late) == ([(1, "AAA1", 1), (2, None, 1201)], [(1, None), (2, None)])
 
 
+def test_a_stream_leaves_the_open_flights_of_a_batch_job_alone(feed):
+    store = warehouse(feed.output, flight_sessions=[flight("open", 1, 0, None)])
+    with pytest.raises(StreamingQueryException, match="end those first"):
+        feed.send(lambda stream: maintain_warehouse(stream, store, feed.schedule), report(1))
+    assert values(store.read("flight_sessions"), "session_uuid") == ["open"]
+
+
 def test_copies_are_dropped_across_restarts_and_then_forgotten(spark, feed):
     def job(stream):
         return append_distinct_positions(stream, feed.output, feed.schedule, Lateness(3600, 0))
