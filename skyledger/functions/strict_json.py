@@ -6,6 +6,8 @@ is the text's own hash. Only a text that is one whole value leaves the hash in s
 which is found out in the same single pass that extracts the fields.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -13,16 +15,18 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from skyledger.functions.columns import with_column_once
 
 _SEAL = "_seal"
-_PARSED = "_parsed"
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-
-
-def _unsealed(text: Column, seal: Column) -> Column:
-    return F.when((F.array_size(_PARSED) == 2) & (seal == F.xxhash64(text)), F.get(_PARSED, 0))
+def _with_parsed(
+    rows: DataFrame, name: str, text: Column, parse_list: Callable[[Column], Column], seal: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the first element of the sealed list, if `seal` finds the hash in the second and last."""
+    sealed = F.concat(F.lit("["), F.col("_text"), F.lit(f',{{"{_SEAL}":'), F.col("_hash").cast("string"), F.lit("}]"))
+    parsed = rows.withColumn("_text", text).withColumn("_hash", F.xxhash64("_text"))
+    parsed = parsed.withColumn("_list", parse_list(sealed))
+    is_whole = (F.array_size("_list") == 2) & (seal(F.get("_list", 1)) == F.col("_hash"))
+    return with_column_once(parsed, name, F.when(is_whole, F.get("_list", 0))).drop("_text", "_hash", "_list")
 
 
 def with_json_record(
@@ -33,24 +37,30 @@ def with_json_record(
     A mistyped number nulls only its own field. `non_finite` also admits NaN and Infinity.
     """
     options = _STANDARD_SYNTAX | {"allowNonNumericNumbers": str(non_finite).lower()}
-    elements = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
-    value = _unsealed(text, F.get(_PARSED, 1)[_SEAL])
-    parsed = with_column_once(rows, _PARSED, F.from_json(_sealed(text), elements, options))
-    return parsed.withColumn(name, value).drop(_PARSED)
+    kind = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
+    return _with_parsed(rows, name, text, lambda sealed: F.from_json(sealed, kind, options), lambda last: last[_SEAL])
 
 
 def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map from field name to variant that is null unless `text` is one JSON object."""
-    value = _unsealed(text, F.get(_PARSED, 1)[_SEAL].try_cast("bigint"))
-    elements = F.from_json(_sealed(text), "array<map<string, variant>>", _STANDARD_SYNTAX)
-    return with_column_once(rows, _PARSED, elements).withColumn(name, value).drop(_PARSED)
+    return _with_parsed(
+        rows,
+        name,
+        text,
+        lambda sealed: F.from_json(sealed, "array<map<string, variant>>", _STANDARD_SYNTAX),
+        lambda last: last[_SEAL].try_cast("bigint"),
+    )
 
 
 def with_json_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a variant column that is null unless `text` is one JSON value without repeated field names."""
-    value = _unsealed(text, F.try_variant_get(F.get(_PARSED, 1), f"$.{_SEAL}", "bigint"))
-    parsed = with_column_once(rows, _PARSED, json_elements(F.try_parse_json(_sealed(text))))
-    return parsed.withColumn(name, value).drop(_PARSED)
+    return _with_parsed(
+        rows,
+        name,
+        text,
+        lambda sealed: json_elements(F.try_parse_json(sealed)),
+        lambda last: F.try_variant_get(last, f"$.{_SEAL}", "bigint"),
+    )
 
 
 def json_elements(value: Column) -> Column:

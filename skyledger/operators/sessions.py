@@ -61,12 +61,12 @@ def close_flights(
         "aircraft_ref_id", F.col("last_contact_ts").cast("timestamp").alias("last_contact")
     )
     ending = F.when(F.col("last_contact").isNotNull(), F.greatest("last_contact", "start_time"))
-    reviewed = (
+    ended = (
         join_lookup(sessions, silent, ["aircraft_ref_id"], "left", spread_by="session_uuid")
         .withColumn("end_time", F.coalesce("end_time", ending))
         .select(*sessions.columns)
     )
-    return live.where(~is_silent(as_of, timeout_s)), reviewed
+    return live.where(~is_silent(as_of, timeout_s)), ended
 
 
 def route_extensions(

@@ -1,7 +1,7 @@
 """Window calculations over ordered groups of any size.
 
 `Window.partitionBy(key)` sends all of a key's rows to one task, and a transponder code that many
-aircraft share can hold a third of a feed. So each key's rows are cut into blocks, which are consecutive
+aircraft share can hold a third of a feed. So such a key's rows are cut into blocks, consecutive
 ranges of the order. Windows run inside the blocks. What a block needs to know about the others comes
 from a second window over one summary row per block. Results are the same wherever the cuts fall.
 """

@@ -85,5 +85,6 @@ def commit_each_batch(
                 return
             apply(tables, rows, batch)
             applied[batch.stream] = batch.number
+        log.info("Batch %d committed", batch.number)
 
     return each_batch(stream, schedule, lambda rows, batch: retry_on_conflict(partial(commit, rows, batch)))

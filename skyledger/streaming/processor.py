@@ -4,7 +4,7 @@ import logging
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -13,7 +13,7 @@ from skyledger.jobs.delivery import LiveDatabase
 from skyledger.jobs.live import fold_reports, read_live_view
 from skyledger.jobs.warehouse import create_tables
 from skyledger.operators.messages import decode_reports
-from skyledger.operators.reports import batch_breaking_problem, drop_null_positions, storable_reports
+from skyledger.operators.reports import batch_breaking_problem, drop_null_positions, having, storable_reports
 from skyledger.operators.status import STATUS_FIELDS
 from skyledger.rules import HOME_BOX, Box
 from skyledger.schemas import LONG, POSITION_REPORTS, TEXT, record
@@ -39,27 +39,31 @@ def received_reports(messages: DataFrame) -> DataFrame:
     return drop_null_positions(decode_reports(messages)).select(*POSITION_REPORTS.names)
 
 
+def _count_reports(reports: DataFrame) -> Row:
+    """How many reports there are, how many are too wide, and how many of the others have a key."""
+    problem = batch_breaking_problem()
+    storable = problem.isNull() & F.col("icao24").isNotNull()
+    return reports.agg(F.count("*"), F.count(problem), F.count_if(storable)).first()
+
+
 def apply_batch(tables: Transaction, reports: DataFrame, batch: BatchId, on_error: OnError = "quarantine") -> None:
     """Fold one batch of positioned reports into the live tables. An empty batch writes nothing.
 
     Reports that are too wide go to `rejected_reports` with a reason, and the counts go to `batch_log`.
     """
-    problem = batch_breaking_problem()
-    received, rejected, storable = reports.agg(
-        F.count("*"), F.count(problem), F.count_if(problem.isNull() & F.col("icao24").isNotNull())
-    ).first()
+    received, rejected, storable = _count_reports(reports)
     if not received:
         return
     stored = 0 if rejected and on_error == "skip" else storable
     tables.create(SIDE_TABLES)
     if rejected:
-        tables.append("rejected_reports", reports.withColumn("reason", problem).where(problem.isNotNull()))
+        tables.append("rejected_reports", having(reports.withColumn("reason", batch_breaking_problem()), "reason"))
     if stored:
         fold_reports(tables, storable_reports(reports))
     entry = zip(SIDE_TABLES["batch_log"].names, (*batch, received, rejected, stored), strict=True)
     one_row = tables.spark.range(0, 1, numPartitions=1)
     tables.append("batch_log", one_row.select(*[F.lit(value).alias(name) for name, value in entry]))
-    log.info("Batch %d: %d reports received, %d rejected, %d stored", batch.number, received, rejected, stored)
+    log.info("Batch %d: %d reports received, %d rejected, %d to store", batch.number, received, rejected, stored)
 
 
 def maintain_live_tables(
@@ -70,12 +74,16 @@ def maintain_live_tables(
 
 
 def maintain_live_database(reports: DataFrame, database: LiveDatabase, schedule: Schedule) -> StreamingQuery:
-    """Start keeping the two live tables of a relational database up to date from a stream of reports."""
+    """Start keeping the two live tables of a relational database up to date from a stream of reports.
+
+    Reports that are too wide are left out and counted in the log.
+    """
 
     def handle(batch_reports: DataFrame, batch: BatchId) -> None:
-        if received := batch_reports.count():
-            updated = database.deliver(batch_reports).count()
-            log.info("Batch %d: %d reports received, %d aircraft updated", batch.number, received, updated)
+        received, rejected, stored = _count_reports(batch_reports)
+        if stored:
+            database.deliver(batch_reports)
+        log.info("Batch %d: %d reports received, %d rejected, %d stored", batch.number, received, rejected, stored)
 
     return each_batch(drop_null_positions(reports), schedule, handle)
 

@@ -1,16 +1,19 @@
 """The table store, batch folders and topics."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import LONG, record
 from skyledger.sources import store as store_module
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore, retry_on_conflict
-from skyledger.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tests.builders import frame, instant, values
 
 NUMBERS = record(n=LONG, required=("n",))
@@ -131,6 +134,17 @@ def test_a_folder_topic_numbers_messages_in_order_of_publication(spark, tmp_path
     assert list(published.values()) == [b"1", b"2", b"3", b"4"]
 
 
+def test_a_kafka_topic_hands_its_settings_to_the_connector(spark):
+    topic = KafkaTopic(spark, "broker.invalid:9092", "reports", {"maxOffsetsPerTrigger": "5"})
+    shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "maxOffsetsPerTrigger": "5"}
+    with patch.object(DataStreamReader, "format") as source, patch.object(DataFrameWriter, "format") as sink:
+        topic.subscribe("checkpoint")
+        topic.publish(frame(f"{OUTGOING}, callsign string", []), "token")
+    assert source.call_args.args == sink.call_args.args == ("kafka",)
+    source().options.assert_called_once_with(**shared, subscribe="reports", startingOffsets="latest")
+    sink().mode().options.assert_called_once_with(**shared, topic="reports")
+
+
 def test_kafka_records_keep_each_aircrafts_order():
     messages = [(poll_id, 0, code, str(poll_id).encode()) for poll_id in (3, 1, 2) for code in ("a", "000000", None)]
     records = to_kafka_records(frame(OUTGOING, messages).selectExpr("*", "'AB' || poll_id AS callsign")).collect()
