@@ -1,5 +1,6 @@
 """Replay of a recorded feed, so that a streaming job can be run over the past."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.sources.folders import BatchFolder
 
 # Every further slice costs a commit. Two are enough to make a job stop and resume with its state.
-DEFAULT_SLICES = 2
+MIN_SLICES = 2
 
+# A long recording gets more slices, so that a batch and the state that it adds fit the cluster.
+ROWS_PER_TASK = 1_000_000
 
-def even_slices(rows: DataFrame, order: str, slices: int = DEFAULT_SLICES) -> Column:
+
+def even_slices(rows: DataFrame, order: str, at_least: int = MIN_SLICES) -> Column:
     """A slice number that rises with a numeric column and gives each slice about the same share."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(at_least, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
     shares = [number / slices for number in range(1, slices)]
-    cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
+    cuts = rows.approxQuantile(order, shares, 0.02 / slices) if shares else []
     return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
 
 

@@ -80,7 +80,7 @@ def commit_each_batch(
             applied = tables.marks.setdefault("applied_batches", {})
             if applied.get(batch.stream, -1) >= batch.number:
                 log.info("Batch %d is already committed", batch.number)
-                # Stateful operators upstream only save their state once the batch has been read.
+                # A stateful operator in the caller's stream only saves its state once the batch has been read.
                 rows.count()
                 return
             apply(tables, rows, batch)

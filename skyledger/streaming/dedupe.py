@@ -1,7 +1,5 @@
 """Removal of replayed and resent reports from a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,26 +13,30 @@ from skyledger.streaming.recordings import Recording
 
 POSITIONS = record(icao24=TEXT, time_position=LONG, latitude=DOUBLE, longitude=DOUBLE, seq=LONG)
 
+# Reports that are equal in these columns are copies.
+_IDENTITY = ("icao24", "time_position", "latitude", "longitude")
+
 
-def first_copies(reports: DataFrame, identity: Sequence[str], lateness: Lateness) -> DataFrame:
-    """Each timely `time_position` and `identity` once, with the lowest `seq` and `received_at` so far.
+def first_copies(reports: DataFrame, lateness: Lateness) -> DataFrame:
+    """Each timely position of a stream once, with the lowest `seq` that it had in its first batch.
 
     This is an aggregation and not `dropDuplicates`, so that a flood of copies is combined before the
     shuffle. A group is passed on only in the batch that created it. The watermark follows `received_at`
     and is handed to each group's deadline, the last moment at which a copy would still be timely, so Spark
     forgets a group exactly when it cannot come again.
     """
-    timely = lateness.timely(reports).withWatermark("received_at", f"{lateness.arrival_slack_s} seconds")
+    timely = lateness.timely(history_reports(reports))
+    timely = timely.withWatermark("received_at", f"{lateness.arrival_slack_s} seconds")
     deadline = F.coalesce(F.try_add("time_position", F.lit(lateness.limit_s + 1)), "time_position")
     watched = deadline.cast("timestamp").alias("deadline", metadata=timely.schema["received_at"].metadata)
-    carried = [name for name in ("seq", "received_at", "first_batch") if name not in identity]
+    # In a stream this is one value per batch, and the same one when the batch is retried.
+    batch_time = F.current_timestamp()
     return (
-        timely.withColumn("first_batch", F.current_timestamp())
-        .select("time_position", *identity, watched, F.struct(*carried).alias("copy"))
-        .groupBy("time_position", *identity, "deadline")
-        .agg(*[F.min(F.col("copy")[name]).alias(name, metadata={}) for name in carried])
-        .where(F.col("first_batch") == F.current_timestamp())
-        .drop("deadline", "first_batch")
+        timely.select(*_IDENTITY, "seq", watched, batch_time.alias("batch_time"))
+        .groupBy(*_IDENTITY, "deadline")
+        .agg(F.min("seq").alias("seq"), F.min("batch_time").alias("first_batch_time"))
+        .where(F.col("first_batch_time") == batch_time)
+        .select(*POSITIONS.names)
     )
 
 
@@ -48,8 +50,7 @@ def append_distinct_positions(
         if positions.count():
             output.append(positions, batch.token)
 
-    positions = first_copies(history_reports(reports), ["icao24", "latitude", "longitude"], lateness)
-    return each_batch(positions, schedule, handle)
+    return each_batch(first_copies(reports, lateness), schedule, handle)
 
 
 def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def crash_between_writes(reports: DataFrame, store: TableStore, schedule: Schedu
 
 def resume_live_tables_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor on copies of a dataset's live tables, crash it in mid-commit, and let it finish."""
-    feed = Recording(spark, data_dir, "position_reports", slices=3)
+    feed = Recording(spark, data_dir, "position_reports", min_slices=3)
     store = create_tables(spark, feed.output)
     with store.transaction() as tables:
         for name in ("dim_aircrafts", "live_status"):

@@ -9,7 +9,7 @@ from skyledger.plans.scratch import scratch_path
 from skyledger.sources.dataset import read_table
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
-from skyledger.sources.replay import DEFAULT_SLICES, Replay, even_slices
+from skyledger.sources.replay import MIN_SLICES, Replay, even_slices
 from skyledger.streaming.batches import Schedule
 from skyledger.streaming.clock import Lateness
 
@@ -30,7 +30,7 @@ class Recording:
         data_dir: str,
         table: str,
         columns: Sequence[str] = ("*",),
-        slices: int = DEFAULT_SLICES,
+        min_slices: int = MIN_SLICES,
     ) -> None:
         rows, (order, file_format) = read_table(spark, data_dir, table).select(*columns), FEEDS[table]
         self.workspace = scratch_path(spark, table)
@@ -38,7 +38,7 @@ class Recording:
         self.schedule = Schedule.once(f"{self.workspace}/checkpoint")
         self._files = FileSystem(spark, self.workspace)
         self.folder = BatchFolder(spark, self._files.fresh_path(self.workspace), rows.schema, file_format)
-        self.replay = Replay(rows, self.folder, even_slices(rows, order, slices))
+        self.replay = Replay(rows, self.folder, even_slices(rows, order, min_slices))
 
     def lateness(self) -> Lateness:
         """The usual lateness limit, with as much slack as this recording's arrival times need."""

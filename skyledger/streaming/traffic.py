@@ -17,8 +17,7 @@ from skyledger.schemas import DOUBLE, FIX_COLUMNS, INSTANT, LONG, TEXT, record
 from skyledger.sources.dataset import read_table
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
-from skyledger.streaming.clock import Lateness, advance_clock
-from skyledger.streaming.dedupe import first_copies
+from skyledger.streaming.clock import Lateness, advance_clock, saved_clock
 from skyledger.streaming.recordings import Recording
 
 WINDOW_S = 900
@@ -31,7 +30,9 @@ _TALLY = {"reports": LONG, "kmh_sum": DOUBLE, "kmh_count": LONG}
 
 WINDOW_TABLES = {
     "traffic_windows": record(box_id=LONG, window_start_ts=LONG, reports=LONG, aircraft=LONG, avg_kmh=DOUBLE),
-    "open_window_aircraft": record(box_id=LONG, window_start_ts=LONG, icao24=TEXT, **_TALLY),
+    "recent_reports": record(
+        seq=LONG, icao24=TEXT, time_position=LONG, latitude=DOUBLE, longitude=DOUBLE, velocity=DOUBLE
+    ),
 }
 COUNTRY_TRAFFIC = record(
     day=DateType(), hour_start=INSTANT, country=TEXT, avg_kmh=DOUBLE, max_altitude=DOUBLE, **_TALLY
@@ -48,15 +49,16 @@ def _merged_tally() -> list[Column]:
     return [*[F.sum(name).alias(name) for name in _TALLY], mean.alias("avg_kmh")]
 
 
-def _window_tallies(reports: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The tally per box, window and aircraft. Reports are summed per slide before they are multiplied."""
+def window_figures(reports: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The tally and exact `aircraft` per box and window. Reports are summed per slide before they are multiplied."""
     starts = F.array(*[F.col("slide") - back for back in range(0, WINDOW_S, SLIDE_S)])
     return (
         match_boxes(reports, boxes)
         .groupBy("box_id", round_down(F.col("time_position"), SLIDE_S).alias("slide"), "icao24")
         .agg(*_tally())
         .withColumn("window_start_ts", F.explode(starts))
-        .drop("slide")
+        .groupBy("box_id", "window_start_ts")
+        .agg(F.count_distinct("icao24").alias("aircraft"), *_merged_tally())
     )
 
 
@@ -65,29 +67,26 @@ def maintain_traffic_windows(
 ) -> StreamingQuery:
     """Start keeping the `traffic_windows` table current: sliding figures for each watch box.
 
-    Aircraft are counted exactly, so open windows keep a tally per aircraft. A window that no report can
-    reach any more is appended once and its tallies are dropped.
+    The windows that a late report can still reach are recomputed in each batch from `recent_reports`, in
+    which replays count once. A window that none can reach any more is appended and its reports are forgotten.
     """
     with store.transaction() as tables:
         tables.create(WINDOW_TABLES)
 
     def apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
+        before, start = saved_clock(tables), F.col("window_start_ts")
         batch_reports, clock = advance_clock(tables, batch_reports, lateness)
         if not clock:
             return
-        tallies = tables.read("open_window_aircraft").unionByName(_window_tallies(batch_reports, boxes))
-        is_closed = F.col("window_start_ts") <= clock.horizon - WINDOW_S
-        with cached(tallies.groupBy("box_id", "window_start_ts", "icao24").agg(*_merged_tally())) as aircraft:
-            windows = aircraft.groupBy("box_id", "window_start_ts").agg(
-                F.count("*").alias("aircraft"), *_merged_tally()
-            )
-            tables.append("traffic_windows", windows.where(is_closed))
-            tables.replace_part("traffic_windows", "open", windows.where(~is_closed))
-            tables.replace("open_window_aircraft", aircraft.where(~is_closed))
-
-    identity = ["seq", "icao24", "latitude", "longitude", "velocity"]
-    distinct = first_copies(drop_unkeyed(drop_null_positions(reports)), identity, lateness)
-    return commit_each_batch(distinct, schedule, store, apply)
+        known = tables.read("recent_reports").unionByName(batch_reports.drop("received_at")).distinct()
+        windows, closed_through = window_figures(known, boxes), clock.horizon - WINDOW_S
+        with cached(windows.where(start > before.horizon - WINDOW_S) if before else windows) as unsettled:
+            tables.append("traffic_windows", unsettled.where(start <= closed_through))
+            tables.replace_part("traffic_windows", "open", unsettled.where(start > closed_through))
+        tables.replace("recent_reports", known.where(F.col("time_position") > closed_through))
+
+    usable = lateness.timely(drop_unkeyed(drop_null_positions(reports.select(*FIX_COLUMNS, "velocity"))))
+    return commit_each_batch(usable, schedule, store, apply)
 
 
 def _country_tallies(reports: DataFrame, dim: DataFrame) -> DataFrame:

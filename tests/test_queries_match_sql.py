@@ -4,10 +4,14 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.catalog import named_queries, sql_statements
 from skyledger.plans import joins, ordering
+from skyledger.sources import replay
+from skyledger.sources.dataset import TABLES
+from tests.builders import arrow_table
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = sql_statements()
@@ -33,13 +37,27 @@ def recorded_results(request, recordings):
 
 @pytest.fixture(scope="class")
 def odd_results(request, odd_dataset):
-    """The size limits are lowered, so hot groups are cut into blocks and lookups are salted, not broadcast."""
+    """Low size limits cut hot groups into blocks, salt the lookups, and give streams more batches."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MIN_BLOCK_ROWS", 4)
         patch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        patch.setattr(replay, "ROWS_PER_TASK", 120)
         yield from run_selected(request, odd_dataset)
 
 
+@pytest.fixture(scope="class")
+def empty_dataset(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty_dataset")
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, empty_dataset):
+    yield from run_selected(request, empty_dataset)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 class TestOnRecordedData:
     def test_result_equals_sql(self, name, recorded_results, recordings):
@@ -52,3 +70,10 @@ class TestOnOddDataWithLargeScalePlans:
         expected = run_sql(STATEMENTS[name], odd_dataset)
         assert expected.num_rows
         assert_same_rows(odd_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", named_queries())
+class TestOnEmptyTables:
+    def test_result_equals_sql_or_is_empty(self, name, empty_results, empty_dataset):
+        result = empty_results[name].result()
+        assert_same_rows(result, run_sql(STATEMENTS[name], empty_dataset) if name in STATEMENTS else result[:0])

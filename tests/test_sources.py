@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import LONG, record
+from skyledger.sources import replay
 from skyledger.sources import store as store_module
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
@@ -125,6 +126,15 @@ def test_a_retried_batch_is_appended_once_and_drafts_stay_hidden(spark, tmp_path
     assert values(folder.read()) == [1, 2]
 
 
+def test_a_long_recording_is_released_in_more_slices_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_TASK", 1)
+    rows, folder = numbers(*reversed(range(40))), BatchFolder(spark, str(tmp_path), NUMBERS)
+    player = replay.Replay(rows, folder, replay.even_slices(rows, "n"))
+    assert player.waiting == [0, 1, 2, 3, 4]
+    player.release(through=1)
+    assert values(folder.read()) == list(range(16))
+
+
 def test_a_folder_topic_numbers_messages_in_order_of_publication(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     topic.publish(frame(OUTGOING, [(7, 0, "a", b"3"), (5, 1, "a", b"2"), (5, 0, None, b"1")]), "first")

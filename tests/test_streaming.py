@@ -201,9 +201,11 @@ def test_crossings_are_not_repeated_when_the_state_fails_to_commit(spark, feed,
     assert values(watch.events.read(), "seq", "crossing") == [(1, "enter"), (4, "leave")]
 
 
-def test_windows_count_replays_once_and_drop_their_tallies_when_closed(spark, feed):
+def test_windows_count_replays_once_and_forget_their_reports_when_closed(spark, feed):
     store, boxes = TableStore(spark, feed.output), frame(WATCH_BOXES, BOXES)
-    for rows in ([report(1)], [report(1), report(2, time=1200, velocity=200.0), report(3, "b", 9000, latitude=9.0)]):
+    # The second batch closes the first window while that window's report is still needed for the others.
+    replay_and_late = [report(1), report(2, time=1200, velocity=200.0), report(9, "b", 5500, latitude=9.0)]
+    for rows in ([report(1)], replay_and_late, [report(3, "b", 19_000, latitude=9.0)]):
         feed.send(lambda stream: maintain_traffic_windows(stream, boxes, store, feed.schedule), *rows)
     assert values(store.read("traffic_windows"), "window_start_ts", "reports", "aircraft", "avg_kmh") == [
         (300, 1, 1, 360.0),
@@ -211,7 +213,7 @@ def test_windows_count_replays_once_and_drop_their_tallies_when_closed(spark, fe
         (900, 2, 1, 540.0),
         (1200, 1, 1, 720.0),
     ]
-    assert store.read("open_window_aircraft").isEmpty()
+    assert values(store.read("recent_reports"), "seq") == [3]
 
 
 def test_hourly_counts_take_late_rows_but_no_replayed_batch(spark, feed, tmp_path):
