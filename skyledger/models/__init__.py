@@ -2,7 +2,7 @@
 
 from skyledger.models.altitudes import impute_altitude
 from skyledger.models.anomalies import unusual_flights
-from skyledger.models.corridors import traffic_corridors
+from skyledger.models.corridors import corridor_flights, traffic_corridors
 from skyledger.models.durations import predict_flight_duration
 from skyledger.models.forecast import forecast_traffic
 from skyledger.models.positions import predict_next_position
@@ -10,6 +10,7 @@ from skyledger.models.states import cluster_flight_states
 
 __all__ = [
     "cluster_flight_states",
+    "corridor_flights",
     "forecast_traffic",
     "impute_altitude",
     "predict_flight_duration",

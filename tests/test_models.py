@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger import models
 from skyledger.models.altitudes import estimate_altitudes
 from skyledger.models.anomalies import score_flights
-from skyledger.models.corridors import centre_lines, find_corridors
+from skyledger.models.corridors import assign_corridors, centre_lines, find_corridors
 from skyledger.models.durations import backtest_durations
 from skyledger.models.forecast import backtest_traffic
 from skyledger.models.positions import backtest_positions
@@ -155,3 +155,7 @@ def test_corridors_differ_by_direction_and_shape_and_cross_the_date_line():
     assert Counter(row[0] for row in found) == {4: 9, 6: 9, 8: 9, 12: 9}
     middles = [(-16.0, -179.0), (47.8, 8.0), (47.0, 8.0), (47.0, 8.0)]
     assert [row[2:] for row in found if row[1] == 5] == [pytest.approx(middle, abs=0.01) for middle in middles]
+
+    members = assign_corridors(stored)
+    assert values(members.groupBy("corridor_id").count()) == [("0", 12), ("12", 8), ("20", 6), ("29", 4)]
+    assert max(values(members, "off_centre_km")) < 2
