@@ -12,6 +12,7 @@ from skyledger.sources.database import DatabaseSettings
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.landing import land_snapshots
 from skyledger.sources.store import TableStore
+from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.producer import POLL_LOG
 from tests.builders import frame, message, poll, report, status, track, values, vector, warehouse
 
@@ -55,6 +56,17 @@ def test_landed_polls_become_the_live_view(spark, tmp_path):
     assert values(poll_log, "outcome", "published") == [("ok", 2), ("rate_limited", 0)]
 
 
+def test_the_producer_sends_nothing_twice_after_a_crash(spark, tmp_path):
+    land_snapshots(frame(API_POLLS, [poll(1, [vector(report(1, latitude=60.0))])]), f"{tmp_path}/landing")
+    stream = f"--topic-folder {tmp_path}/topic --checkpoint {tmp_path}/checkpoint --once --everywhere"
+    for _ in range(2):
+        run(f"produce {tmp_path}/landing {tmp_path}/log {stream}")
+        assert values(FolderTopic(spark, f"{tmp_path}/topic").folder.read(), "poll_id", "vector_index") == [(1, 0)]
+        # Without its commit record the batch looks interrupted, so the next run does it again.
+        for record in tmp_path.glob("checkpoint/commits/*"):
+            record.unlink()
+
+
 @pytest.mark.parametrize("history_job", ["backfill", "extend-routes"])
 def test_a_recorded_topic_becomes_an_archive_and_then_a_history(history_job, spark, tmp_path, subscription):
     tables, archive = f"{tmp_path}/tables", f"{tmp_path}/archive"
@@ -71,8 +83,11 @@ def test_a_recorded_topic_becomes_an_archive_and_then_a_history(history_job, spa
     assert run(f"check {tables}") == 0
 
 
-def test_a_restored_dump_is_sound_and_stays_so_through_deletions(tmp_path, odd_dataset):
-    run(f"restore {tmp_path} {odd_dataset}")
+@pytest.mark.parametrize("load", ["restore", "merge"])
+def test_a_loaded_dump_is_sound_and_stays_so_through_deletions(load, spark, tmp_path, odd_dataset):
+    run(f"init {tmp_path}")
+    run(f"{load} {tmp_path} {odd_dataset}")
+    assert not TableStore(spark, str(tmp_path)).read("flight_sessions").isEmpty()
     run(f"delete-aircraft {tmp_path} {odd_dataset}/aircraft_deletions.parquet")
     assert run(f"check {tmp_path}") == 0
 
