@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.strict_json import with_json_record
-from skyledger.schemas import REPORT_FIELDS, record
+from skyledger.schemas import DOUBLE, REPORT_FIELDS, record
 
 # The payload's name for each report field.
 WIRE_NAMES = {name: name for name in REPORT_FIELDS} | {"time_position": "timestamp"}
@@ -20,10 +20,15 @@ def payload_text() -> Column:
 def with_payload(reports: DataFrame) -> DataFrame:
     """Add each report's binary `payload`, with null fields written out.
 
-    JSON has no numbers for NaN and infinity, so these are written as the texts "NaN" and "Infinity".
+    Infinity is written as 1e999, which reads back as infinity. JSON has no number for NaN, so that is text.
     """
     fields = F.struct(*[F.col(name).alias(wire_name) for name, wire_name in WIRE_NAMES.items()])
-    return reports.withColumn("payload", F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary"))
+    text = F.to_json(fields, {"ignoreNullFields": "false"})
+    numbers = [name for name, kind in REPORT_FIELDS.items() if kind == DOUBLE]
+    number_fields = "|".join(WIRE_NAMES[name] for name in numbers)
+    unquoted = F.regexp_replace(text, f'("(?:{number_fields})":)"(?<sign>-?)Infinity"', "$1${sign}1e999")
+    payload = F.when(F.greatest(*map(F.abs, numbers)) >= float("inf"), unquoted).otherwise(text)
+    return reports.withColumn("payload", payload.cast("binary"))
 
 
 def decode_reports(messages: DataFrame, *, non_finite: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.schemas import API_POLLS, REPORT_FIELDS, TOPIC_MESSAGES
 from skyledger.sources.dataset import read_table
 from skyledger.sources.landing import read_snapshots
 from skyledger.sources.store import TableStore
-from tests.builders import frame, message, poll, report, reports, values, vector
+from tests.builders import INF, frame, message, poll, report, reports, values, vector
 from tests.compare import assert_same_rows
 
 GOOD = vector(report(1))
@@ -85,6 +85,13 @@ def test_a_payload_has_all_nine_fields_with_nulls_written_out():
     assert b"\n" not in payload
 
 
+def test_infinity_travels_as_a_json_number():
+    sent = with_payload(reports(report(1, altitude=INF, velocity=-INF, callsign="Infinity")))
+    assert values(decode_reports(sent.select("payload")), "altitude", "velocity", "callsign") == [
+        (INF, -INF, "Infinity")
+    ]
+
+
 def test_every_odd_report_survives_the_round_trip(spark, odd_dataset):
     original = read_table(spark, odd_dataset, "position_reports").drop("received_at").distinct()
     assert_same_rows(encode_reports(spark, odd_dataset).drop("payload").toArrow(), original.toArrow())
