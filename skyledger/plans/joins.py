@@ -9,26 +9,37 @@ from skyledger.plans.scratch import materialize_with
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# The room left for rows to grow between a compressed file and memory.
+_UNPACKING_FACTOR = 16
+
 _SALT = "_salt"
 _SALTS = "_salts"
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows as JSON text, which is more than they take in Spark's row format."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Column | str
 ) -> DataFrame:
     """An inner, left, left-semi or left-anti join that never sends a hot key to one task.
 
-    The lookup is measured first. A small one is broadcast and the facts stay where they are. With a large
-    one both sides are shuffled: the facts of each hot key are spread over several salts by `spread_by`, and
-    only that key's lookup rows are copied.
+    A small lookup is broadcast and the facts stay where they are; a large one goes to `join_salted`. The
+    lookup is computed once. If the sizes of its files don't show it to be small, it is written and measured.
     """
-    if measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
-        return facts.join(F.broadcast(lookup), list(on), how)
+    if _bytes_in_files(lookup) * _UNPACKING_FACTOR > BROADCAST_LIMIT_BYTES:
+        lookup, (size,) = materialize_with(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        if (size or 0) > BROADCAST_LIMIT_BYTES:
+            return join_salted(facts, lookup, on, how, spread_by=spread_by)
+    return facts.join(F.broadcast(lookup), list(on), how)
+
+
+def _bytes_in_files(rows: DataFrame) -> int:
+    """The size that Spark derives from the files. It counts on no filter, and takes a join for a product."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Column | str
+) -> DataFrame:
+    """A shuffled join that spreads the facts of each hot key by `spread_by`, and copies only its lookup rows."""
     hot_keys, salts = F.broadcast(_hot_keys(facts, on)), F.coalesce(_SALTS, F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
