@@ -8,6 +8,7 @@ Accepted values vouch for further patterns. Everything here is built-in Spark fu
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,10 +46,15 @@ class Format(NamedTuple):
     is_valid: Callable[[Column], Column]
 
 
+# Spelled out, because Java looks single characters up in a table but tries ranges one after the other.
+_MAILBOX_CHARACTER = f"[{ascii_letters}{digits}._%+-]"
+
 # The look-behinds and possessive repeats change no match. They keep time linear and the stack flat on long runs.
 FORMATS = {
     "email": Format(
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", F.isnotnull
+        rf"(?:\G|(?<!{_MAILBOX_CHARACTER})){_MAILBOX_CHARACTER}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        "@",
+        F.isnotnull,
     ),
     "ip": Format(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", None, _is_address),
     "card": Format(r"[0-9](?:[ -]?[0-9]){15,}+", None, _is_card),
@@ -57,8 +63,8 @@ FORMATS = {
 
 # What might be an identifier: groups of digits, or a token with a digit, `@` or `_` in it.
 _GROUPED_DIGITS = r"[+(]?[0-9]++(?:\)?[ ./-]?\(?[0-9]++)*+(?![\p{L}@_])"
-_TOKEN = r"(?=[\p{L}.+-]*+[0-9@_])[\p{L}0-9@_]++(?:[.+-][\p{L}0-9@_]++)*+"
-_CANDIDATE = rf"(?<![\p{{L}}0-9@_.+-])(?:{_GROUPED_DIGITS}|{_TOKEN})"
+_TOKEN = rf"(?=[\p{{L}}.+-]*+[{digits}@_])[\p{{L}}{digits}@_]++(?:[.+-][\p{{L}}{digits}@_]++)*+"
+_CANDIDATE = rf"(?<![\p{{L}}{digits}@_.+-])(?:{_GROUPED_DIGITS}|{_TOKEN})"
 _CANDIDATE_LENGTHS = (6, 100)
 
 # A candidate that has the shape of a card or an address has failed its check, and counts against a pattern.
