@@ -24,16 +24,18 @@ def join_lookup(
     A small lookup is broadcast and the facts stay where they are; a large one goes to `join_salted`. The
     lookup is computed once. If the sizes of its files don't show it to be small, it is written and measured.
     """
-    if _bytes_in_files(lookup) * _UNPACKING_FACTOR > BROADCAST_LIMIT_BYTES:
+    if not _has_small_files(lookup):
         lookup, (size,) = materialize_with(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
         if (size or 0) > BROADCAST_LIMIT_BYTES:
             return join_salted(facts, lookup, on, how, spread_by=spread_by)
     return facts.join(F.broadcast(lookup), list(on), how)
 
 
-def _bytes_in_files(rows: DataFrame) -> int:
-    """The size that Spark derives from the files. It counts on no filter, and takes a join for a product."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _has_small_files(rows: DataFrame) -> bool:
+    """Spark's size of a plan counts on no filter and takes a join for a product, but overlooks generators."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    fits = int(str(plan.stats().sizeInBytes())) * _UNPACKING_FACTOR <= BROADCAST_LIMIT_BYTES
+    return fits and "Generate " not in plan.toString()
 
 
 def join_salted(
