@@ -7,6 +7,7 @@ random-looking value that few have is probably their own key. Everything here is
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from skyledger.llm.spans import find_matches, join_spans, replace_spans, with_on
 from skyledger.plans.scratch import materialize
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+
+# Spelled out, because Java looks single characters up in a table but tries ranges one after the other.
+_KEY_CHARACTERS = f"{ascii_letters}{digits}+/_-"
+_KEY_CHARACTER = f"[{_KEY_CHARACTERS}]"
 
 # Each kind's pattern, and the length that the value in a match must have.
 FORMATS = {
@@ -63,7 +67,8 @@ class Ownership:
 def _may_hold_secrets(text: Column) -> tuple[Column, Column]:
     """Cheap conditions without which a text has no assignment, and no other kind of candidate."""
     # Matching whole runs passes over a word in one step, where a counted repeat would try each of its letters.
-    long_run = rf"\A(?:{_KEY_CHARACTER}{{0,{_OPAQUE_LENGTH - 1}}}+[^{_KEY_CHARACTER[1:]})*+{_KEY_CHARACTER}{{{_OPAQUE_LENGTH}}}"
+    short_run = f"{_KEY_CHARACTER}{{0,{_OPAQUE_LENGTH - 1}}}+[^{_KEY_CHARACTERS}]"
+    long_run = rf"\A(?:{short_run})*+{_KEY_CHARACTER}{{{_OPAQUE_LENGTH}}}"
     assigns = (text.contains("=") | text.contains(":")) & text.rlike(_ASSIGNMENT)
     return assigns, text.contains("AKIA") | text.rlike(long_run)
 
