@@ -6,7 +6,7 @@ is fitted to a bounded sample and then broadcast, so the corpus is scored in one
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, product
 from typing import NamedTuple
@@ -100,23 +100,30 @@ def _usage(texts: pa.Array, features: HashSet) -> _Sparse:
     return _Sparse(*np.divmod(np.concatenate(cells), width), np.concatenate(values), (len(texts), len(features.hashes)))
 
 
-def _features_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For some texts at a time, each feature as often as there are texts that have it."""
+def _text_counts(texts: pa.Array, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some of the chosen texts at a time, their features and how many of these texts have each."""
     for piece in pieces(texts):
-        words = natural_words(piece)
-        text = np.tile(np.repeat(np.arange(len(piece)), words.counts), 1 + len(STEM_BYTES))
-        yield distinct_pairs(text, np.concatenate(list(_features(words))))[1]
+        words, chosen = natural_words(piece.filter(chosen[: len(piece)])), chosen[len(piece) :]
+        text = np.tile(np.repeat(np.arange(len(words.counts)), words.counts), 1 + len(STEM_BYTES))
+        yield np.unique(distinct_pairs(text, np.concatenate(list(_features(words))))[1], return_counts=True)
 
 
-def _telling_features(toxic: pa.Array, harmless: pa.Array, limit: int) -> np.ndarray:
+def _telling_features(texts: pa.Array, labels: np.ndarray, limit: int) -> np.ndarray:
     """The features whose excess in toxic texts is least likely to be chance."""
-    features, in_toxic = np.unique(
-        np.concatenate([np.zeros(0, np.uint64), *_features_by_text(toxic)]), return_counts=True
-    )
-    known, in_all = HashSet(features), in_toxic.copy()
-    for found in _features_by_text(harmless):
-        np.add.at(in_all, known.find(found)[1], 1)
-    usual, share = (len(toxic) + 1) / (len(toxic) + len(harmless) + 2), in_toxic / (in_all + 1)
+    toxic_counts = list(_text_counts(texts, labels == 1))
+    features = np.unique(np.concatenate([np.zeros(0, np.uint64), *(found for found, _ in toxic_counts)]))
+    known = HashSet(features)
+
+    def totals(counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        sums = np.zeros(len(features), int)
+        for found, counts in counted:
+            place, feature = known.find(found)
+            sums[feature] += counts[place]
+        return sums
+
+    in_toxic = totals(toxic_counts)
+    in_all = in_toxic + totals(_text_counts(texts, labels == 0))
+    usual, share = (labels.sum() + 1) / (len(labels) + 2), in_toxic / (in_all + 1)
     surprise = in_all * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
     return features[share > usual][np.argsort(-surprise[share > usual], kind="stable")[:limit]]
 
@@ -180,8 +187,7 @@ class ToxicityModel:
     def __init__(self, examples: pa.Table, settings: Training = Training(), toxic_share: float | None = None) -> None:
         texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
         originals, swapped = counterfactuals(texts, settings.identity_terms, settings.max_swaps)
-        telling = _telling_features(texts.filter(labels == 1), texts.filter(labels == 0), settings.max_features)
-        features = HashSet(np.sort(telling))
+        features = HashSet(np.sort(_telling_features(texts, labels, settings.max_features)))
         before, after = _usage(originals, features), _usage(swapped, features)
         swaps = _Sparse(*map(np.append, before[:3], after._replace(values=-after.values)[:3]), before.shape)
         importance = np.ones(len(labels))
