@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import let
 from skyledger.functions.geo import great_circle_km, on_globe
-from skyledger.functions.strict_json import json_integer, json_number
+from skyledger.functions.strict_json import json_elements, json_field, json_integer, json_number
 from skyledger.schemas import ROUTE
 
 
@@ -81,7 +81,14 @@ def route_from_json(document: Column) -> Column:
     """A variant as a route, null unless it is a list. Mistyped elements and fields become null one by one."""
 
     def typed(element: Column) -> Column:
-        fields = json_integer(element["ts"]), json_number(element["lat"]), json_number(element["lon"])
-        return F.when(element.isNotNull(), waypoint(*fields))
+        ts, lat, lon = (json_field(element, name) for name in ROUTE.elementType.names)
+        is_object = element.try_cast("struct<ts: variant>").isNotNull()
+        return F.when(is_object, waypoint(json_integer(ts), json_number(lat), json_number(lon)))
 
-    return F.transform(document.try_cast("array<struct<ts: variant, lat: variant, lon: variant>>"), typed)
+    return F.transform(json_elements(document), typed)
+
+
+def route_to_json(route: Column) -> Column:
+    """A route, or a record that holds one, as strict JSON. Infinity is the number 1e999, and NaN is text."""
+    text = F.to_json(route, {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, '("(?:lat|lon)":)"(?<sign>-?)Infinity"', "$1${sign}1e999")

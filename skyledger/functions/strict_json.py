@@ -4,19 +4,48 @@ Spark's parsers stop at the end of the first value and ignore whatever follows,
 together would pass as one. Here the text is parsed as the first element of a list whose second element
 is the text's own hash. Only a text that is one whole value leaves the hash in second and last place,
 which is found out in the same single pass that extracts the fields.
+
+A variant cannot hold an object that repeats a field name, though JSON allows it. Where that may be the case,
+each name is given a number before parsing, which `json_field` and `with_json_fields` see through.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from skyledger.functions.columns import with_column_once
 
 _SEAL = "_seal"
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NAME_NUMBER = r"\A\x00[0-9]+:"
+
+
+def _with_numbered_names(text: Column) -> Column:
+    def numbered(piece: Column, place: Column) -> Column:
+        renamed = F.concat(F.lit(r'"\u0000'), place.cast("string"), F.lit(":"), F.substr(piece, F.lit(2)))
+        return F.when(piece.startswith('"') & piece.endswith(":"), renamed).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'(?s){_STRING}\s*+:?|[^"]++|".*'), 0)
+    return F.array_join(F.transform(pieces, numbered), "")
+
+
+def _named_values(fields: Column) -> Column:
+    """A map's entries as `name` and `value`, without the numbers that their names may have been given."""
+
+    def plain(entry: Column) -> Column:
+        return F.struct(F.regexp_replace(entry["key"], _NAME_NUMBER, "").alias("name"), entry["value"].alias("value"))
+
+    return F.transform(F.map_entries(fields), plain)
+
+
+def last_named(fields: Column, name: str) -> Column:
+    """The value of the last of `with_json_fields` that has a name."""
+    return F.try_element_at(F.filter(fields, lambda field: field["name"] == name), F.lit(-1))["value"]
+
 
 def _with_parsed(
     rows: DataFrame, name: str, text: Column, parse_list: Callable[[Column], Column], seal: Callable[[Column], Column]
@@ -29,40 +58,56 @@ def _with_parsed(
     return with_column_once(parsed, name, F.when(is_whole, F.get("_list", 0))).drop("_text", "_hash", "_list")
 
 
-def with_json_record(
-    rows: DataFrame, name: str, text: Column, schema: StructType, *, non_finite: bool = False
-) -> DataFrame:
+def with_json_record(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add a struct column that is null unless `text` is one JSON object.
 
-    A mistyped number nulls only its own field. `non_finite` also admits NaN and Infinity.
+    The bare words NaN, Infinity and -Infinity are numbers. A mistyped number nulls only its own field.
     """
-    options = _STANDARD_SYNTAX | {"allowNonNumericNumbers": str(non_finite).lower()}
+    options = _STANDARD_SYNTAX | {"allowNonNumericNumbers": "true"}
     kind = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
+    # With that option Spark would also convert these words when they are quoted.
+    numbers = "|".join(field.name for field in schema if field.dataType == DoubleType())
+    quoted_word = rf'("(?:{numbers})"\s*:\s*)"(?:NaN|[+-]?(?:INF|Infinity))"'
+    may_have_word = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    text = F.when(may_have_word, F.regexp_replace(text, quoted_word, "$1null")).otherwise(text)
     return _with_parsed(rows, name, text, lambda sealed: F.from_json(sealed, kind, options), lambda last: last[_SEAL])
 
 
 def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a map from field name to variant that is null unless `text` is one JSON object."""
-    return _with_parsed(
+    """Add the list of fields, each a `name` and a variant `value`. It is null unless `text` is one JSON object."""
+    parsed = _with_parsed(
         rows,
         name,
-        text,
+        F.when(F.substr(text, F.lit(2)).contains("{"), _with_numbered_names(text)).otherwise(text),
         lambda sealed: F.from_json(sealed, "array<map<string, variant>>", _STANDARD_SYNTAX),
         lambda last: last[_SEAL].try_cast("bigint"),
     )
+    return parsed.withColumn(name, _named_values(F.col(name)))
 
 
 def with_json_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a variant column that is null unless `text` is one JSON value without repeated field names."""
+    """Add a variant column that is null unless `text` is one JSON value. Read its objects with `json_field`."""
     return _with_parsed(
         rows,
         name,
         text,
-        lambda sealed: json_elements(F.try_parse_json(sealed)),
-        lambda last: F.try_variant_get(last, f"$.{_SEAL}", "bigint"),
+        lambda sealed: json_elements(F.coalesce(*map(F.try_parse_json, (sealed, _with_numbered_names(sealed))))),
+        lambda last: json_field(last, _SEAL).try_cast("bigint"),
     )
 
 
+def json_field(value: Column, name: str) -> Column:
+    """A field of a variant, the last if its name is repeated; null unless that is an object which has it."""
+    numbered = last_named(_named_values(value.try_cast("map<string, variant>")), name)
+    return F.coalesce(F.try_variant_get(value, f"$.{name}", "variant"), numbered)
+
+
+def with_short_numbers(text: Column) -> Column:
+    """JSON in which numbers keep their form but not their size, so that `json_type` knows every integer."""
+    shortened = F.regexp_replace(text, f"({_STRING})|([0-9][0-9])[0-9]++", "$1$2")
+    return F.when(text.rlike("[0-9]{19}"), shortened).otherwise(text)
+
+
 def json_elements(value: Column) -> Column:
     """The elements of a variant, null unless it is a list."""
     return value.try_cast("array<variant>")

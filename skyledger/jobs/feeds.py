@@ -60,8 +60,7 @@ def encode_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each archived report to a message folder, then read every payload back and decode it."""
     topic = BatchFolder(spark, scratch_path(spark, "topic"), TOPIC_MESSAGES)
     topic.append(with_payload(read_table(spark, data_dir, "position_reports").distinct()), token="archive")
-    decoded = decode_reports(topic.read(), non_finite=True)
-    return decoded.select("seq", payload_text().alias("payload"), *REPORT_FIELDS)
+    return decode_reports(topic.read()).select("seq", payload_text().alias("payload"), *REPORT_FIELDS)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

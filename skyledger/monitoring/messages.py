@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import json_type, with_json_fields
+from skyledger.functions.strict_json import json_type, with_json_fields, with_short_numbers
 from skyledger.functions.times import utc_hour
 from skyledger.operators.messages import PAYLOAD, decode_reports, payload_text
 from skyledger.operators.reports import has_position, width_problem
@@ -43,11 +43,11 @@ def observed_fields(messages: DataFrame) -> DataFrame:
         f"{kind} {field.name}" for field in PAYLOAD for kind in EXPECTED_JSON_TYPES[field.dataType.simpleString()]
     ]
     typed = F.transform(
-        F.map_entries("fields"),
-        lambda field: F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")),
+        "fields",
+        lambda field: F.struct(field["name"].alias("field_name"), json_type(field["value"]).alias("json_type")),
     )
     return (
-        with_json_fields(messages, "fields", payload_text())
+        with_json_fields(messages, "fields", with_short_numbers(payload_text()))
         .select("seq", F.inline(F.array_distinct(typed)))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))

@@ -20,23 +20,23 @@ def payload_text() -> Column:
 def with_payload(reports: DataFrame) -> DataFrame:
     """Add each report's binary `payload`, with null fields written out.
 
-    Infinity is written as 1e999, which reads back as infinity. JSON has no number for NaN, so that is text.
+    JSON has no numbers for NaN and infinity. They are the bare words that most JSON libraries write for them.
     """
     fields = F.struct(*[F.col(name).alias(wire_name) for name, wire_name in WIRE_NAMES.items()])
     text = F.to_json(fields, {"ignoreNullFields": "false"})
     numbers = [name for name, kind in REPORT_FIELDS.items() if kind == DOUBLE]
     number_fields = "|".join(WIRE_NAMES[name] for name in numbers)
-    unquoted = F.regexp_replace(text, f'("(?:{number_fields})":)"(?<sign>-?)Infinity"', "$1${sign}1e999")
+    unquoted = F.regexp_replace(text, f'("(?:{number_fields})":)"(NaN|-?Infinity)"', "$1$2")
     payload = F.when(F.greatest(*map(F.abs, numbers)) >= float("inf"), unquoted).otherwise(text)
     return reports.withColumn("payload", payload.cast("binary"))
 
 
-def decode_reports(messages: DataFrame, *, non_finite: bool = False) -> DataFrame:
+def decode_reports(messages: DataFrame) -> DataFrame:
     """Add `readable` and the nine report fields to messages. No payload can make this fail.
 
-    All fields of an unreadable message are null. `non_finite` also reads NaN and infinity.
+    All fields of an unreadable message are null.
     """
     report = F.col("report")
     fields = {name: report[wire_name] for name, wire_name in WIRE_NAMES.items()}
-    parsed = with_json_record(messages, "report", payload_text(), PAYLOAD, non_finite=non_finite)
+    parsed = with_json_record(messages, "report", payload_text(), PAYLOAD)
     return parsed.withColumns({"readable": report.isNotNull(), **fields}).drop("report")

@@ -2,16 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from skyledger.functions.geo import in_box, is_nonzero
-from skyledger.functions.strict_json import json_elements, with_json_record
+from skyledger.functions.strict_json import json_elements, json_number, last_named, with_json_fields
 from skyledger.operators.reports import clean_callsigns, drop_zero_positions, within_box
 from skyledger.rules import Box
-from skyledger.schemas import REPORT_FIELDS, record
-
-# A vector mixes types from slot to slot, so the list of vectors is read as a variant.
-BODY = record(states=VariantType())
+from skyledger.schemas import REPORT_FIELDS
 
 # The place of each report field in a state vector.
 SLOTS = {
@@ -42,7 +38,7 @@ def parse_polls(snapshots: DataFrame) -> DataFrame:
     A poll is answered if it has status 200 and a JSON object for a body. The outcome is `ok`, `empty`,
     `rate_limited`, `http_error` or `failed`, and only `ok` polls have any vectors.
     """
-    status, document, states = F.col("status_code"), F.col("document"), F.col("document.states")
+    status, document, states = F.col("status_code"), F.col("document"), F.col("states")
     outcome = (
         F.when(status == HTTP_RATE_LIMITED, "rate_limited")
         .when(status != HTTP_OK, "http_error")
@@ -52,10 +48,11 @@ def parse_polls(snapshots: DataFrame) -> DataFrame:
         .otherwise("failed")
     )
     return (
-        with_json_record(snapshots, "document", F.when(status == HTTP_OK, F.col("body")), BODY)
+        with_json_fields(snapshots, "document", F.when(status == HTTP_OK, F.col("body")))
+        .withColumn("states", last_named(document, "states"))
         .withColumn("vectors", json_elements(states))
         .withColumns({"answered": document.isNotNull(), "outcome": outcome})
-        .drop("body", "document")
+        .drop("body", "document", "states")
     )
 
 
@@ -78,10 +75,14 @@ def publishable_reports(polls: DataFrame, box: Box | None) -> DataFrame:
 
 
 def poll_counts(polls: DataFrame, box: Box | None = None) -> DataFrame:
-    """For each parsed poll its outcome, its number of `vectors` and how many of them are `published`."""
+    """For each parsed poll its outcome, its number of `vectors` and how many of them are `published`.
+
+    A vector counts as published if both its coordinates are JSON numbers other than zero.
+    """
 
     def is_published(vector: Column) -> Column:
-        lat, lon = vector_field(vector, "latitude"), vector_field(vector, "longitude")
+        slots = (F.try_variant_get(vector, f"$[{SLOTS[name]}]", "variant") for name in ("latitude", "longitude"))
+        lat, lon = map(json_number, slots)
         return is_nonzero(lat, lon) & in_box(lat, lon, box) if box else is_nonzero(lat, lon)
 
     def length(items: Column) -> Column:

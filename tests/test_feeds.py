@@ -11,7 +11,7 @@ from skyledger.schemas import API_POLLS, REPORT_FIELDS, TOPIC_MESSAGES
 from skyledger.sources.dataset import read_table
 from skyledger.sources.landing import read_snapshots
 from skyledger.sources.store import TableStore
-from tests.builders import INF, frame, message, poll, report, reports, values, vector
+from tests.builders import INF, NAN, frame, message, poll, report, reports, values, vector
 from tests.compare import assert_same_rows
 
 GOOD = vector(report(1))
@@ -85,11 +85,22 @@ def test_a_payload_has_all_nine_fields_with_nulls_written_out():
     assert b"\n" not in payload
 
 
-def test_infinity_travels_as_a_json_number():
-    sent = with_payload(reports(report(1, altitude=INF, velocity=-INF, callsign="Infinity")))
-    assert values(decode_reports(sent.select("payload")), "altitude", "velocity", "callsign") == [
-        (INF, -INF, "Infinity")
-    ]
+def test_non_finite_values_travel_as_bare_words():
+    sent = with_payload(reports(report(1, altitude=INF, velocity=-INF, true_track=NAN, callsign="Infinity")))
+    assert b'"altitude":Infinity,"velocity":-Infinity,"true_track":NaN' in values(sent, "payload")[0]
+    received = values(decode_reports(sent.select("payload")), "altitude", "velocity", "isnan(true_track)", "callsign")
+    assert received == [(INF, -INF, True, "Infinity")]
+
+
+def test_a_repeated_field_name_in_a_slot_loses_no_vector():
+    body = json.dumps({"states": [[*GOOD[:12], "slot"], GOOD]}).replace('"slot"', '{"k": 1, "k": 2}')
+    assert values(poll_counts(parsed(poll(1, body))), "outcome", "vectors", "published") == [("ok", 2, 2)]
+    assert values(publishable_reports(parsed(poll(1, body)), HOME_BOX), "icao24") == ["a1", "a1"]
+
+
+def test_text_is_not_counted_as_a_coordinate():
+    vectors = [vector(report(1, longitude=text)) for text in ("NaN", "Infinity", "8d", "47f", "8.5")]
+    assert values(poll_counts(parsed(poll(1, [*vectors, GOOD]))), "vectors", "published") == [(6, 1)]
 
 
 def test_every_odd_report_survives_the_round_trip(spark, odd_dataset):
