@@ -1,5 +1,7 @@
 """Text cleaning and identifiers."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,15 @@ def callsign_or_null(callsign: Column) -> Column:
     return F.nullif(strip_edges(callsign), F.lit(""))
 
 
+def canonical_callsign(callsign: Column) -> Column:
+    """A call sign without spaces and with a to z in upper case, or null if nothing is left."""
+    return F.nullif(F.translate(callsign, f"{ascii_lowercase} ", ascii_uppercase), F.lit(""))
+
+
 def sender_key(code: Column, callsign: Column) -> Column:
     """What tells aircraft apart: the transponder code, and for the shared factory code the call sign too."""
-    return F.when(code == FACTORY_CODE, F.concat_ws(" ", code, callsign_or_null(callsign))).otherwise(code)
+    name = canonical_callsign(strip_edges(callsign))
+    return F.when(code == FACTORY_CODE, F.concat_ws(" ", code, name)).otherwise(code)
 
 
 def name_based_uuid(*parts: Column) -> Column:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import map_cell
-from skyledger.functions.text import callsign_or_null
+from skyledger.functions.text import canonical_callsign, sender_key, strip_edges
 from skyledger.operators.reports import having
 from skyledger.operators.tracks import is_long_gap, track_order, track_points, with_neighbours
 from skyledger.plans.intervals import overlapping
 from skyledger.plans.runs import collapse_runs
 from skyledger.plans.scratch import materialize
-from skyledger.rules import POLL_INTERVAL_S
+from skyledger.rules import FACTORY_CODE, POLL_INTERVAL_S
 from skyledger.sources.dataset import read_table
 
 CELLS_PER_DEGREE = 2
@@ -19,12 +19,14 @@ CELLS_PER_DEGREE = 2
 def dropouts_by_cell(reports: DataFrame, max_step_s: int = 2 * POLL_INTERVAL_S) -> DataFrame:
     """Per map cell, the `steps` from one point of a flight to the next that start in it, and the `holes`.
 
-    A hole is a step of more than `max_step_s`. Cells where holes are common lack a receiver.
+    A hole is a step of more than `max_step_s`. Cells where holes are common lack a receiver. The flights
+    behind the factory code are followed by call sign, so its reports without one belong to no flight.
     """
+    senders = reports.withColumn("icao24", sender_key(F.col("icao24"), F.col("callsign")))
     step_s = F.col("next.time_position") - F.col("time_position")
     is_hole = step_s > max_step_s
     return (
-        with_neighbours(track_points(reports))
+        with_neighbours(track_points(senders.where(F.col("icao24") != FACTORY_CODE)))
         .where(F.col("next").isNotNull())
         .withColumn("cell", map_cell(F.col("latitude"), F.col("longitude"), CELLS_PER_DEGREE))
         .groupBy("cell.lat_cell", "cell.lon_cell")
@@ -40,9 +42,11 @@ def dropouts_by_cell(reports: DataFrame, max_step_s: int = 2 * POLL_INTERVAL_S)
 def flights_sharing_a_code(reports: DataFrame) -> DataFrame:
     """The flights, told apart by call sign, that were under way while another used the same transponder code.
 
-    The warehouse keys on the code alone, so it takes such flights for one aircraft that jumps about.
+    The warehouse keys on the code alone, so it takes such flights for one aircraft that jumps about. Case and
+    spaces make no different call sign. A flight of one point counts if it falls within another.
     """
-    named = reports.select("icao24", callsign_or_null(F.col("callsign")).alias("callsign"), "time_position")
+    callsign = canonical_callsign(strip_edges(F.col("callsign")))
+    named = reports.select("icao24", callsign.alias("callsign"), "time_position")
     flights = collapse_runs(
         having(named, *named.columns).distinct(), track_order("callsign"), F.col("time_position"), is_long_gap
     )

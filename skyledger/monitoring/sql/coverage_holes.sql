@@ -1,12 +1,18 @@
 -- Per half-degree cell, the steps within flights that start there and those that took over 360 s.
-WITH points AS (
-    SELECT * FROM position_reports
-    WHERE icao24 IS NOT NULL AND time_position IS NOT NULL
+WITH senders AS (
+    SELECT *, CASE WHEN icao24 = '000000' THEN
+        translate(regexp_replace(callsign, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+            'abcdefghijklmnopqrstuvwxyz ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') END AS sender
+    FROM position_reports
+),
+points AS (
+    SELECT * FROM senders
+    WHERE icao24 IS NOT NULL AND sender IS DISTINCT FROM '' AND time_position IS NOT NULL
         AND latitude <> 0 AND longitude <> 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
-    QUALIFY row_number() OVER (PARTITION BY icao24, time_position ORDER BY seq) = 1
+    QUALIFY row_number() OVER (PARTITION BY icao24, sender, time_position ORDER BY seq) = 1
 ),
 moves AS (
-    SELECT *, lead(time_position) OVER (PARTITION BY icao24 ORDER BY time_position) - time_position AS step_s
+    SELECT *, lead(time_position) OVER (PARTITION BY icao24, sender ORDER BY time_position) - time_position AS step_s
     FROM points
 )
 SELECT floor(latitude * 2)::INTEGER AS lat_cell, floor(longitude * 2)::INTEGER AS lon_cell,

@@ -1,7 +1,8 @@
 -- The flights per code and call sign that overlap in time with another call sign's flight on that code.
 WITH named AS (
     SELECT DISTINCT icao24, time_position,
-        regexp_replace(callsign, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS callsign
+        translate(regexp_replace(callsign, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+            'abcdefghijklmnopqrstuvwxyz ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS callsign
     FROM position_reports
     WHERE icao24 IS NOT NULL AND time_position IS NOT NULL
 ),
@@ -18,7 +19,6 @@ flights AS (
     SELECT icao24, callsign, min(time_position) AS start_ts, max(time_position) AS last_ts, count(*) AS points
     FROM numbered
     GROUP BY icao24, callsign, flight_no
-    HAVING points > 1
 )
 SELECT * FROM flights AS own
 WHERE EXISTS (

@@ -84,7 +84,8 @@ def flight_problems(sessions: DataFrame) -> DataFrame:
         .withColumn("steps", between_neighbours(F.col("times"), lambda earlier, later: F.try_subtract(later, earlier)))
         .select("session_uuid", "aircraft_ref_id", _each_problem(checks))
     )
-    overlaps = overlapping(sessions, "aircraft_ref_id", "start_time", "end_time", tie_breaker="session_uuid")
+    lasting = sessions.where(F.col("end_time") > F.col("start_time"))
+    overlaps = overlapping(lasting, "aircraft_ref_id", "start_time", "end_time", tie_breaker="session_uuid")
     return alone.unionByName(overlaps.select("session_uuid", "aircraft_ref_id", F.lit("overlap").alias("problem")))
 
 

@@ -7,15 +7,15 @@ from skyledger.plans.ordering import RowOrder, following, max_before, with_looku
 
 
 def overlapping(intervals: DataFrame, key: str, start: str, end: str, tie_breaker: str) -> DataFrame:
-    """The non-empty intervals that share time with another of the same key. Touching is no overlap.
+    """The intervals that start before another of the same key ends, and end after it starts.
 
-    In order of start, an interval overlaps an earlier one if any of those ends after it starts, and a
-    later one if the very next starts before it ends.
+    In order of start and end, an interval overlaps an earlier one if any of those ends after it starts, and
+    a later one if the very next starts before it ends. An interval may be a single moment.
     """
-    lasting = intervals.where(F.col(end) > F.col(start))
-    order = RowOrder.sampled(lasting, [key], [start, tie_breaker])
+    proper = intervals.where(F.col(end) >= F.col(start))
+    order = RowOrder.sampled(proper, [key], [start, end, tie_breaker])
     return (
-        with_lookups(lasting, order, latest_end=max_before(F.col(end)), next_start=following(F.col(start)))
+        with_lookups(proper, order, latest_end=max_before(F.col(end)), next_start=following(F.col(start)))
         .where((F.col("latest_end") > F.col(start)) | (F.col("next_start") < F.col(end)))
         .select(*intervals.columns)
     )

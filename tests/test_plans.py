@@ -132,8 +132,8 @@ def test_quantiles_are_exact():
 def test_overlaps_equal_a_comparison_of_all_pairs():
     random = Random(0)
     rows = [(key, at // 2, at // 2 + random.choice([-1, 0, 1, 1, 1, 9]), at) for key, at, _ in series()]
-    lasting = [row for row in rows if row[2] > row[1]]
-    expected = {a for a, b in product(lasting, repeat=2) if a != b and a[0] == b[0] and a[1] < b[2] and b[1] < a[2]}
+    proper = [row for row in rows if row[2] >= row[1]]
+    expected = {a for a, b in product(proper, repeat=2) if a != b and a[0] == b[0] and a[1] < b[2] and b[1] < a[2]}
     found = overlapping(frame("key string, since long, until long, id long", rows), "key", "since", "until", "id")
     assert values(found) == sorted(expected)
 
