@@ -1,43 +1,44 @@
 """Flights that stray from the usual path or timing between their two airfields.
 
 What is usual is learned with medians, so the strays themselves don't shift it. Timing allows for each
-aircraft's own pace, since a light aircraft is not late just because a jet is faster. A connection with few
-flights has no habits of its own and is held against the straight line and the habits of the whole fleet.
-That is where diversions show: they head for one place and end in another.
+aircraft's own pace, since a light aircraft is not late just because a jet is faster. The habits of a
+connection are blended with the straight line and the habits of the fleet, the more so the fewer flights it
+has. That is where diversions and turn-backs show: they head for one place and end in another.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.places import CELLS_PER_DEGREE, route_end_cells
 from skyledger.functions.geo import map_cell
-from skyledger.functions.polylines import greatest_offset_km
+from skyledger.functions.polylines import evenly_spaced_points, greatest_offset_km
 from skyledger.functions.routes import first_of, last_of, route_length_km, waypoint_distance_km
-from skyledger.functions.shapes import per_coordinate, route_shape
+from skyledger.models.lines import median, typical_lines
 from skyledger.operators.sessions import finished_routes
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import materialize
 from skyledger.sources.dataset import read_table
 
-# A connection needs this many flights to have habits of its own.
-MIN_FLIGHTS = 5
+# The fleet's habits weigh as much as this many other flights of a connection.
+FLEET_WEIGHT = 1.0
 
 # A flight is unusual if it is off by more than this many times the usual amount.
 UNUSUAL_SCORE = 5.0
 
 # How a flight can be off, and the least that counts as usual: its greatest distance from the usual path
-# as a share of the direct distance, and the logarithms of its length and time against the usual ones.
+# as a share of its span, and the logarithms of its length and time against the usual ones.
 LEAST_USUAL = {"off_path": 0.03, "detour": 0.03, "timing": 0.1}
 
 _CONNECTION = ["origin", "destination"]
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 200)
-
-
 def flights_between_airfields(sessions: DataFrame) -> DataFrame:
-    """The finished flights from one inferred airfield to another, with their shape, length and time."""
+    """Every finished flight with its two inferred airfields, its route, length and time.
+
+    Its `span_km` is the direct distance, or for a round trip the way to its farthest waypoint and back.
+    """
     route = F.col("route")
     ends = dict(zip(_CONNECTION, (first_of(route), last_of(route)), strict=True))
     airfields = materialize(route_end_cells(sessions).select("node", "root"))
@@ -45,63 +46,79 @@ def flights_between_airfields(sessions: DataFrame) -> DataFrame:
     for name, end in ends.items():
         located = flights.withColumn("node", map_cell(end["lat"], end["lon"], CELLS_PER_DEGREE))
         flights = join_lookup(located, airfields, ["node"], spread_by="session_uuid").withColumnRenamed("root", name)
-    return flights.where("origin != destination").select(
+    out_and_back = 2 * F.array_max(F.transform(route, lambda point: waypoint_distance_km(ends["origin"], point)))
+    span = F.when(_is_round_trip(), out_and_back).otherwise(waypoint_distance_km(*ends.values()))
+    return flights.select(
         "session_uuid",
         "aircraft_ref_id",
         *_CONNECTION,
         "tracked_s",
-        F.greatest(waypoint_distance_km(*ends.values()), F.lit(1.0)).alias("direct_km"),
+        F.greatest(span, F.lit(1.0)).alias("span_km"),
         F.greatest(route_length_km(route), F.lit(1.0)).alias("flown_km"),
-        route_shape(route).alias("shape"),
-        F.array(*ends.values()).alias("ends"),
+        route,
     )
 
 
-def _with_direct_time(flights: DataFrame) -> DataFrame:
-    """Add `direct_s`, the time that the straight line would take at the aircraft's usual speed."""
-    paces = flights.groupBy("aircraft_ref_id").agg(_median(F.col("tracked_s") / F.col("flown_km")).alias("s_per_km"))
+def _is_round_trip() -> Column:
+    return F.col("origin") == F.col("destination")
+
+
+def _blend(of_connection: Column, of_fleet: Column) -> Column:
+    peers = F.col("peers")
+    return (peers * of_connection + FLEET_WEIGHT * of_fleet) / (peers + FLEET_WEIGHT)
+
+
+def _with_usual(flights: DataFrame, measures: Mapping[str, Column], *, fleet_of_connections: bool) -> DataFrame:
+    """Add `peers`, and for each measure `usual_<name>`: its median on the connection, blended with the fleet's.
+
+    The fleet's median is over all flights, or else over connections, so that a busy one counts only once.
+    """
+    usual = {f"usual_{name}": value for name, value in measures.items()}
+    medians = [median(value).alias(name) for name, value in usual.items()]
+    by_connection = materialize(flights.groupBy(*_CONNECTION).agg((F.count("*") - 1).alias("peers"), *medians))
+    voters = by_connection if fleet_of_connections else flights.withColumns(usual)
+    fleet = voters.agg(*[F.percentile_approx(name, 0.5).alias(name) for name in usual]).first()
+    joined = join_lookup(flights.drop("peers"), by_connection, _CONNECTION, spread_by="session_uuid")
+    return joined.withColumns({name: _blend(F.col(name), F.lit(value)) for name, value in fleet.asDict().items()})
+
+
+def _with_yardsticks(flights: DataFrame) -> DataFrame:
+    """Give a round trip the span that is usual at its airfield, and add `span_s` at the aircraft's usual speed."""
+    paces = flights.groupBy("aircraft_ref_id").agg(median(F.col("tracked_s") / F.col("flown_km")).alias("s_per_km"))
+    rounds = flights.where(_is_round_trip()).groupBy(*_CONNECTION).agg(median(F.col("span_km")).alias("round_km"))
     paced = join_lookup(flights, materialize(paces), ["aircraft_ref_id"], spread_by="session_uuid")
-    return paced.withColumn("direct_s", F.col("direct_km") * F.col("s_per_km"))
+    joined = join_lookup(paced, materialize(rounds), _CONNECTION, "left", spread_by="session_uuid")
+    span_km = F.coalesce("round_km", "span_km")
+    return joined.withColumns({"span_km": span_km, "span_s": span_km * F.col("s_per_km")})
 
 
 def _deviations(flights: DataFrame) -> DataFrame:
-    """Each flight against the habits of its connection, or against the fleet's if that has none."""
-    direct_km, direct_s = F.col("direct_km"), F.col("direct_s")
-    stretch, slowness = F.col("flown_km") / direct_km, F.col("tracked_s") / direct_s
-    habits = [_median(stretch).alias("stretch"), _median(slowness).alias("slowness")]
-    usual = (
-        flights.groupBy(*_CONNECTION)
-        .agg(F.count("*").alias("peers"), per_coordinate(F.col("shape"), _median).alias("path"), *habits)
-        .where(F.col("peers") >= MIN_FLIGHTS)
-    )
-    fleet = flights.agg(*habits).first()
-    usual_km = direct_km * F.coalesce("stretch", F.lit(fleet["stretch"]))
-    usual_s = direct_s * F.coalesce("slowness", F.lit(fleet["slowness"]))
+    """Each flight, with all its waypoints, against the usual path, length and time."""
+    route, line, span_km, span_s = map(F.col, ("route", "line", "span_km", "span_s"))
+    ratios = {"stretch": F.col("flown_km") / span_km, "slowness": F.col("tracked_s") / span_s}
+    habits = _with_usual(_with_yardsticks(flights), ratios, fleet_of_connections=False)
+    straight = evenly_spaced_points(F.array(first_of(route), last_of(route)), (F.array_size(line) / 3).cast("int"))
     return (
-        join_lookup(flights, materialize(usual), _CONNECTION, "left", spread_by="session_uuid")
-        .withColumns({"usual_km": usual_km, "usual_s": usual_s, "peers": F.coalesce("peers", F.lit(0))})
-        .withColumn("off_path_km", greatest_offset_km(F.col("shape"), F.coalesce("path", route_shape(F.col("ends")))))
-        .withColumn("off_path", F.col("off_path_km") / direct_km)
-        .withColumn("detour", F.abs(F.ln(F.col("flown_km") / usual_km)))
-        .withColumn("timing", F.abs(F.ln(F.col("tracked_s") / usual_s)))
-        .drop("shape", "ends", "path", "stretch", "slowness")
+        join_lookup(habits, typical_lines(flights, _CONNECTION), _CONNECTION, spread_by="session_uuid")
+        .withColumns({"usual_km": span_km * F.col("usual_stretch"), "usual_s": span_s * F.col("usual_slowness")})
+        .withColumn("off_path_km", greatest_offset_km(route, F.zip_with(line, straight, _blend)))
+        .withColumn("off_path", F.col("off_path_km") / span_km)
+        .withColumn("detour", F.abs(F.ln(F.col("flown_km") / F.col("usual_km"))))
+        .withColumn("timing", F.abs(F.ln(F.col("tracked_s") / F.col("usual_s"))))
+        .drop("route", "line")
     )
 
 
 def score_flights(sessions: DataFrame) -> DataFrame:
-    """Each finished flight between two airfields with a `score`, its main `reason`, and `is_unusual`.
+    """Every finished flight with a `score`, its main `reason`, and `is_unusual`.
 
     The score says how many times the usual deviation the flight is off in its worst respect. `peers` is
-    the number of flights that its connection's habits were learned from, 0 if the fleet's were used.
+    the number of other flights on its connection.
     """
-    flights = materialize(_deviations(_with_direct_time(materialize(flights_between_airfields(sessions)))))
-    group = F.when(F.col("peers") > 0, F.to_json(F.struct(*_CONNECTION))).otherwise("fleet").alias("group")
-    scales = flights.groupBy(group).agg(
-        *[F.greatest(_median(F.col(name)), F.lit(least)).alias(f"usual_{name}") for name, least in LEAST_USUAL.items()]
-    )
+    flights = materialize(_deviations(materialize(flights_between_airfields(sessions))))
     scores = [
-        F.struct((F.col(name) / F.col(f"usual_{name}")).alias("score"), F.lit(name).alias("reason"))
-        for name in LEAST_USUAL
+        F.struct((F.col(name) / F.greatest(f"usual_{name}", F.lit(least))).alias("score"), F.lit(name).alias("reason"))
+        for name, least in LEAST_USUAL.items()
     ]
     centres = [
         ((F.col(name)[f"{axis}_cell"] + 0.5) / CELLS_PER_DEGREE).alias(f"{name}_{axis}")
@@ -110,7 +127,7 @@ def score_flights(sessions: DataFrame) -> DataFrame:
     ]
     measures = ["peers", "off_path_km", "flown_km", "usual_km", "tracked_s", "usual_s"]
     return (
-        join_lookup(flights.select("*", group), scales, ["group"], spread_by="session_uuid")
+        _with_usual(flights, {name: F.col(name) for name in LEAST_USUAL}, fleet_of_connections=True)
         .withColumn("worst", F.greatest(*scores))
         .select("session_uuid", "aircraft_ref_id", *centres, *measures, "worst.*")
         .withColumn("is_unusual", F.col("score") > UNUSUAL_SCORE)

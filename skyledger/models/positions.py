@@ -57,11 +57,9 @@ def learn_motion(pairs: DataFrame) -> tuple[Column, Column]:
     heading, reckoned_km, climbing = F.col("heading"), F.col("reckoned_km"), F.col("climbing")
     stretch = F.try_divide(great_circle_km(*start, *end), reckoned_km)
     turn = wrap_degrees(bearing(*start, *end) - heading)
-    # Bad fixes and sharp manoeuvres are rare but would dominate a least-squares fit.
-    steady = pairs.where(stretch.between(0.7, 1.3) & (F.abs(turn) <= 10))
     pace = [F.col("speeding_up"), climbing, F.abs(climbing), climbing * F.col("height")]
-    distance_km = reckoned_km * fit_linear(steady, pace, stretch, untrained=1.0)
-    return destination(*start, heading + fit_linear(steady, [F.col("turning")], turn), distance_km)
+    distance_km = reckoned_km * fit_linear(pairs, pace, stretch, untrained=1.0)
+    return destination(*start, heading + fit_linear(pairs, [F.col("turning")], turn), distance_km)
 
 
 def backtest_positions(reports: DataFrame, split_ts: int) -> DataFrame:

@@ -1,23 +1,58 @@
-"""Linear models that are fitted by MLlib and then applied as plain column expressions."""
+"""Robust linear models that are fitted by aggregates and then applied as plain column expressions."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import with_column_once
+from skyledger.functions.numbers import is_finite
 from skyledger.plans.scratch import cached
 
-_MIN_ROWS_PER_FEATURE = 10
+# The fit ends after so many passes, or once the median error changes by less than this share.
+_MAX_PASSES = 8
+_TOLERANCE = 0.02
+
+# An error counts squared up to this many times the median error, and only in proportion beyond (Huber's loss).
+_OUTLIER_FACTOR = 2.0
+_LEAST_OUTLIER = 1e-9
+
+# The pull towards the untrained model, in examples. It keeps a fit to very few of them tame.
+_RIDGE = 0.1
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column, untrained: float = 0.0) -> Column:
-    """The least-squares prediction of a label from finite features, or `untrained` given too few examples."""
-    vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
-    with cached(vectors):
-        if vectors.count() < _MIN_ROWS_PER_FEATURE * len(features):
-            return F.lit(untrained)
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(vectors)
-    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True)]
-    return sum(terms, F.lit(model.intercept))
+    """The prediction of a label from finite features. All examples with a finite label count; none give `untrained`.
+
+    Each pass finds the median error so far, and then sums the normal equations with outliers weighted down.
+    """
+    terms, count, row = [F.lit(1.0), *features], len(features) + 1, F.col("row")
+    weights, outlier_error, pairs = np.zeros(count), math.inf, np.triu_indices(count + 1)
+    # As a generated list the model is data to the compiled code, so all passes share one compilation.
+    error = F.abs(row[count] - sum(F.col("model")[place] * row[place] for place in range(count)))
+    trust = F.least(F.lit(1.0), F.try_divide(F.col("model")[count], error))
+    products = [F.sum(trust * row[int(left)] * row[int(right)]) for left, right in zip(*pairs, strict=True)]
+
+    def under_model(rows: DataFrame) -> DataFrame:
+        return with_column_once(rows, "model", F.lit(np.append(weights, outlier_error)))
+
+    with cached(examples.where(is_finite(label)).select(F.array(*terms, label - untrained).alias("row"))) as rows:
+        for _ in range(_MAX_PASSES):
+            (median_error,) = under_model(rows).agg(F.percentile_approx(error, 0.5)).first()
+            if median_error is None or math.isclose(_OUTLIER_FACTOR * median_error, outlier_error, rel_tol=_TOLERANCE):
+                break
+            outlier_error = max(_OUTLIER_FACTOR * median_error, _LEAST_OUTLIER)
+            weights = _solve(under_model(rows).agg(*products).first(), pairs)
+    return sum((float(weight) * term for weight, term in zip(weights, terms, strict=True)), F.lit(untrained))
+
+
+def _solve(sums: Sequence[float], pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Ridge weights from the sums of products of the terms and, last, the label."""
+    products = np.zeros((pairs[0][-1] + 1,) * 2)
+    products[pairs] = products[pairs[::-1]] = sums
+    scales = np.sqrt(products.diagonal()[:-1])
+    scales[scales == 0] = 1
+    system = products[:-1, :-1] / np.outer(scales, scales) + _RIDGE / products[0, 0] * np.eye(len(scales))
+    return np.linalg.solve(system, products[:-1, -1] / scales) / scales

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, bearing, destination, great_circle_km
 from skyledger.functions.numbers import is_finite, multiples_between, round_down
-from skyledger.functions.polylines import evenly_timed_points, greatest_offset_km
+from skyledger.functions.polylines import evenly_spaced_points, greatest_offset_km, section_centres
 from skyledger.functions.routes import route_length_km, usable_waypoints
 from skyledger.functions.strict_json import json_type, with_json_value
 from skyledger.functions.text import callsign_or_null, clean_callsign, name_based_uuid, strip_edges
@@ -87,18 +87,25 @@ def test_usable_waypoints_are_ordered_by_time_and_then_place(x):
     assert of_routes(route_length_km(usable_waypoints(x)), route, []) == pytest.approx([3 * KM_PER_DEGREE, 0])
 
 
-def test_timed_points_follow_the_clock_and_not_the_waypoints(x):
+def test_spaced_points_follow_the_distance_and_not_the_waypoints(x):
     east, north = [(0, 0.0, 0.0), (100, 0.0, 90.0)], [(0, 0.0, 0.0), (1, 0.0, 90.0), (4, 90.0, 0.0), (4, 90.0, 0.0)]
-    expected = [[1, 0, 0, 0.5, 0.5, 0, 0, 1, 0], [1, 0, 0, 0, 2 / 3, 1 / 3, 0, 0, 1]]
-    assert of_routes(evenly_timed_points(x, 3), *[east, north] * 20) == [
+    expected = [[1, 0, 0, 0.5**0.5, 0.5**0.5, 0, 0, 1, 0], [1, 0, 0, 0, 1, 0, 0, 0, 1]]
+    assert of_routes(evenly_spaced_points(x, F.lit(3)), *[east, north] * 20) == [
         pytest.approx([EARTH_RADIUS_KM * share for share in shares], abs=1e-6) for shares in expected * 20
     ]
 
 
-def test_an_offset_is_measured_to_the_nearest_part_of_the_path(x):
-    path = F.lit([0.0, 0.0, 0.0, 10.0, 0.0, 0.0, 10.0, 0.0, 0.0])
-    lines = [[2, 0, 0, 9, 0, 0], [5, 3, 4, 6, 1, 0], [0, 0, 0, 13, 4, 0]]
-    assert evaluate(greatest_offset_km(x, path), "array<double>", lines) == pytest.approx([0, 5, 5])
+def test_every_waypoint_counts_in_the_centre_of_its_section(x):
+    by_way_of_the_pole = [(0, 0.0, 0.0), (1, 90.0, 0.0), (2, 0.0, 0.0), (8, 0.0, 0.0)]
+    expected = [EARTH_RADIUS_KM * share for share in (0.75, 0, 0.25, 1, 0, 0)]
+    assert of_routes(section_centres(x, 2), by_way_of_the_pole) == [pytest.approx(expected, abs=1e-6)]
+
+
+def test_an_offset_is_measured_to_the_nearest_part_of_the_line(x):
+    eastward = F.lit([EARTH_RADIUS_KM, 0.0, 0.0, EARTH_RADIUS_KM, 10.0, 0.0, EARTH_RADIUS_KM, 10.0, 0.0])
+    north_and_east_km = [[(0, 2), (0, 9)], [(5, 5), (1, 6)], [(0, 0), (4, 13)]]
+    routes = [[(0, north / KM_PER_DEGREE, east / KM_PER_DEGREE) for north, east in km] for km in north_and_east_km]
+    assert of_routes(greatest_offset_km(x, eastward), *routes) == pytest.approx([0, 5, 5], abs=0.01)
 
 
 def test_only_one_whole_json_value_is_accepted(x):

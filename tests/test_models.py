@@ -17,6 +17,7 @@ from skyledger.models.corridors import assign_corridors, centre_lines, find_corr
 from skyledger.models.durations import backtest_durations
 from skyledger.models.forecast import backtest_traffic
 from skyledger.models.positions import backtest_positions
+from skyledger.models.regression import fit_linear
 from skyledger.models.states import cluster_reports
 from skyledger.schemas import WATCH_BOXES
 from tests.builders import INF, NAN, flight, flights, frame, instant, report, reports, values
@@ -151,11 +152,36 @@ def test_corridors_differ_by_direction_and_shape_and_cross_the_date_line():
     pacific = [line((-16.0, 179.0), (-16.0, 183.0), random) for _ in range(4)]
     routes += [[(ts, lat, (lon + 180) % 360 - 180) for ts, lat, lon in route] for route in pacific]
     stored = flights(*[flight(f"{number}", 1, 0, 9000, route) for number, route in enumerate(routes)])
-    found = values(centre_lines(find_corridors(stored)), "flights", "point_no", "lat", "lon")
-    assert Counter(row[0] for row in found) == {4: 9, 6: 9, 8: 9, 12: 9}
-    middles = [(-16.0, -179.0), (47.8, 8.0), (47.0, 8.0), (47.0, 8.0)]
-    assert [row[2:] for row in found if row[1] == 5] == [pytest.approx(middle, abs=0.01) for middle in middles]
-
-    members = assign_corridors(stored)
-    assert values(members.groupBy("corridor_id").count()) == [("0", 12), ("12", 8), ("20", 6), ("29", 4)]
+    corridors, members = find_corridors(stored)
+    found = values(centre_lines(corridors), "flights", "point_no", "lat", "lon")
+    # A line has a point about every 15 km, and the straight one from west to east is 303 km long.
+    assert Counter(row[0] for row in found) == {1: 63, 4: 30, 6: 25, 8: 22, 12: 22}
+    middles = {4: (-16.0, -179.0), 6: (47.8, 8.0), 8: (47.0, 8.0), 12: (47.0, 8.0)}
+    assert all(min(surface_km(row[2:], middles[size]) for row in found if row[0] == size) < 8 for size in middles)
+    assert values(members.groupBy("corridor_id").count()) == [("0", 12), ("12", 8), ("20", 6), ("26", 1), ("29", 4)]
     assert max(values(members, "off_centre_km")) < 2
+
+
+def test_an_excursion_at_any_waypoint_is_measured_and_a_turn_back_is_scored():
+    def along_the_equator(excursion_at: int | None = None) -> list[tuple]:
+        return [(300 * step, 2.0 * (step == excursion_at), 0.05 + step / 10) for step in range(81)]
+
+    routes = {f"usual-{number}": along_the_equator() for number in range(12)}
+    routes |= {f"excursion-{step}": along_the_equator(step) for step in (1, 15, 40, 77)}
+    routes["turn-back"] = [(300 * step, 0.0, 0.05 + (20 - abs(step - 20)) / 10) for step in range(41)]
+    stored = flights(*[flight(name, 1, 0, 24_000, route) for name, route in routes.items()])
+    scored = values(score_flights(stored), "session_uuid", "off_path_km", "is_unusual")
+    assigned = values(assign_corridors(stored), "session_uuid", "off_centre_km", "is_stray")
+    far, near = (pytest.approx(222.4, abs=1), True), (pytest.approx(0, abs=1), False)
+    assert [row[1:] for row in scored] == [far] * 5 + [near] * 12
+    assert [row[1:] for row in assigned] == [far] * 4 + [near] * 13
+
+
+def test_a_line_is_fitted_to_few_examples_and_despite_outliers():
+    def prediction_at_ten(*examples: tuple) -> float:
+        fitted = fit_linear(frame("x double, y double", examples), [F.col("x")], F.col("y"), untrained=7.0)
+        return frame("x double", [(10.0,)]).select(fitted).first()[0]
+
+    assert prediction_at_ten() == prediction_at_ten((1, NAN)) == 7
+    assert prediction_at_ten((0, 0), (5, 10), (20, 40)) == pytest.approx(20, abs=0.5)
+    assert prediction_at_ten(*[(x, 2 * x) for x in range(30)], (9, 1e6), (12, 5000)) == pytest.approx(20, abs=0.2)
