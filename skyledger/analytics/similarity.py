@@ -2,11 +2,8 @@
 
 A flight's footprint is the set of places that it passed, and two footprints are compared by Jaccard
 similarity. Popular routes are flown millions of times, so listing similar pairs is out of the question.
-Instead each step settles most of what the one before has left:
-
-1. Flights with the same footprint match each other.
-2. A lone footprint is compared with one leader in each of its MinHash buckets.
-3. What is still alone goes through an exact search, so no flight that has a close partner is missed.
+Instead flights with the same footprint match each other, and a lone footprint is compared with the two
+leaders of each of its MinHash buckets. That is a fixed number of comparisons per flight, whatever a bucket's size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +18,11 @@ from skyledger.sources.dataset import read_table
 
 MIN_PLACES = 4
 
-# A match is at least this similar, and a flight is sure to get one if some flight is `CLOSE`.
+# A match is at least this similar.
 SIMILAR = 0.6
-CLOSE = 0.8
 
-_BANDS = 6
+# Two footprints with a similarity of 0.8 share some bucket in 998 of 1,000 cases.
+_BANDS = 12
 _HASHES_PER_BAND = 4
 
 
@@ -55,12 +52,8 @@ def _best_matches(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _as_other() -> Column:
-    return F.struct("session_uuid", "footprint")
-
-
-def _match_bucket_leaders(shapes: DataFrame) -> DataFrame:
-    """Compare each lone footprint with the leaders of its buckets, so the work is linear in the footprints."""
+def _bucket_leaders(shapes: DataFrame) -> DataFrame:
+    """Each lone footprint beside each leader (`other`) of its buckets."""
 
     def min_hash(seed: Column) -> Column:
         return F.array_min(F.transform("footprint", lambda place: F.xxhash64(seed, place)))
@@ -70,51 +63,15 @@ def _match_bucket_leaders(shapes: DataFrame) -> DataFrame:
         return F.xxhash64(F.transform(seeds, min_hash))
 
     bucketed = shapes.withColumn("bucket", F.explode(F.transform(F.lit(list(range(_BANDS))), bucket)))
-    # The leader differs from bucket to bucket, so a footprint that leads one is led in another.
+    # The leaders differ from bucket to bucket, and of two at least one is another flight.
+    member, lot = F.struct("session_uuid", "footprint"), F.xxhash64("bucket", "session_uuid")
     leaders = (
         bucketed.groupBy("bucket")
-        .agg(F.min_by(_as_other(), F.xxhash64("bucket", "session_uuid")).alias("other"), F.count("*").alias("size"))
+        .agg(F.array(F.min_by(member, lot), F.max_by(member, lot)).alias("leaders"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    candidates = join_lookup(bucketed.where("is_lone"), materialize(leaders), ["bucket"], spread_by="session_uuid")
-    return _best_matches(candidates)
-
-
-def _rare_place_pairs(shapes: DataFrame) -> DataFrame:
-    """Each footprint once per `pair` of its rarest places.
-
-    A close partner lacks at most a fifth of a footprint's places. So with all places ordered by rarity,
-    the first two that they share are among the first fifth plus two of either footprint (prefix filtering).
-    """
-    visits = shapes.select("session_uuid", F.explode("footprint").alias("place"))
-    # One row per place on the map, so at most 361 × 721 rows.
-    popularity = F.broadcast(visits.groupBy("place").count())
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "place")))["place"]
-    may_differ = F.floor(F.array_size("footprint") * (1 - CLOSE) + 1e-9).cast("int")
-    return (
-        visits.join(popularity, "place")
-        .groupBy("session_uuid")
-        .agg(by_rarity.alias("footprint"))
-        .select("*", F.posexplode(F.slice("footprint", 1, may_differ + 2)).alias("rarer_places", "second"))
-        .withColumn("first", F.explode(F.slice("footprint", 1, F.col("rarer_places"))))
-        .select("session_uuid", F.array_size("footprint").alias("size"), F.struct("first", "second").alias("pair"))
-    )
-
-
-def _match_exactly(shapes: DataFrame, seekers: DataFrame) -> DataFrame:
-    """Compare each seeker with every footprint that could be close to it."""
-    pairs = materialize(_rare_place_pairs(shapes))
-    others = pairs.toDF("other_uuid", "other_size", "pair")
-    sizes = F.col("size"), F.col("other_size")
-    candidates = (
-        pairs.join(seekers, "session_uuid", "left_semi")
-        .join(others, "pair")
-        .where(F.least(*sizes) / F.greatest(*sizes) >= CLOSE)
-        .select("session_uuid", "other_uuid")
-        .distinct()
-    )
-    other_shapes = shapes.select(F.col("session_uuid").alias("other_uuid"), _as_other().alias("other"))
-    return _best_matches(candidates.join(other_shapes, "other_uuid").join(shapes, "session_uuid"))
+    led = join_lookup(bucketed.where("is_lone"), materialize(leaders), ["bucket"], spread_by="session_uuid")
+    return led.withColumn("other", F.explode("leaders"))
 
 
 def match_routes(sessions: DataFrame) -> DataFrame:
@@ -130,9 +87,7 @@ def match_routes(sessions: DataFrame) -> DataFrame:
     identical = join_lookup(flights, shared, ["footprint"], spread_by=own).select(
         own, twin.alias("match_uuid"), F.lit(1.0).alias("similarity")
     )
-    led = materialize(_match_bucket_leaders(shapes))
-    seekers = shapes.where("is_lone").join(led, "session_uuid", "left_anti")
-    return identical.unionByName(led).unionByName(_match_exactly(shapes, seekers))
+    return identical.unionByName(_best_matches(_bucket_leaders(shapes)))
 
 
 def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:

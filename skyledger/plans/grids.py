@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import grid_step, grid_steps
+from skyledger.plans.joins import join_lookup
+from skyledger.plans.scratch import materialize
 
 # Cells this many times the reach keep both the copies of a row and its candidates few.
-_CELL_TO_REACH = 4
+_CELL_TO_REACH = 3
+
+# A cell with more residents is crowded, and its pairs are dealt to several tasks.
+MAX_CELL_ROWS = 500
 
 
 class Reach(NamedTuple):
@@ -29,7 +34,8 @@ def nearby_candidates(rows: DataFrame, reaches: Sequence[Reach], carried: Column
     """The `carried` value of each row as `a`, beside that of each row in a cell within its reach as `b`.
 
     `a` visits those cells and `b` stays in its own, so two rows within reach meet exactly once in each
-    order. Some that are a little farther apart meet too, and the caller filters them out.
+    order. Some that are a little farther apart meet too, and the caller filters them out. Both sides of a
+    crowded cell are cut into shares, and each two shares meet in a task of their own. The rows are read thrice.
     """
     visiting, steps = rows, []
     for reach in reaches:
@@ -39,4 +45,18 @@ def nearby_candidates(rows: DataFrame, reaches: Sequence[Reach], carried: Column
     home = [grid_step(reach.value, reach.cell_size) for reach in reaches]
     visitors = visiting.select(F.xxhash64(*steps).alias("cell"), carried.alias("a"))
     residents = rows.select(F.xxhash64(*home).alias("cell"), carried.alias("b"))
-    return visitors.join(residents.hint("merge"), "cell").drop("cell")
+    shares = residents.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_ROWS).alias("shares"))
+    crowded = materialize(shares.where(F.col("shares") > 1))
+    visitors, residents = _in_tiles(visitors, "a", "b", crowded), _in_tiles(residents, "b", "a", crowded)
+    return visitors.join(residents.hint("merge"), "tile").drop("tile")
+
+
+def _in_tiles(rows: DataFrame, side: str, other_side: str, crowded: DataFrame) -> DataFrame:
+    """Each row once for every `tile` in which its own share of its cell meets a share of the other side."""
+    shares = F.coalesce("shares", F.lit(1))
+    return (
+        join_lookup(rows, crowded, ["cell"], "left", spread_by=side)
+        .withColumn(f"{side}_share", F.pmod(F.xxhash64(side), shares))
+        .withColumn(f"{other_side}_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .select(F.xxhash64("cell", "a_share", "b_share").alias("tile"), side)
+    )

@@ -1,7 +1,7 @@
 """The balanced plan shapes against plain loops, on rows of which one key holds most."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise, product
 from pathlib import Path
 from random import Random
@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import joins, ordering
+from skyledger.plans import grids, joins, ordering
 from skyledger.plans.graphs import connected_components, follow_pointers, hop_counts, page_rank
 from skyledger.plans.grids import Reach, nearby_candidates
 from skyledger.plans.intervals import overlapping
@@ -149,6 +149,30 @@ def test_rows_within_reach_meet_exactly_once():
     assert candidates.count() < len(points) ** 2 / 4
 
 
+def test_a_crowded_cell_is_spread_over_tasks_with_the_same_pairs(spark, monkeypatch):
+    monkeypatch.setattr(grids, "MAX_CELL_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    crowd = session.range(200).withColumn("x", F.lit(1.5))
+    pairs = values(nearby_candidates(crowd, [Reach(F.col("x"), 1.0, 1.0)], F.col("id")), "a", "b", "spark_partition_id()")
+    assert [pair[:2] for pair in pairs] == list(product(range(200), repeat=2))
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 4
+
+
+def test_a_lookup_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lookup = spark.range(5).mapInArrow(counted, "id long")
+    for rows in (lookup, lookup.select(F.explode(F.array("id")).alias("id"))):
+        assert values(join_lookup(spark.range(3), rows, ["id"], spread_by="id")) == [0, 1, 2]
+    assert seen.value == 2 * 5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(how, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
