@@ -25,7 +25,7 @@ from skyledger.schemas import LONG, REPORT_FIELDS, TEXT, record
 from skyledger.sources.dataset import read_table
 from skyledger.sources.store import Snapshot, TableStore, Transaction
 
-FAILED_BATCHES = record(batch_no=LONG, reason=TEXT, first_bad_seq=LONG)
+FAILED_BATCHES = record(batch_no=LONG, reason=TEXT, first_bad_seq=LONG, run=LONG)
 
 
 def read_live_view(tables: Snapshot) -> DataFrame:
@@ -65,8 +65,8 @@ def merge_into_live_table(store: TableStore, reports: DataFrame, *, by_event_tim
 def fold_sound_batches(store: TableStore, reports: DataFrame) -> DataFrame:
     """Apply each `batch_no` of reports whole or not at all, and return the reports that were stored.
 
-    Whether a batch fails depends on nothing but its own rows. So the failures are found first and noted in
-    `failed_batches`, and all other batches are folded in at once instead of one after the other.
+    Whether a batch fails depends on nothing but its own rows. So the failures are found first and added to
+    `failed_batches` under this `run`, and all other batches are folded in at once instead of one after the other.
     """
     received = drop_null_positions(reports)
     failures = (
@@ -77,8 +77,8 @@ def fold_sound_batches(store: TableStore, reports: DataFrame) -> DataFrame:
     )
     with store.transaction() as tables:
         tables.create({"failed_batches": FAILED_BATCHES})
-        tables.replace("failed_batches", failures)
-        failed = tables.read("failed_batches").select("batch_no")
+        tables.append("failed_batches", failures.withColumn("run", F.lit(tables.version)))
+        failed = tables.read("failed_batches").where(F.col("run") == tables.version).select("batch_no")
         stored = join_lookup(drop_unkeyed(received), failed, ["batch_no"], "left_anti", spread_by="seq")
         fold_reports(tables, clean_callsigns(stored))
     return stored

@@ -23,6 +23,9 @@ from skyledger.sources.store import Snapshot, TableStore, Transaction
 
 BLOCKED_DELETIONS = record(aircraft_id=LONG, flights=LONG)
 
+# The mark that keeps the id sequence from falling back when the newest aircraft are deleted.
+_GREATEST_ID = "greatest_aircraft_id"
+
 
 def create_tables(spark: SparkSession, location: str) -> TableStore:
     """Open the warehouse at a location, first creating whichever of its three tables are missing."""
@@ -67,7 +70,8 @@ def add_unseen_aircraft(tables: Transaction, sightings: DataFrame, batch_time: d
     dim = tables.read("dim_aircrafts")
     with cached(unseen_aircraft(dim, sightings)) as unseen:
         if not unseen.isEmpty():
-            tables.append("dim_aircrafts", stamp_created(assign_aircraft_ids(unseen, dim), batch_time))
+            numbered = assign_aircraft_ids(unseen, dim, tables.marks.get(_GREATEST_ID))
+            tables.append("dim_aircrafts", stamp_created(numbered, batch_time))
 
 
 def register_transponders(store: TableStore, reports: DataFrame, batch_time: datetime | None = None) -> None:
@@ -81,10 +85,13 @@ def register_transponders(store: TableStore, reports: DataFrame, batch_time: dat
 def remove_aircraft(store: TableStore, requests: DataFrame) -> DataFrame:
     """Delete requested aircraft with their status and return every aircraft's outcome.
 
-    Aircraft that have flights stay, and are listed in the `blocked_deletions` table.
+    Aircraft that have flights stay, and are listed in the `blocked_deletions` table. A deleted id is never
+    given again, so repeating a request is harmless.
     """
     with store.transaction() as tables:
         dim, live = tables.read("dim_aircrafts"), tables.read("live_status")
+        greatest = F.greatest(F.max("aircraft_id"), F.lit(tables.marks.get(_GREATEST_ID)))
+        tables.marks[_GREATEST_ID] = dim.agg(greatest).first()[0]
         outcomes = materialize(deletion_outcomes(requests, dim, tables.read("flight_sessions")))
         dim, live = without_aircraft(dim, live, outcomes.where(F.col("outcome") == "deleted"))
         tables.replace("dim_aircrafts", dim)

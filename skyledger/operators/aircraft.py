@@ -1,4 +1,4 @@
-"""The aircraft dimension. It only ever grows: the first sighting of a transponder is permanent."""
+"""The aircraft dimension. The first sighting of a transponder is permanent, and no id is given twice."""
 
 from datetime import UTC, datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.joins import join_lookup
-from skyledger.plans.ordering import RowOrder, sum_before, with_lookups
+from skyledger.plans.ordering import with_serial
 
 
 def aircraft_by_transponder(dim: DataFrame) -> DataFrame:
@@ -47,19 +47,18 @@ def unseen_aircraft(dim: DataFrame, sightings: DataFrame) -> DataFrame:
     return candidates.join(dim, "transponder_hex", "left_anti")
 
 
-def greatest_aircraft_id(dim: DataFrame) -> Column:
+def greatest_aircraft_id(dim: DataFrame, greatest_given: int | None = None) -> Column:
     """The id after which new aircraft are numbered, as a scalar subquery."""
-    return dim.agg(F.coalesce(F.max("aircraft_id"), F.lit(0))).scalar()
+    return dim.agg(F.coalesce(F.greatest(F.max("aircraft_id"), F.lit(greatest_given)), F.lit(0))).scalar()
 
 
-def assign_aircraft_ids(unseen: DataFrame, dim: DataFrame) -> DataFrame:
-    """Add `aircraft_id`, counting on from the dimension's greatest in order of `first_seq`.
+def assign_aircraft_ids(unseen: DataFrame, dim: DataFrame, greatest_given: int | None = None) -> DataFrame:
+    """Add `aircraft_id` in order of `first_seq`, counting on from the greatest id that is stored or was ever given.
 
     The numbering is spread over all tasks. It reads `unseen` several times, so cache that first.
     """
-    order = RowOrder.sampled(unseen, keys=[], by=["first_seq", "transponder_hex"])
-    ranked = with_lookups(unseen, order, earlier=sum_before(F.lit(1)))
-    return ranked.withColumn("aircraft_id", greatest_aircraft_id(dim) + F.col("earlier") + 1).drop("earlier")
+    first_id = greatest_aircraft_id(dim, greatest_given) + 1
+    return with_serial(unseen, "aircraft_id", ["first_seq", "transponder_hex"], first_id)
 
 
 def stamp_created(aircraft: DataFrame, batch_time: datetime | None = None) -> DataFrame:

@@ -176,3 +176,9 @@ def with_lookups(rows: DataFrame, order: RowOrder, **lookups: Lookup) -> DataFra
     carried = order.cut_groups(blocked).groupBy(*block_key).agg(*summaries).select(*block_key, *outside)
     joined = blocked.withColumns(inside).join(carried, block_key, "left")
     return joined.withColumns(combined).select(*rows.columns, *lookups)
+
+
+def with_serial(rows: DataFrame, name: str, by: Sequence[str], first: Column | int) -> DataFrame:
+    """Number all rows in an order, without gaps and spread over all tasks. This reads the rows several times."""
+    ranked = with_lookups(rows, RowOrder.sampled(rows, [], by), _earlier=sum_before(F.lit(1)))
+    return ranked.withColumn(name, F.col("_earlier") + first).drop("_earlier")

@@ -93,7 +93,9 @@ def test_a_failed_batch_leaves_no_trace_but_its_reason(tmp_path):
     )
     fold_sound_batches(store, with_batch_no(rows))
     assert values(read_live_view(store.snapshot()), "aircraft_id", "transponder_hex") == [(1, "kept")]
-    assert values(store.read("failed_batches")) == [(0, "country_too_long", 2)]
+    fold_sound_batches(store, with_batch_no(reports(report(1, "mended", 0))))
+    assert values(store.read("failed_batches")) == [(0, "country_too_long", 2, 1)]
+    assert values(read_live_view(store.snapshot()), "transponder_hex") == ["kept", "mended"]
 
 
 def test_deletion_cascades_to_the_status_and_is_blocked_by_flights(tmp_path):
@@ -108,3 +110,13 @@ def test_deletion_cascades_to_the_status_and_is_blocked_by_flights(tmp_path):
     assert values(store.read("dim_aircrafts"), "aircraft_id") == [2, 3]
     assert values(store.read("live_status"), "aircraft_ref_id") == [2, 3]
     assert values(store.read("blocked_deletions")) == [(2, 1)]
+
+
+def test_a_deleted_id_is_never_given_again(spark, tmp_path):
+    store = warehouse(tmp_path, dim_aircrafts=[aircraft(1, "a1"), aircraft(2, "a2")])
+    request = frame("aircraft_id long", [(2,)])
+    remove_aircraft(store, request)
+    restarted = create_tables(spark, str(tmp_path))
+    register_transponders(restarted, reports(report(1, "new")))
+    remove_aircraft(restarted, request)
+    assert values(restarted.read("dim_aircrafts"), "aircraft_id", "transponder_hex") == [(1, "a1"), (3, "new")]
