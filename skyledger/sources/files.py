@@ -1,6 +1,7 @@
 """The few file operations that sinks need, on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,15 +30,18 @@ class FileSystem:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in a folder that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(folder, pattern)]
-
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The greatest name in a folder that matches a glob pattern."""
-        matches = self._matches(folder, pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def _matches(self, folder: str, pattern: str):
-        return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []]
+
+    def last_number(self, path_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of some paths that are numbered from 1 without gaps, found without listing them; 0 if none."""
+        stride = 1
+        while stride:
+            if self.exists(path_of(known + stride)):
+                known += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return known
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -9,7 +9,7 @@ from skyledger.sources.files import FileSystem
 
 
 class BatchFolder:
-    """Holds one subfolder `batch-<number>-<token>` per batch. It has one writer at a time.
+    """Holds one subfolder `batch-<number>` per batch. It has one writer at a time.
 
     A batch is written under a hidden name and then renamed, so readers get all its files or none.
     """
@@ -20,35 +20,37 @@ class BatchFolder:
         self.schema = schema
         self.file_format = file_format
         self.files = FileSystem(spark, path)
+        self._newest_known = 0
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Add a batch, unless the newest one has the same token and so is an earlier try of it."""
-        if not (self._newest() or "").endswith(f"-{token}"):
+        if not self.files.exists(f"{self._batch_path(self.newest_number())}/_{token}"):
             draft = self.draft_path()
             rows.select(*self.schema.names).write.format(self.file_format).save(draft)
-            self.publish(draft, token)
+            self.files.make_folder(f"{draft}/_{token}")
+            self.publish(draft)
 
     def draft_path(self) -> str:
         """A hidden place in which to write files before publishing them."""
         return self.files.fresh_path(f"{self.path}/_drafts")
 
-    def publish(self, draft: str, token: str) -> None:
+    def publish(self, draft: str) -> None:
         """Make a folder of finished files the next batch."""
-        self.files.publish(draft, f"{self.path}/batch-{self.newest_number() + 1:012d}-{token}")
+        self.files.publish(draft, self._batch_path(self.newest_number() + 1))
 
     def newest_number(self) -> int:
         """The number of the newest batch, 0 if there is none."""
-        newest = self._newest()
-        return int(newest.split("-")[1]) if newest else 0
+        self._newest_known = self.files.last_number(self._batch_path, self._newest_known)
+        return self._newest_known
 
     def read(self) -> DataFrame:
         """Scan all batches."""
-        return self._load(self.spark.read, self.path) if self._newest() else self._nothing()
+        return self._load(self.spark.read, self.path) if self.newest_number() else self._nothing()
 
     def read_newest(self) -> DataFrame:
         """Scan the newest batch."""
-        newest = self._newest()
-        return self._load(self.spark.read, f"{self.path}/{newest}") if newest else self._nothing()
+        newest = self.newest_number()
+        return self._load(self.spark.read, self._batch_path(newest)) if newest else self._nothing()
 
     def stream(self, after: int = 0) -> DataFrame:
         """Follow the batches numbered above `after`.
@@ -60,8 +62,8 @@ class BatchFolder:
         rows = self._load(self.spark.readStream, self.path)
         return rows.where(_batch_number() > after) if after else rows
 
-    def _newest(self) -> str | None:
-        return self.files.last_name(self.path, "batch-*")
+    def _batch_path(self, number: int) -> str:
+        return f"{self.path}/batch-{number:012d}"
 
     def _nothing(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
@@ -72,4 +74,4 @@ class BatchFolder:
 
 def _batch_number() -> Column:
     """The batch that a row's file belongs to. Spark skips whole files by such a condition."""
-    return F.regexp_extract("_metadata.file_path", r"/batch-(\d+)-[^/]*/[^/]*$", 1).cast("long")
+    return F.regexp_extract("_metadata.file_path", r"/batch-(\d+)/[^/]*$", 1).cast("long")

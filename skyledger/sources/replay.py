@@ -41,17 +41,10 @@ class Replay:
         """Let all slices up to and including a number arrive."""
         while self.waiting and self.waiting[0] <= through:
             number = self.waiting.pop(0)
-            self._folder.publish(f"{self._draft}/slice={number}", f"replay-{number}")
+            self._folder.publish(f"{self._draft}/slice={number}")
 
     def feed(self, start_consumer: Callable[[], StreamingQuery]) -> None:
         """Release each slice and run the consumer until it has caught up, restarting it every time."""
         for number in list(self.waiting) or [0]:
             self.release(number)
             start_consumer().awaitTermination()
-
-    def arrival_disorder_s(self) -> int:
-        """How far `received_at` ever falls behind its peak in earlier slices."""
-        arrival = F.unix_seconds("received_at")
-        spans = sorted(self._sliced.groupBy("slice").agg(F.min(arrival), F.max(arrival)).collect())
-        setbacks = [peak - first for at, (_, first, _) in enumerate(spans) for _, _, peak in spans[:at]]
-        return max([0, *setbacks])

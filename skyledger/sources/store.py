@@ -13,8 +13,10 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, TypeVar
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,15 +113,32 @@ class Transaction(Snapshot):
         """Make `rows` the content of one part, leaving the others where they are."""
         self.parts(table)[part] = self._write(table, rows)
 
-    def replace_days(self, table: str, rows: DataFrame, day: str) -> set[str]:
+    def replace_days(self, table: str, rows: DataFrame, day: str, prefix: str = "") -> set[str]:
         """Replace one part per date in the `day` column in a single write, and return their ISO names."""
         folder = self._fresh_folder(table)
-        dated = self._conform(table, rows).withColumn("part", F.col(day))
+        dated = self._conform(table, rows, f"{day} AS part")
         dated.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(folder)
         days = {name.removeprefix("part=") for name in self._store.files.names(folder, "part=*")}
-        self.parts(table).update({name: f"{folder}/part={name}" for name in sorted(days)})
+        self.parts(table).update({prefix + name: f"{folder}/part={name}" for name in sorted(days)})
         return days
 
+    def append_days(self, table: str, rows: DataFrame, day: Column) -> None:
+        """Add rows as one part per date, so that a later change rewrites only the days that it touches."""
+        self.replace_days(table, rows.withColumn("_day", day).hint("rebalance", "_day"), "_day", f"{_MERGED}{uuid4()}-")
+
+    def take_out(self, table: str, keys: DataFrame) -> DataFrame:
+        """Drop the parts that hold a row with one of the keys. Returns their other rows, to be stored again."""
+        touched = []
+        if self.parts(table):
+            located = self.read(table).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "semi")
+            folders = located.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
+            found = {self._store.files.absolute(unquote(folder)) for (folder,) in folders}
+            # An attached part may be a single file.
+            touched = [part for part, path in self.parts(table).items() if {path, path.rpartition("/")[0]} & found]
+        others = self.read(table, touched).join(keys, keys.columns, "anti")
+        self.drop_parts(table, touched)
+        return others
+
     def drop_parts(self, table: str, parts: Iterable[str]) -> None:
         """Take parts out of a table, if it has them."""
         for part in parts:
@@ -143,7 +162,7 @@ class Transaction(Snapshot):
         self._conform(table, rows).write.options(**NO_SUCCESS_FILE).parquet(folder)
         return folder
 
-    def _conform(self, table: str, rows: DataFrame) -> DataFrame:
+    def _conform(self, table: str, rows: DataFrame, *more: str) -> DataFrame:
         """The declared columns with their declared types. A null in a required column fails the write."""
         columns = []
         for field in self.schema(table):
@@ -151,7 +170,7 @@ class Transaction(Snapshot):
             if not field.nullable:
                 value = f"coalesce({value}, raise_error('{table}.{field.name} may not be null'))"
             columns.append(f"{value} AS {field.name}")
-        return rows.selectExpr(*columns)
+        return rows.selectExpr(*columns, *more)
 
 
 class TableStore:
@@ -188,14 +207,7 @@ class TableStore:
         return f"{self.location}/_commits/{version:012d}.json"
 
     def _newest(self) -> tuple[int, dict[str, Any]]:
-        """Commits are numbered without gaps, so a galloping search finds the last without a listing."""
-        stride = 1
-        while stride:
-            if self.files.exists(self._commit_path(self._version + stride)):
-                self._version += stride
-                stride *= 2
-            else:
-                stride //= 2
+        self._version = self.files.last_number(self._commit_path, self._version)
         if self._version == 0:
             return 0, {"tables": {}, "marks": {}}
         return self._version, json.loads(self.files.read_text(self._commit_path(self._version)))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.text import sender_key
+from skyledger.plans.ordering import with_serial
+from skyledger.plans.scratch import cached
 from skyledger.schemas import INT, LONG, TOPIC_MESSAGES, record
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
@@ -19,8 +21,6 @@ StartPosition = Literal["earliest", "latest"]
 # Where a message came from. It travels beside the payload and gives the order of publication.
 ORIGIN = record(poll_id=LONG, vector_index=INT)
 
-_MAX_KAFKA_PARTITIONS = 1 << 16
-
 
 class Topic(Protocol):
     """An ordered log of messages."""
@@ -42,15 +42,12 @@ class FolderTopic:
         self.folder = BatchFolder(spark, path, StructType([*TOPIC_MESSAGES, *ORIGIN]))
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        """Append messages, with a `seq` that rises with their origin and from batch to batch."""
-        if messages.isEmpty():
-            return
-        next_seq = F.coalesce(self.folder.read_newest().agg(F.max("seq") + 1).scalar(), F.lit(0))
-        # Generated ids rise with partition and row, so after a total sort they follow the sort order.
-        numbered = messages.orderBy(*ORIGIN.names).withColumns(
-            {"seq": next_seq + F.monotonically_increasing_id(), "received_at": F.current_timestamp()}
-        )
-        self.folder.append(numbered, token)
+        """Append messages, with a `seq` that counts on without gaps in the order of their origin."""
+        with cached(messages.select("payload", *ORIGIN.names)) as outgoing:
+            if not outgoing.isEmpty():
+                next_seq = F.coalesce(self.folder.read_newest().agg(F.max("seq") + 1).scalar(), F.lit(0))
+                numbered = with_serial(outgoing, "seq", ORIGIN.names, next_seq)
+                self.folder.append(numbered.withColumn("received_at", F.current_timestamp()), token)
 
     def subscribe(self, checkpoint: str, start: StartPosition = "latest") -> DataFrame:
         """Follow the folder. The first position is saved in the checkpoint before anything is read."""
@@ -99,9 +96,12 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. `seq` is unique and rises within each partition, and so within each key."""
+    """Kafka records as messages, which arrive in the order of broker time, partition and offset.
+
+    These don't fit one long, so `seq` is a struct of them. `each_batch` turns it into a number.
+    """
     return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        F.struct(F.unix_micros("timestamp").alias("micros"), "partition", "offset").alias("seq"),
         F.col("timestamp").alias("received_at"),
         F.col("value").alias("payload"),
     )

@@ -27,7 +27,15 @@ from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
-from skyledger.streaming.clock import Clock, Lateness, advance_clock, save_clock, saved_clock
+from skyledger.streaming.clock import (
+    Clock,
+    Lateness,
+    advance_clock,
+    log_reports,
+    logged_reports,
+    save_clock,
+    saved_clock,
+)
 from skyledger.streaming.recordings import Recording
 
 _POSITION = {"latitude": DOUBLE, "longitude": DOUBLE, "altitude": DOUBLE}
@@ -42,11 +50,13 @@ WHEREABOUTS = record(icao24=TEXT, time_position=LONG, seq=LONG, boxes=ArrayType(
 class SilenceWatch:
     """Raises an alert for each report after which its aircraft stays silent for too long.
 
-    A report is judged once no late report can fill the silence after it, so no alert is ever taken back.
+    A report is judged once no late report is expected to fill the silence after it. If a straggler does so
+    all the same, the alert is repeated in the `retractions` folder.
     """
 
     def __init__(self, spark: SparkSession, location: str, timeout_s: int = FLIGHT_GAP_S) -> None:
         self.alerts = BatchFolder(spark, f"{location}/alerts", SILENCE_ALERTS)
+        self.retractions = BatchFolder(spark, f"{location}/retractions", SILENCE_ALERTS)
         self._state = TableStore(spark, f"{location}/state")
         self._timeout_s = timeout_s
 
@@ -54,11 +64,16 @@ class SilenceWatch:
         """Start following a stream of reports."""
 
         def apply(tables: Transaction, batch_reports: DataFrame, batch: BatchId) -> None:
-            batch_reports, clock = advance_clock(tables, batch_reports, lateness)
-            if clock:
-                tables.create({"undecided": UNDECIDED_POINTS})
-                known = tables.read("undecided").unionByName(batch_reports.select(*UNDECIDED_POINTS.names))
-                self._judge(tables, first_per_second(known, *_POSITION), clock, batch.token)
+            if not (tick := advance_clock(tables, batch_reports, lateness)):
+                return
+            tables.create({"undecided": UNDECIDED_POINTS})
+            earlier, raised = tables.read("undecided"), None
+            if tick.straggler_ts is not None:
+                earlier = first_per_second(logged_reports(tables, tick.straggler_ts - self._timeout_s), *_POSITION)
+                raised = self._due_alerts(earlier, tick.before)
+            log_reports(tables, batch_reports)
+            known = earlier.unionByName(batch_reports.select(*UNDECIDED_POINTS.names))
+            self._judge(tables, first_per_second(known, *_POSITION), tick.now, batch.token, raised)
 
         timely = lateness.timely(history_reports(reports.select(*FIX_COLUMNS, "altitude")))
         return commit_each_batch(timely, schedule, self._state, apply)
@@ -71,11 +86,26 @@ class SilenceWatch:
                 save_clock(tables, final)
                 self._judge(tables, tables.read("undecided"), final, f"finish-{tables.version}")
 
-    def _judge(self, tables: Transaction, points: DataFrame, clock: Clock, token: str) -> None:
+    def standing_alerts(self) -> DataFrame:
+        """The alerts that have not been retracted."""
+        alerts = self.alerts.read()
+        return alerts.exceptAll(self.retractions.read()) if self.retractions.newest_number() else alerts
+
+    def _due_alerts(self, points: DataFrame, clock: Clock) -> DataFrame:
         is_due = F.col("time_position") < clock.horizon - self._timeout_s
         last_contacts = with_neighbours(points, self._timeout_s).where(is_due & F.col("next").isNull())
-        self.alerts.append(last_contacts.withColumnRenamed("time_position", "last_contact_ts"), token)
-        tables.replace("undecided", points.where(~is_due))
+        return last_contacts.withColumnRenamed("time_position", "last_contact_ts").select(*SILENCE_ALERTS.names)
+
+    def _judge(
+        self, tables: Transaction, points: DataFrame, clock: Clock, token: str, raised: DataFrame | None = None
+    ) -> None:
+        """Raise the alerts that are due. `raised` are those that some of the points have given before."""
+        due = self._due_alerts(points, clock)
+        if raised is not None:
+            self.retractions.append(raised.exceptAll(due), token)
+            due = due.exceptAll(raised)
+        self.alerts.append(due, token)
+        tables.replace("undecided", points.where(F.col("time_position") >= clock.horizon - self._timeout_s))
 
 
 def _new_whereabouts(reports: DataFrame, known: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -127,10 +157,10 @@ class CrossingWatch:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return the last contact before every long silence."""
     feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "altitude"])
-    watch, lateness = SilenceWatch(spark, feed.output), feed.lateness()
-    feed.play(lambda reports: watch.start(reports, feed.schedule, lateness))
+    watch = SilenceWatch(spark, feed.output)
+    feed.play(lambda reports: watch.start(reports, feed.schedule))
     watch.finish()
-    return watch.alerts.read()
+    return watch.standing_alerts()
 
 
 def stream_box_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,17 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.plans.scratch import cached, transient_scratch
+from skyledger.plans.ordering import with_serial
+from skyledger.plans.scratch import cached, materialize, transient_scratch
 from skyledger.rules import POLL_INTERVAL_S
 from skyledger.sources.files import FileSystem
 from skyledger.sources.store import TableStore, Transaction, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
+# Room for four billion messages in each of two billion batches.
+_SEQS_PER_BATCH = 1 << 32
+
 
 class Schedule(NamedTuple):
     """Where a stream keeps its progress, and how often it runs."""
@@ -45,6 +49,13 @@ class BatchId(NamedTuple):
         return f"{self.stream}-{self.number}"
 
 
+def with_numeric_seq(rows: DataFrame, batch_number: int) -> DataFrame:
+    """Turn a `seq` that is a struct into a number with the same order, which also rises from batch to batch."""
+    if not dict(rows.dtypes).get("seq", "").startswith("struct"):
+        return rows
+    return materialize(with_serial(rows, "seq", ["seq"], batch_number * _SEQS_PER_BATCH))
+
+
 def each_batch(
     stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, BatchId], None]
 ) -> StreamingQuery:
@@ -54,7 +65,7 @@ def each_batch(
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_text(f"{schedule.checkpoint}/metadata"))["id"]
         with transient_scratch(), cached(rows):
-            handle(rows, BatchId(stream_id, number))
+            handle(with_numeric_seq(rows, number), BatchId(stream_id, number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if schedule.interval_s is None:

@@ -3,9 +3,11 @@
 A watermark on the reports' own times would let one report from the future make all others look late. So
 time is driven by arrival: a report may be `limit_s` old when it arrives, and once arrivals have passed a
 moment, nothing more than `limit_s` before it can still come.
+
+That horizon only decides what a stream keeps at hand. A straggler, which comes behind it because the source
+has lagged more than expected, is not lost: the job recalls what it needs from a log and works that time over.
 """
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from skyledger.operators.reports import drop_late
 from skyledger.rules import LATENESS_S
 from skyledger.sources.store import Snapshot, Transaction
 
-log = logging.getLogger(__name__)
+_REPORT_LOG = "report_log"
 
 
 class Lateness(NamedTuple):
@@ -23,7 +25,7 @@ class Lateness(NamedTuple):
 
     # The greatest age of a report on arrival.
     limit_s: int = LATENESS_S
-    # How far `received_at` may fall behind that of earlier batches, as when one partition of a topic lags.
+    # How far `received_at` is expected to fall behind that of earlier batches. More costs work, but no report.
     arrival_slack_s: int = 600
     # How far a report may be dated after its own arrival. Without a limit, one report from a faulty clock
     # makes every other aircraft look silent until time has caught up with it.
@@ -40,7 +42,7 @@ class Clock(NamedTuple):
     """How far a stream has come, in Unix seconds."""
 
     newest_ts: int
-    # No report with an earlier time can still arrive.
+    # Only a straggler can still bring an earlier time.
     horizon: int
 
 
@@ -54,26 +56,36 @@ def save_clock(tables: Transaction, clock: Clock) -> None:
     tables.marks["clock"] = list(clock)
 
 
-def advance_clock(tables: Transaction, reports: DataFrame, lateness: Lateness) -> tuple[DataFrame, Clock | None]:
-    """Move the clock past a batch of timely reports. Returns the reports to use, and no clock if none.
+class Tick(NamedTuple):
+    """What one batch does to the clock."""
+
+    before: Clock | None
+    now: Clock
+    # The time of the batch's earliest straggler, if it has any.
+    straggler_ts: int | None
 
-    Reports behind the horizon exist only if the source has exceeded the arrival slack. They would
-    contradict results that are final, so they are kept in the `stragglers` table instead.
-    """
-    before, time = saved_clock(tables), F.col("time_position")
-    in_time = time >= before.horizon if before else F.lit(True)
-    newest_ts, last_arrival, stragglers = reports.agg(
-        F.max(F.when(in_time, time)), F.max(F.unix_seconds("received_at")), F.count_if(~in_time)
+
+def advance_clock(tables: Transaction, reports: DataFrame, lateness: Lateness) -> Tick | None:
+    """Move the clock past a batch of timely reports. An empty batch gives None."""
+    before = saved_clock(tables)
+    oldest_ts, newest_ts, last_arrival = reports.agg(
+        F.min("time_position"), F.max("time_position"), F.max(F.unix_seconds("received_at"))
     ).first()
-    if stragglers:
-        log.warning("%d reports came more than %d s out of turn", stragglers, lateness.arrival_slack_s)
-        tables.create({"stragglers": reports.schema.toNullable()})
-        tables.append("stragglers", reports.where(~in_time))
-        reports = reports.where(in_time)
     if newest_ts is None:
-        return reports, None
+        return None
     clock = Clock(newest_ts, last_arrival - lateness.arrival_slack_s - lateness.limit_s)
     if before:
         clock = Clock(*map(max, clock, before))
     save_clock(tables, clock)
-    return reports, clock
+    return Tick(before, clock, oldest_ts if before and oldest_ts < before.horizon else None)
+
+
+def log_reports(tables: Transaction, reports: DataFrame) -> None:
+    """Keep a batch for the day that a straggler comes. Nothing reads it until then."""
+    tables.create({_REPORT_LOG: reports.schema.toNullable()})
+    tables.append(_REPORT_LOG, reports)
+
+
+def logged_reports(tables: Snapshot, since_ts: int) -> DataFrame:
+    """The logged reports from a time on. The log is in arrival order, so older files are skipped unread."""
+    return tables.read(_REPORT_LOG).where(F.col("time_position") >= since_ts)

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.flights import history_reports
 from skyledger.schemas import DOUBLE, FIX_COLUMNS, LONG, TEXT, record
 from skyledger.sources.folders import BatchFolder
-from skyledger.streaming.batches import BatchId, Schedule, each_batch
-from skyledger.streaming.clock import Lateness
+from skyledger.sources.store import TableStore, Transaction
+from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
+from skyledger.streaming.clock import Lateness, advance_clock
 from skyledger.streaming.recordings import Recording
 
 POSITIONS = record(icao24=TEXT, time_position=LONG, latitude=DOUBLE, longitude=DOUBLE, seq=LONG)
@@ -17,45 +18,32 @@ POSITIONS = record(icao24=TEXT, time_position=LONG, latitude=DOUBLE, longitude=D
 _IDENTITY = ("icao24", "time_position", "latitude", "longitude")
 
 
-def first_copies(reports: DataFrame, lateness: Lateness) -> DataFrame:
-    """Each timely position of a stream once, with the lowest `seq` that it had in its first batch.
-
-    This is an aggregation and not `dropDuplicates`, so that a flood of copies is combined before the
-    shuffle. A group is passed on only in the batch that created it. The watermark follows `received_at`
-    and is handed to each group's deadline, the last moment at which a copy would still be timely, so Spark
-    forgets a group exactly when it cannot come again.
-    """
-    timely = lateness.timely(history_reports(reports))
-    timely = timely.withWatermark("received_at", f"{lateness.arrival_slack_s} seconds")
-    deadline = F.coalesce(F.try_add("time_position", F.lit(lateness.limit_s + 1)), "time_position")
-    watched = deadline.cast("timestamp").alias("deadline", metadata=timely.schema["received_at"].metadata)
-    # In a stream this is one value per batch, and the same one when the batch is retried.
-    batch_time = F.current_timestamp()
-    return (
-        timely.select(*_IDENTITY, "seq", watched, batch_time.alias("batch_time"))
-        .groupBy(*_IDENTITY, "deadline")
-        .agg(F.min("seq").alias("seq"), F.min("batch_time").alias("first_batch_time"))
-        .where(F.col("first_batch_time") == batch_time)
-        .select(*POSITIONS.names)
-    )
-
-
 def append_distinct_positions(
     reports: DataFrame, path: str, schedule: Schedule, lateness: Lateness = Lateness()
 ) -> StreamingQuery:
-    """Start appending each distinct position in a stream of reports to a folder, once."""
+    """Start appending each distinct timely position in a stream of reports to a folder, once.
+
+    A batch is held against `recent_positions`, which forgets what is too old to come again. Spark's watermark
+    would drop a straggler unseen; here it is held against the folder itself.
+    """
     output = BatchFolder(reports.sparkSession, path, POSITIONS)
+    state, time = TableStore(reports.sparkSession, f"{path}/_state"), F.col("time_position")
 
-    def handle(positions: DataFrame, batch: BatchId) -> None:
-        if positions.count():
-            output.append(positions, batch.token)
+    def apply(tables: Transaction, batch_reports: DataFrame, batch: BatchId) -> None:
+        if not (tick := advance_clock(tables, batch_reports, lateness)):
+            return
+        tables.create({"recent_positions": POSITIONS})
+        recent = tables.read("recent_positions")
+        seen = recent if tick.straggler_ts is None else output.read().where(time >= tick.straggler_ts)
+        positions = batch_reports.groupBy(*_IDENTITY).agg(F.min("seq").alias("seq"))
+        output.append(positions.join(seen, list(_IDENTITY), "anti"), batch.token)
+        tables.replace("recent_positions", recent.unionByName(output.read_newest()).where(time >= tick.now.horizon))
 
-    return each_batch(first_copies(reports, lateness), schedule, handle)
+    return commit_each_batch(lateness.timely(history_reports(reports.select(*FIX_COLUMNS))), schedule, state, apply)
 
 
 def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return each distinct timely position once."""
     feed = Recording(spark, data_dir, "position_reports", FIX_COLUMNS)
-    lateness = feed.lateness()
-    feed.play(lambda reports: append_distinct_positions(reports, feed.output, feed.schedule, lateness))
+    feed.play(lambda reports: append_distinct_positions(reports, feed.output, feed.schedule))
     return BatchFolder(spark, feed.output, POSITIONS).read()

@@ -4,17 +4,21 @@ A late report can move a flight's start, join two flights or change which points
 flights that could still change are rebuilt in each batch from the `recent_points` table and replace the
 `active` part of the flight table. A flight that nothing can reach any more is appended once and its
 points are forgotten. The work per batch follows the traffic in the air, not the length of the history.
+A straggler reopens the flights of its own aircraft, from the first that it can reach.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.text import name_based_uuid
 from skyledger.jobs.history import ACTIVE_PART, STREAM_STATE, open_flights
 from skyledger.jobs.live import fold_reports
 from skyledger.jobs.warehouse import create_tables
+from skyledger.operators.aircraft import aircraft_ids
 from skyledger.operators.flights import (
     as_points,
     as_sessions,
@@ -27,14 +31,14 @@ from skyledger.operators.flights import (
 from skyledger.operators.reports import clean_callsigns, width_problem
 from skyledger.operators.sessions import is_open
 from skyledger.operators.status import is_silent, live_view
-from skyledger.operators.tracks import blocked_track_order
+from skyledger.operators.tracks import blocked_track_order, is_long_gap
 from skyledger.plans.joins import join_lookup
-from skyledger.plans.scratch import cached
+from skyledger.plans.scratch import cached, materialize, materialize_with
 from skyledger.rules import FLIGHT_GAP_S
 from skyledger.schemas import DOUBLE, FIX_COLUMNS, LONG, ROUTE, TEXT, record
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
-from skyledger.streaming.clock import Clock, Lateness, advance_clock
+from skyledger.streaming.clock import Clock, Lateness, Tick, advance_clock, log_reports, logged_reports
 from skyledger.streaming.processor import received_reports
 from skyledger.streaming.recordings import Recording
 
@@ -48,19 +52,49 @@ RECENT_POINTS = record(
 )
 FLIGHTS = record(session_uuid=TEXT, icao24=TEXT, callsign=TEXT, start_ts=LONG, end_ts=LONG, route_waypoints=ROUTE)
 
+Conversion = Callable[[DataFrame], DataFrame]
+
 
 def _advance_flights(
-    tables: Transaction, reports: DataFrame, clock: Clock, table: str, as_rows: Callable[[DataFrame], DataFrame]
+    tables: Transaction, reports: DataFrame, tick: Tick, table: str, as_rows: Conversion, as_flights: Conversion
 ) -> None:
-    """Merge a batch into the recent points and write the flights they make to `table`."""
+    """Merge a batch into the recent points and write the flights they make to `table`.
+
+    `as_rows` turns flights into that table's rows, and `as_flights` does the reverse.
+    """
     tables.create({STREAM_STATE: RECENT_POINTS})
-    points = merge_points(tables.read(STREAM_STATE).unionByName(as_points(reports)))
-    is_settled = F.col("last_ts") < clock.horizon - FLIGHT_GAP_S
-    with cached(thin_waypoints(points)) as thinned, cached(build_routes(thinned)) as flights:
-        ended = with_end(flights, F.lit(clock.newest_ts))
-        tables.append(table, as_rows(ended.where(is_settled)))
+    points = tables.read(STREAM_STATE).unionByName(as_points(reports))
+    if tick.straggler_ts is not None:
+        stragglers = reports.where(F.col("time_position") < tick.before.horizon)
+        recalled = materialize(_points_in_reach(tables, stragglers, as_flights(tables.read(table))))
+        reopened = recalled.select(name_based_uuid(F.col("icao24"), F.col("time_position")).alias("session_uuid"))
+        tables.drop_parts(table, [ACTIVE_PART])
+        tables.append(table, tables.take_out(table, reopened))
+        points = points.unionByName(recalled)
+    log_reports(tables, reports)
+    is_settled = F.col("last_ts") < tick.now.horizon - FLIGHT_GAP_S
+    with cached(thin_waypoints(merge_points(points))) as thinned, cached(build_routes(thinned)) as flights:
+        ended = with_end(flights, F.lit(tick.now.newest_ts))
         tables.replace_part(table, ACTIVE_PART, as_rows(ended.where(~is_settled)))
-        tables.replace(STREAM_STATE, _still_needed(thinned, flights.where(~is_settled), clock))
+        if not ended.where(is_settled).isEmpty():
+            tables.append(table, as_rows(ended.where(is_settled)))
+        tables.replace(STREAM_STATE, _still_needed(thinned, flights.where(~is_settled), tick.now))
+
+
+def _by_transponder(sessions: DataFrame, dim: DataFrame) -> DataFrame:
+    keyed = join_lookup(sessions, aircraft_ids(dim), ["aircraft_ref_id"], spread_by="session_uuid")
+    return keyed.selectExpr("icao24", "unix_seconds(start_time) AS start_ts", "unix_seconds(end_time) AS end_ts")
+
+
+def _points_in_reach(tables: Transaction, stragglers: DataFrame, flights: DataFrame) -> DataFrame:
+    """The logged points of each straggling aircraft, from the start of the first flight that may change."""
+    earliest = materialize(stragglers.groupBy("icao24").agg(F.min("time_position").alias("since")))
+    in_reach = F.col("end_ts").isNull() | ~is_long_gap(F.col("end_ts"), F.col("since"))
+    starts = join_lookup(flights, earliest, ["icao24"], spread_by="start_ts").where(in_reach)
+    since = earliest.union(starts.select("icao24", "start_ts")).groupBy("icao24").agg(F.min("since").alias("since"))
+    since, (first_ts,) = materialize_with(since, F.min("since"))
+    logged = join_lookup(logged_reports(tables, first_ts), since, ["icao24"], spread_by="seq")
+    return as_points(logged.where(F.col("time_position") >= F.col("since")))
 
 
 def _still_needed(thinned: DataFrame, active: DataFrame, clock: Clock) -> DataFrame:
@@ -91,9 +125,8 @@ def maintain_flight_history(
         tables.create({"flights": FLIGHTS})
 
     def apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
-        batch_reports, clock = advance_clock(tables, batch_reports, lateness)
-        if clock:
-            _advance_flights(tables, batch_reports, clock, "flights", lambda flights: flights)
+        if tick := advance_clock(tables, batch_reports, lateness):
+            _advance_flights(tables, batch_reports, tick, "flights", lambda flights: flights, lambda rows: rows)
 
     usable = lateness.timely(history_reports(reports.select(*FIX_COLUMNS, "callsign")))
     return commit_each_batch(usable, schedule, store, apply)
@@ -111,12 +144,11 @@ def maintain_warehouse(
     def apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
         if STREAM_STATE not in tables.tables and not open_flights(tables).isEmpty():
             raise ValueError("A stream cannot continue flights that a batch job has opened; end those first")
-        batch_reports, clock = advance_clock(tables, batch_reports, lateness)
-        if not clock:
-            return
-        fold_reports(tables, batch_reports, by_event_time=True, keep=~is_silent(clock.newest_ts))
-        dim = tables.read("dim_aircrafts")
-        _advance_flights(tables, batch_reports, clock, "flight_sessions", lambda flights: as_sessions(flights, dim))
+        if tick := advance_clock(tables, batch_reports, lateness):
+            fold_reports(tables, batch_reports, by_event_time=True, keep=~is_silent(tick.now.newest_ts))
+            dim = tables.read("dim_aircrafts")
+            as_rows, as_flights = partial(as_sessions, dim=dim), partial(_by_transponder, dim=dim)
+            _advance_flights(tables, batch_reports, tick, "flight_sessions", as_rows, as_flights)
 
     fitted = {
         "callsign": F.when(width_problem("callsign_too_long").isNull(), F.col("callsign")),
@@ -129,8 +161,8 @@ def maintain_warehouse(
 def stream_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the history job over a dataset's reports and list every waypoint of every stored flight."""
     feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "callsign"])
-    store, lateness = TableStore(spark, feed.output), feed.lateness()
-    feed.play(lambda reports: maintain_flight_history(reports, store, feed.schedule, lateness))
+    store = TableStore(spark, feed.output)
+    feed.play(lambda reports: maintain_flight_history(reports, store, feed.schedule))
     return (
         store.read("flights")
         .select("icao24", "start_ts", "end_ts", F.posexplode("route_waypoints").alias("place", "point"))
@@ -141,8 +173,8 @@ def stream_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty warehouse from a dataset's topic and sum up what its three tables say of each aircraft."""
     topic = Recording(spark, data_dir, "topic_messages")
-    store, lateness = create_tables(spark, topic.output), topic.lateness()
-    topic.play(lambda messages: maintain_warehouse(received_reports(messages), store, topic.schedule, lateness))
+    store = create_tables(spark, topic.output)
+    topic.play(lambda messages: maintain_warehouse(received_reports(messages), store, topic.schedule))
     tables = store.snapshot()
     history = (
         tables.read("flight_sessions")

@@ -11,7 +11,6 @@ from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.replay import MIN_SLICES, Replay, even_slices
 from skyledger.streaming.batches import Schedule
-from skyledger.streaming.clock import Lateness
 
 # The column that gives each feed's order of arrival, and the kind of files that it arrives in.
 FEEDS = {
@@ -40,10 +39,6 @@ class Recording:
         self.folder = BatchFolder(spark, self._files.fresh_path(self.workspace), rows.schema, file_format)
         self.replay = Replay(rows, self.folder, even_slices(rows, order, min_slices))
 
-    def lateness(self) -> Lateness:
-        """The usual lateness limit, with as much slack as this recording's arrival times need."""
-        return Lateness(arrival_slack_s=self.replay.arrival_disorder_s())
-
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:
         """Run a job that follows `folder` over the whole feed, and then remove the played copy.
 

@@ -17,7 +17,7 @@ from skyledger.schemas import DOUBLE, FIX_COLUMNS, INSTANT, LONG, TEXT, record
 from skyledger.sources.dataset import read_table
 from skyledger.sources.store import TableStore, Transaction
 from skyledger.streaming.batches import BatchId, Schedule, commit_each_batch
-from skyledger.streaming.clock import Lateness, advance_clock, saved_clock
+from skyledger.streaming.clock import Lateness, advance_clock, log_reports, logged_reports
 from skyledger.streaming.recordings import Recording
 
 WINDOW_S = 900
@@ -69,18 +69,26 @@ def maintain_traffic_windows(
 
     The windows that a late report can still reach are recomputed in each batch from `recent_reports`, in
     which replays count once. A window that none can reach any more is appended and its reports are forgotten.
+    A straggler reopens the windows from its own time on.
     """
     with store.transaction() as tables:
         tables.create(WINDOW_TABLES)
 
     def apply(tables: Transaction, batch_reports: DataFrame, _: BatchId) -> None:
-        before, start = saved_clock(tables), F.col("window_start_ts")
-        batch_reports, clock = advance_clock(tables, batch_reports, lateness)
-        if not clock:
+        tick, start = advance_clock(tables, batch_reports, lateness), F.col("window_start_ts")
+        if not tick:
             return
-        known = tables.read("recent_reports").unionByName(batch_reports.drop("received_at")).distinct()
-        windows, closed_through = window_figures(known, boxes), clock.horizon - WINDOW_S
-        with cached(windows.where(start > before.horizon - WINDOW_S) if before else windows) as unsettled:
+        earlier = tables.read("recent_reports")
+        may_change = start > tick.before.horizon - WINDOW_S if tick.before else F.lit(True)
+        if tick.straggler_ts is not None:
+            earlier = logged_reports(tables, tick.straggler_ts - WINDOW_S).drop("received_at")
+            may_change = start > tick.straggler_ts - WINDOW_S
+            reopened = tables.read("traffic_windows").where(may_change).select(start).distinct()
+            tables.append("traffic_windows", tables.take_out("traffic_windows", reopened))
+        log_reports(tables, batch_reports)
+        known = earlier.unionByName(batch_reports.drop("received_at")).distinct()
+        closed_through = tick.now.horizon - WINDOW_S
+        with cached(window_figures(known, boxes).where(may_change)) as unsettled:
             tables.append("traffic_windows", unsettled.where(start <= closed_through))
             tables.replace_part("traffic_windows", "open", unsettled.where(start > closed_through))
         tables.replace("recent_reports", known.where(F.col("time_position") > closed_through))
@@ -134,8 +142,8 @@ def maintain_country_traffic(
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's reports and return the 15-minute figures of each watch box, every 5 minutes."""
     feed = Recording(spark, data_dir, "position_reports", [*FIX_COLUMNS, "velocity"])
-    boxes, store, lateness = read_table(spark, data_dir, "watch_boxes"), TableStore(spark, feed.output), feed.lateness()
-    feed.play(lambda reports: maintain_traffic_windows(reports, boxes, store, feed.schedule, lateness))
+    boxes, store = read_table(spark, data_dir, "watch_boxes"), TableStore(spark, feed.output)
+    feed.play(lambda reports: maintain_traffic_windows(reports, boxes, store, feed.schedule))
     return store.read("traffic_windows")
 
 

@@ -15,6 +15,7 @@ from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore, retry_on_conflict
 from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from skyledger.streaming.batches import with_numeric_seq
 from tests.builders import frame, instant, values
 
 NUMBERS = record(n=LONG, required=("n",))
@@ -140,8 +141,7 @@ def test_a_folder_topic_numbers_messages_in_order_of_publication(spark, tmp_path
     topic.publish(frame(OUTGOING, [(7, 0, "a", b"3"), (5, 1, "a", b"2"), (5, 0, None, b"1")]), "first")
     topic.publish(frame(OUTGOING, []), "empty")
     topic.publish(frame(OUTGOING, [(6, 0, "a", b"4")]), "late")
-    published = dict(values(topic.folder.read(), "seq", "payload"))
-    assert list(published.values()) == [b"1", b"2", b"3", b"4"]
+    assert values(topic.folder.read(), "seq", "payload") == [(0, b"1"), (1, b"2"), (2, b"3"), (3, b"4")]
 
 
 def test_a_kafka_topic_hands_its_settings_to_the_connector(spark):
@@ -164,8 +164,9 @@ def test_kafka_records_keep_each_aircrafts_order():
     assert all(dict(sent.headers) == {"poll_id": sent.value, "vector_index": b"0"} for sent in records)
 
 
-def test_kafka_offsets_become_a_unique_rising_seq():
-    records = [(partition, offset, instant(9), bytes([partition, offset])) for partition in (0, 1) for offset in (1, 0)]
+def test_the_later_message_wins_across_unevenly_filled_partitions():
+    records = [(1, 6, instant(189), b"4"), (0, 2**62, instant(9), b"1"), (1, 5, instant(189), b"3")]
+    records += [(0, 2**62 + 1, instant(189), b"2")]
     found = from_kafka_records(frame("partition int, offset long, timestamp timestamp, value binary", records))
-    payloads = list(dict(values(found, "seq", "payload")).values())
-    assert payloads == [bytes([0, 0]), bytes([1, 0]), bytes([0, 1]), bytes([1, 1])]
+    assert values(with_numeric_seq(found, 0), "seq", "payload") == [(0, b"1"), (1, b"2"), (2, b"3"), (3, b"4")]
+    assert min(values(with_numeric_seq(found, 1), "seq")) > 3

@@ -26,6 +26,9 @@ from tests.builders import aircraft, contents, flight, frame, message, report, t
 
 BOXES = [(1, "home", 46.0, 48.0, 7.0, 9.0)]
 
+# The last of these reports is 3,500 s old on arrival, and comes 1,000 s out of turn.
+*BEFORE_STRAGGLER, STRAGGLER = report(1, time=4400), report(2, "b", 10_000), report(3, time=5500, received=9000)
+
 
 class Feed:
     """A growing folder of rows, with the checkpoint and the output location of the job that follows it."""
@@ -131,12 +134,46 @@ def test_reports_from_the_future_can_be_kept_off_the_clock():
     assert values(Lateness().timely(rows), "seq") == [1, 2, 3]
 
 
-def test_a_report_from_behind_the_horizon_is_kept_aside(spark, feed):
+def test_a_straggler_reopens_and_joins_settled_flights(spark, feed):
     store = TableStore(spark, feed.output)
-    for row in (report(1, time=9000), report(2, time=100)):
-        feed.send(lambda stream: maintain_flight_history(stream, store, feed.schedule), row)
-    assert values(store.read("flights"), "start_ts") == [9000]
-    assert values(store.read("stragglers"), "seq") == [2]
+    settled = [*track(100, 350, 500, 2500), report(5, "b", 300), report(6, time=20_000)]
+    for rows in (settled, track(0, 1500, first_seq=10, received=3500)):
+        feed.send(lambda stream: maintain_flight_history(stream, store, feed.schedule), *rows)
+    assert values(store.read("flights"), "icao24", "end_ts", "route_waypoints.ts") == [
+        ("a1", None, [20_000]),
+        ("a1", 2500, [0, 350, 1500, 2500]),
+        ("b", 300, [300]),
+    ]
+
+
+def test_a_straggler_reaches_the_warehouse(feed):
+    store = warehouse(feed.output)
+    for rows in (BEFORE_STRAGGLER, [STRAGGLER]):
+        feed.send(lambda stream: maintain_warehouse(stream, store, feed.schedule), *rows)
+    assert values(store.read("flight_sessions"), "route_waypoints.ts") == [[4400, 5500], [10_000]]
+
+
+def test_a_straggler_is_appended_unless_it_is_a_copy(spark, feed):
+    for rows in (BEFORE_STRAGGLER, [STRAGGLER, report(4, time=4400)]):
+        feed.send(lambda stream: append_distinct_positions(stream, feed.output, feed.schedule), *rows)
+    assert values(BatchFolder(spark, feed.output, POSITIONS).read(), "seq") == [1, 2, 3]
+
+
+def test_a_straggler_retracts_an_alert_and_raises_its_own(spark, feed):
+    watch = SilenceWatch(spark, feed.output)
+    for rows in (BEFORE_STRAGGLER, [STRAGGLER]):
+        feed.send(lambda stream: watch.start(stream, feed.schedule), *rows)
+    watch.finish()
+    assert values(watch.retractions.read(), "last_contact_ts") == [4400]
+    assert values(watch.standing_alerts(), "last_contact_ts") == [5500]
+
+
+def test_a_straggler_counts_in_windows_that_were_closed(spark, feed):
+    store, boxes = TableStore(spark, feed.output), frame(WATCH_BOXES, BOXES)
+    for rows in ([*BEFORE_STRAGGLER, report(4, "c", 5000)], [STRAGGLER]):
+        feed.send(lambda stream: maintain_traffic_windows(stream, boxes, store, feed.schedule), *rows)
+    early = values(store.read("traffic_windows").where("window_start_ts < 9000"), "window_start_ts", "aircraft")
+    assert early == [(3600, 1), (3900, 1), (4200, 2), (4500, 1), (4800, 2), (5100, 1), (5400, 1)]
 
 
 def test_an_aircraft_has_a_status_exactly_while_its_flight_is_open(feed):
@@ -166,9 +203,9 @@ def test_copies_are_dropped_across_restarts_and_then_forgotten(spark, feed):
 
     feed.send(job, report(1), report(2), report(3, "future", 900_000, received=4600))
     feed.send(job, report(4, received=4600.5), report(5, received=4600.5, latitude=46.0))
-    last = feed.send(job, report(6, time=20_000))
+    feed.send(job, report(6, time=20_000))
     assert values(BatchFolder(spark, feed.output, POSITIONS).read(), "seq") == [1, 3, 5, 6]
-    assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert values(TableStore(spark, f"{feed.output}/_state").read("recent_positions"), "seq") == [3, 6]
 
 
 def test_an_alert_waits_until_no_late_report_can_fill_the_silence(spark, feed):
