@@ -1,6 +1,6 @@
 """Building and maintaining the flight table in batch.
 
-Closed flights are the bulk of the table and never change, so they are appended. The jobs that run every
+Closed flights are the bulk of the table and rarely change, so they are appended. The jobs that run every
 few minutes read and rewrite only the other parts, which after their first run hold just the open flights.
 """
 
@@ -8,22 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.routes import last_of
+from skyledger.functions.times import utc_date
 from skyledger.jobs.warehouse import add_unseen_aircraft, fork_warehouse
 from skyledger.operators.aircraft import first_per_aircraft
-from skyledger.operators.flights import (
-    as_points,
-    as_sessions,
-    build_routes,
-    history_reports,
-    merge_points,
-    sessionize,
-    thin_waypoints,
-    with_end,
-)
+from skyledger.operators.flights import as_sessions, flights_of, history_reports, sessionize, with_end
 from skyledger.operators.reports import check_widths
-from skyledger.operators.sessions import apply_extensions, close_flights, is_open, route_extensions
+from skyledger.operators.sessions import apply_extensions, close_flights, is_open, join_with_stored, route_extensions
 from skyledger.plans.joins import join_lookup
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import cached, materialize
 from skyledger.rules import FLIGHT_GAP_S
 from skyledger.sources.dataset import SNAPSHOT_TS, read_table
 from skyledger.sources.store import Snapshot, TableStore, Transaction
@@ -58,19 +50,31 @@ def replace_open_flights(tables: Transaction, flights: DataFrame) -> None:
     tables.replace_part("flight_sessions", ACTIVE_PART, flights.where(is_open()))
 
 
+def replace_flights(tables: Transaction, superseded: DataFrame, flights: DataFrame) -> None:
+    """Store `flights` instead of those with a superseded `session_uuid`. Parts without any are not rewritten."""
+    _refuse_streamed_history(tables)
+    with cached(tables.take_out("flight_sessions", superseded.select("session_uuid")).unionByName(flights)) as rows:
+        tables.append_days("flight_sessions", rows.where(~is_open()), utc_date(F.col("end_time")))
+        still_open = tables.read("flight_sessions", [ACTIVE_PART]).unionByName(rows.where(is_open()))
+        tables.replace_part("flight_sessions", ACTIVE_PART, still_open)
+
+
 def backfill_flights(store: TableStore, reports: DataFrame) -> DataFrame:
-    """Store the flights of a report archive, registering unknown aircraft, and return those flights.
+    """Store the flights of some archived reports, registering unknown aircraft, and return those flights.
 
-    A flight's id follows from its transponder and start, so a rerun replaces it instead of adding a copy.
+    They take the place of the stored flights that they overlap or continue. So a rerun adds no copy, even
+    with late reports, and an archive can be loaded day by day.
     """
     _refuse_streamed_history(store.snapshot())
     usable, _ = check_widths(history_reports(reports))
-    flights = materialize(build_routes(thin_waypoints(merge_points(as_points(usable).distinct()))))
+    flights = materialize(flights_of(usable))
     flights = with_end(flights, newest_ts=flights.agg(F.max("last_ts")).scalar())
     with store.transaction() as tables:
         add_unseen_aircraft(tables, first_per_aircraft(usable))
-        others = tables.read("flight_sessions").join(flights, "session_uuid", "left_anti")
-        tables.replace("flight_sessions", others.unionByName(as_sessions(flights, tables.read("dim_aircrafts"))))
+        dim, joined, superseded = tables.read("dim_aircrafts"), flights, flights
+        if tables.parts("flight_sessions"):
+            joined, superseded = join_with_stored(flights, dim, tables.read("flight_sessions"))
+        replace_flights(tables, superseded, as_sessions(joined, dim))
     return flights
 
 

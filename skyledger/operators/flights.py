@@ -10,6 +10,7 @@ from skyledger.operators.reports import distinct_reports, having
 from skyledger.operators.tracks import BLOCK_SPAN_S, blocked_track_order, first_per_second, is_long_gap
 from skyledger.plans.ordering import RowOrder
 from skyledger.plans.runs import RunTotal, collapse_runs, number_runs
+from skyledger.plans.scratch import materialize
 from skyledger.plans.thinning import mark_spaced
 from skyledger.rules import CALLSIGN_WIDTH, FLIGHT_GAP_S, WAYPOINT_SPACING_S
 
@@ -26,9 +27,10 @@ def as_points(reports: DataFrame) -> DataFrame:
     return stripped.select("icao24", "time_position", "seq", "latitude", "longitude", naming.alias("naming"))
 
 
-def merge_points(points: DataFrame) -> DataFrame:
+def merge_points(points: DataFrame, *, skip_replays: bool = False) -> DataFrame:
     """One point per aircraft and second: the first position, the first naming, the number of `reports`."""
-    also = [F.min("naming").alias("naming"), F.count("*").alias("reports")]
+    reports = F.count_distinct("seq") if skip_replays else F.count("*")
+    also = [F.min("naming").alias("naming"), reports.alias("reports")]
     return first_per_second(points, "latitude", "longitude", also=also)
 
 
@@ -68,6 +70,22 @@ def build_routes(thinned: DataFrame, gap_s: int = FLIGHT_GAP_S) -> DataFrame:
     )
 
 
+def flights_of(reports: DataFrame) -> DataFrame:
+    """The flights of `history_reports`, as `build_routes` gives them. A replayed report counts once."""
+    return build_routes(thin_waypoints(merge_points(as_points(reports), skip_replays=True)))
+
+
+def merged_routes(members: DataFrame, min_gap_s: int = WAYPOINT_SPACING_S) -> DataFrame:
+    """Each `chain` with `route_waypoints` thinned from all its members' `route`.
+
+    Of waypoints at the same second, that of the lowest `precedence` counts, and then the first in its list.
+    """
+    points = members.select("chain", "precedence", F.posexplode("route").alias("place", "point"))
+    firsts = points.groupBy("chain", "point.ts").agg(F.min_by("point", F.struct("precedence", "place")).alias("point"))
+    kept = mark_spaced(firsts, "chain", "ts", min_gap_s, BLOCK_SPAN_S, "is_waypoint").where("is_waypoint")
+    return kept.groupBy("chain").agg(F.sort_array(F.collect_list("point")).alias("route_waypoints"))
+
+
 def with_end(flights: DataFrame, newest_ts: Column, gap_s: int = FLIGHT_GAP_S) -> DataFrame:
     """Add `end_ts`: null while a flight is open, its `last_ts` once the feed has moved on without it."""
     last = F.col("last_ts")
@@ -90,9 +108,11 @@ def sessionize(reports: DataFrame, gap_s: int = FLIGHT_GAP_S, min_gap_s: int = W
     """Label each report with its `gap_s`, its aircraft's `flight_no`, its `point_no` and `is_waypoint`."""
     if gap_s < min_gap_s:
         raise ValueError("The gap between flights may not be shorter than the gap between waypoints")
-    usable, time = history_reports(reports), F.col("time_position")
+    # The archive is scanned once. All further passes read these three columns.
+    usable = materialize(distinct_reports(history_reports(reports), "icao24", "time_position"))
+    time = F.col("time_position")
     numbered = number_runs(
-        distinct_reports(usable, "icao24", "time_position"),
+        usable,
         RowOrder.sampled(usable, ["icao24"], ["time_position", "seq"]),
         state=time,
         breaks=lambda earlier, later: is_long_gap(earlier, later, gap_s),

@@ -42,9 +42,14 @@ def drop_unkeyed(reports: DataFrame) -> DataFrame:
     return having(reports, "icao24")
 
 
+def is_timely(lateness_s: int = LATENESS_S) -> Column:
+    """Whether a report was at most `lateness_s` old when it arrived; null if it has no time."""
+    return F.col("time_position") >= F.unix_seconds("received_at") - lateness_s
+
+
 def drop_late(reports: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Keep reports that have a time and were at most `lateness_s` old when they arrived."""
-    return reports.where(F.col("time_position") >= F.unix_seconds("received_at") - lateness_s)
+    """Keep the reports that are timely."""
+    return reports.where(is_timely(lateness_s))
 
 
 def within_box(reports: DataFrame, box: Box = HOME_BOX) -> DataFrame:

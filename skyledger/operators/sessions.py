@@ -1,15 +1,18 @@
-"""Reading, extending and ending the flights of the stored flight table."""
+"""Reading, extending, merging and ending the flights of the stored flight table."""
+
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import with_column_once
-from skyledger.functions.routes import first_of, last_of, route_or_empty, usable_waypoints, waypoint
-from skyledger.functions.text import name_based_uuid
+from skyledger.functions.routes import complete_waypoints, first_of, last_of, route_or_empty, usable_waypoints, waypoint
+from skyledger.functions.text import canonical_callsign, name_based_uuid
 from skyledger.operators.aircraft import aircraft_ids
-from skyledger.operators.flights import as_points, history_reports, merge_points, thin_waypoints
+from skyledger.operators.flights import as_points, history_reports, merge_points, merged_routes, thin_waypoints
 from skyledger.operators.status import is_silent
-from skyledger.operators.tracks import advancing_points
+from skyledger.operators.tracks import advancing_points, is_long_gap
+from skyledger.plans.intervals import with_chains
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import materialize
 from skyledger.rules import FLIGHT_GAP_S, WAYPOINT_SPACING_S
@@ -125,3 +128,66 @@ def apply_extensions(sessions: DataFrame, extensions: DataFrame, edition: int) -
         added.alias("route_waypoints"),
     )
     return extended.select(*FLIGHT_SESSIONS.names).unionByName(opened)
+
+
+def join_with_stored(flights: DataFrame, dim: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Newly built flights, each merged with the stored ones that it overlaps or continues, and the ids of those.
+
+    The route is thinned from the waypoints of both. So a flight that was rebuilt from all its reports keeps
+    exactly its new route, and one that was built from some loses nothing of the stored rest.
+    """
+    first, last = flights.agg(F.min("start_ts"), F.max("last_ts")).first()
+    start, end = F.unix_seconds("start_time"), F.unix_seconds("end_time")
+    last_seen = F.greatest(start, F.coalesce(end, F.array_max("route_waypoints.ts")))
+    stored = sessions.withColumns({"start_ts": start, "last_ts": last_seen, "end_ts": end})
+    stored = stored.where(~is_long_gap(F.col("last_ts"), F.lit(first)) & ~is_long_gap(F.lit(last), start))
+    both = flights.join(aircraft_ids(dim), "icao24").unionByName(stored, allowMissingColumns=True)
+    both = both.withColumn("precedence", F.struct(F.isnull("icao24").alias("is_stored"), "session_uuid"))
+    # A stored flight that has been closed is not continued by what merely follows it.
+    may_go_on = ~F.col("precedence.is_stored") | F.isnull("end_ts")
+    reach = F.coalesce(F.when(may_go_on, F.try_add("last_ts", F.lit(FLIGHT_GAP_S))), "last_ts")
+    both = both.withColumn("reach_ts", reach)
+    members = with_chains(both, ["aircraft_ref_id"], "start_ts", "reach_ts", "precedence", operator.lt)
+    named = F.when(F.isnotnull("callsign"), F.struct("start_ts", "precedence", "callsign"))
+    chains = members.groupBy("chain").agg(
+        F.max("icao24").alias("icao24"),
+        F.min(named)["callsign"].alias("callsign"),
+        F.min("start_ts").alias("start_ts"),
+        F.max(F.struct("last_ts", "end_ts"))["end_ts"].alias("end_ts"),
+    )
+    chains = materialize(chains.where(F.isnotnull("icao24")))
+    members = members.join(chains, "chain", "semi")
+    routes = merged_routes(members.withColumn("route", complete_waypoints(F.col("route_waypoints"))))
+    joined = chains.join(routes, "chain").withColumn("session_uuid", name_based_uuid(F.col("icao24"), F.col("start_ts")))
+    return joined, members.select("session_uuid")
+
+
+def merge_copies(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flights that stored copies merge into, and each copy's `session_uuid` with its `kept_uuid` and `copies`.
+
+    Closed flights are copies if they overlap, directly or through others, and have the same aircraft and the
+    same call sign but for case and spaces. The lowest id stays, over their whole time and with one route.
+    """
+    start, end = F.col("start_time"), F.col("end_time")
+    named = sessions.drop("route_waypoints").withColumn("name", canonical_callsign(F.col("callsign")))
+    lasting = named.where(F.isnotnull("name") & (end > start))
+    members = with_chains(lasting, ["aircraft_ref_id", "name"], "start_time", "end_time", "session_uuid", operator.le)
+    chains = members.groupBy("chain").agg(
+        F.min("session_uuid").alias("kept_uuid"),
+        F.count("*").alias("copies"),
+        F.min_by("callsign", "session_uuid").alias("callsign"),
+        F.min(start).alias("start_time"),
+        F.max(end).alias("end_time"),
+    )
+    chains = materialize(chains.where(F.col("copies") > 1))
+    copies = materialize(members.join(chains, "chain").select("session_uuid", "chain", "kept_uuid", "copies"))
+    routed = with_usable_route(sessions.join(copies, "session_uuid")).withColumn("precedence", F.col("session_uuid"))
+    merged = chains.join(merged_routes(routed), "chain", "left").select(
+        F.col("kept_uuid").alias("session_uuid"),
+        "chain.aircraft_ref_id",
+        "callsign",
+        start,
+        end,
+        route_or_empty(F.col("route_waypoints")).alias("route_waypoints"),
+    )
+    return merged, copies.drop("chain")

@@ -1,9 +1,13 @@
 """Overlaps between intervals, found without forming pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.ordering import RowOrder, following, max_before, with_lookups
+from skyledger.plans.runs import PairFunction
+from skyledger.plans.scratch import materialize
 
 
 def overlapping(intervals: DataFrame, key: str, start: str, end: str, tie_breaker: str) -> DataFrame:
@@ -19,3 +23,19 @@ def overlapping(intervals: DataFrame, key: str, start: str, end: str, tie_breake
         .where((F.col("latest_end") > F.col(start)) | (F.col("next_start") < F.col(end)))
         .select(*intervals.columns)
     )
+
+
+def with_chains(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, tie_breaker: str, breaks: PairFunction
+) -> DataFrame:
+    """Add `chain`, which the intervals of a key share if they are linked: the keys and the earliest start as `since`.
+
+    A chain ends where `breaks(latest end so far, next start)`. The result is a written table.
+    """
+    intervals = materialize(intervals)
+    order, reached = RowOrder.sampled(intervals, keys, [start, tie_breaker]), F.col("reached")
+    opening = F.when(reached.isNull() | breaks(reached, F.col(start)), F.col(start))
+    opened = with_lookups(intervals, order, reached=max_before(F.col(end))).withColumn("opening", opening)
+    chained = with_lookups(opened, order, opened_before=max_before(F.col("opening")))
+    chain = F.struct(*keys, F.coalesce("opening", "opened_before").alias("since"))
+    return materialize(chained.select(*intervals.columns, chain.alias("chain")))

@@ -98,8 +98,8 @@ def _kept_before(blocks: DataFrame, key: str, spacing: int, span: int) -> DataFr
         summaries.withColumn("starts_chain", starts_chain.cast("int"))
         .withColumn("chain_no", F.sum("starts_chain").over(rows_so_far(in_time)))
         .groupBy(key, "chain_no")
-        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "passages"))).alias("chain"))
-        .where(F.array_size("chain") > 1)
+        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "passages"))).alias("_chain"))
+        .where(F.array_size("_chain") > 1)
     )
 
     def cross(exits: Column, block: Column) -> Column:
@@ -107,6 +107,6 @@ def _kept_before(blocks: DataFrame, key: str, spacing: int, span: int) -> DataFr
         allowed = F.filter(block["passages"], lambda way: before.isNull() | (way["entry"] - before >= spacing))
         return F.array_append(exits, F.coalesce(F.get(allowed, 0)["exit"], before))
 
-    exits = F.aggregate("chain", F.array(F.lit(None).cast("long")), cross)
-    before_each = F.slice(exits, 1, F.array_size("chain")).alias("kept_before")
-    return chains.select(key, F.inline(F.arrays_zip(F.col("chain")[BLOCK].alias(BLOCK), before_each)))
+    exits = F.aggregate("_chain", F.array(F.lit(None).cast("long")), cross)
+    before_each = F.slice(exits, 1, F.array_size("_chain")).alias("kept_before")
+    return chains.select(key, F.inline(F.arrays_zip(F.col("_chain")[BLOCK].alias(BLOCK), before_each)))

@@ -3,8 +3,10 @@
 import pytest
 
 from skyledger.jobs.history import STREAM_STATE, backfill_flights, end_silent_flights, extend_routes, open_flights
+from skyledger.jobs.repairs import fold_late, merge_duplicates, store_timely_flights
 from skyledger.operators.flights import sessionize
 from skyledger.operators.tracks import BLOCK_SPAN_S, advancing_points, track_points, with_neighbours
+from skyledger.sources.store import TableStore
 from skyledger.streaming.history import RECENT_POINTS
 from tests.builders import aircraft, contents, flight, report, reports, status, track, values, warehouse
 
@@ -61,6 +63,55 @@ def test_a_backfill_registers_aircraft_and_can_be_repeated(tmp_path):
     assert contents(store) == before
 
 
+def test_a_backfill_replaces_what_it_supersedes_and_rewrites_no_other_day(tmp_path):
+    store, first_day = warehouse(tmp_path / "with space"), track(1000, 1300, 1600, 3500)
+    backfill_flights(store, reports(*first_day, *track(200_000, 900_000, first_seq=10)))
+    [other_day] = [path for path in store.read("flight_sessions").inputFiles() if "1970-01-03" in path]
+    backfill_flights(store, reports(*first_day, *track(900, 2500, first_seq=20)))
+    backfill_flights(store, reports(*track(900_100, 900_400, first_seq=30)))
+    assert values(store.read("flight_sessions"), *TIMES) == [
+        (900, 3500, [900, 1300, 1600, 2500, 3500]),
+        (200_000, 200_000, [200_000]),
+        (900_000, None, [900_000, 900_400]),
+    ]
+    assert other_day in store.read("flight_sessions").inputFiles()
+
+
+def test_late_reports_amend_join_and_add_flights_once(spark, tmp_path):
+    store, timely = TableStore(spark, str(tmp_path)), track(100, 350, 500, 2500, 9000, 20_000)
+    archive = reports(*timely, *track(0, 1500, 9100, 30_000, first_seq=10, received=90_000))
+    store_timely_flights(store, archive)
+    assert values(store.read("flight_history"), "route_waypoints.ts") == [[100, 500], [2500], [9000], [20_000]]
+    changes = fold_late(store, store.read("late_reports"), archive)
+    assert values(changes, "start_ts", "late_reports", "earlier_flights") == [(0, 2, 2), (9000, 1, 1), (30_000, 1, 0)]
+    assert values(store.read("flight_history"), "route_waypoints.ts", "reports") == [
+        ([0, 350, 1500, 2500], 6),
+        ([9000], 2),
+        ([20_000], 1),
+        ([30_000], 1),
+    ]
+    before = contents(store)
+    fold_late(store, store.read("late_reports"), archive)
+    assert contents(store) == before
+
+
+def test_a_chain_of_copies_becomes_one_flight(tmp_path):
+    def stored(uuid: str, start: int, end: int | None, callsign: str = "AAA1") -> dict:
+        return flight(uuid, 1, start, end, [(start, 47.0, 8.0), (start + 300, 47.0, 8.0)]) | {"callsign": callsign}
+
+    copies = [stored("b", 0, 400), stored("a", 350, 800, "aaa 1"), stored("c", 700, 1000)]
+    others = [stored("touching", 1000, 1300), stored("open", 10, None), stored("other", 20, 900, "BBB2")]
+    store = warehouse(tmp_path, flight_sessions=copies + others)
+    assert values(merge_duplicates(store)) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
+    assert values(store.read("flight_sessions"), "session_uuid", *TIMES) == [
+        ("a", 0, 1000, [0, 300, 650, 1000]),
+        ("open", 10, None, [10, 310]),
+        ("other", 20, 900, [20, 320]),
+        ("touching", 1000, 1300, [1000, 1300]),
+    ]
+    assert merge_duplicates(store).isEmpty()
+
+
 def test_routes_are_extended_in_arrival_order_and_only_once(tmp_path):
     store = warehouse(
         tmp_path,
