@@ -18,7 +18,7 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     parser = ArgumentParser(prog="skyledger", description="Aircraft tracking on Apache Spark.")
     commands = Commands(parser)
     streams.add_commands(commands, environment)
-    maintenance.add_commands(commands)
+    maintenance.add_commands(commands, environment)
     reading.add_commands(commands)
     return parser
 

@@ -15,11 +15,13 @@ PATHS = {
     "boxes": "Parquet table of watch boxes",
     "dataset": "folder with one <table>.parquet per feed and table",
     "dump": "folder with staged_aircrafts.parquet, staged_status.parquet and staged_sessions.parquet",
+    "history": "location of a flight history that is keyed by transponder",
     "landing": "folder in which the service's responses arrive as JSON lines",
     "location": "location of a warehouse, an archive or a stream's result tables",
     "messages": "Parquet file or folder of topic messages",
     "output": "folder for the results",
     "poll_log": "folder for each poll's outcome and number of messages",
+    "rejects": "location for the rows that break a rule",
     "reports": "Parquet file or folder of position reports, or the location of an archive",
     "requests": "Parquet table of deletion requests",
     "warehouse": "location of the warehouse",

@@ -2,18 +2,22 @@
 
 import time
 from argparse import Namespace
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cli.commands import Commands
+from skyledger.jobs.delivery import LiveDatabase
 from skyledger.jobs.exchange import merge_dump, read_dump, restore_dump
 from skyledger.jobs.feeds import archive_messages
 from skyledger.jobs.history import backfill_flights, end_silent_flights, extend_routes
 from skyledger.jobs.live import merge_into_live_table
+from skyledger.jobs.repairs import fold_late, merge_duplicates, store_timely_flights
 from skyledger.jobs.warehouse import create_tables, register_transponders, remove_aircraft
 from skyledger.rules import FLIGHT_GAP_S
-from skyledger.schemas import AIRCRAFT_DELETIONS, POSITION_REPORTS, TOPIC_MESSAGES
+from skyledger.schemas import AIRCRAFT_DELETIONS, POSITION_REPORTS, STAR_SCHEMA, TOPIC_MESSAGES
+from skyledger.sources.database import DatabaseSettings
 from skyledger.sources.dataset import read_parquet
 from skyledger.sources.store import TableStore
 
@@ -42,10 +46,26 @@ def _update_status(spark: SparkSession, settings: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, settings: Namespace) -> None:
-    """Build flights and their routes from a whole archive of reports."""
+    """Build flights and their routes from archived reports, in place of those that they supersede."""
     backfill_flights(TableStore(spark, settings.warehouse), _reports(spark, settings))
 
 
+def _build_history(spark: SparkSession, settings: Namespace) -> None:
+    """Store the flights of the timely reports by transponder, and keep the late reports aside."""
+    store_timely_flights(TableStore(spark, settings.history), _reports(spark, settings))
+
+
+def _fold_late(spark: SparkSession, settings: Namespace) -> None:
+    """Fold the reports that were kept aside into that history, rebuilding the flights that they touch."""
+    store = TableStore(spark, settings.history)
+    fold_late(store, store.read("late_reports"), _reports(spark, settings))
+
+
+def _merge_flights(spark: SparkSession, settings: Namespace) -> None:
+    """Merge the flights that are stored more than once."""
+    merge_duplicates(TableStore(spark, settings.warehouse))
+
+
 def _extend_routes(spark: SparkSession, settings: Namespace) -> None:
     """Add new reports to the routes of the open flights."""
     extend_routes(TableStore(spark, settings.warehouse), _reports(spark, settings))
@@ -71,19 +91,29 @@ def _merge(spark: SparkSession, settings: Namespace) -> None:
     merge_dump(TableStore(spark, settings.warehouse), read_dump(spark, settings.dump))
 
 
+def _publish(spark: SparkSession, settings: Namespace) -> None:
+    """Copy the whole warehouse into the relational database that the DB_* variables name."""
+    tables = TableStore(spark, settings.warehouse).snapshot()
+    database = LiveDatabase(spark, DatabaseSettings.from_environment(settings.environment))
+    database.load({table: tables.read(table) for table in STAR_SCHEMA}, TableStore(spark, settings.rejects))
+
+
 def _archive(spark: SparkSession, settings: Namespace) -> None:
     """Store recorded messages as typed reports by arrival day, replacing the days that they cover."""
     messages = read_parquet(spark, settings.messages, TOPIC_MESSAGES)
     archive_messages(TableStore(spark, settings.archive), messages, settings.day)
 
 
-def add_commands(commands: Commands) -> None:
+def add_commands(commands: Commands, environment: Mapping[str, str]) -> None:
     """Add the batch commands."""
     commands.add_committing("init", _init, "warehouse")
     commands.add_committing("register", _register, "warehouse", "reports")
     update = commands.add_committing("update-status", _update_status, "warehouse", "reports")
     update.add_argument("--by-event-time", action="store_true", help="the newest report wins, not the last to arrive")
     commands.add_committing("backfill", _backfill, "warehouse", "reports")
+    commands.add_committing("build-history", _build_history, "history", "reports")
+    commands.add_committing("fold-late", _fold_late, "history", "reports")
+    commands.add_committing("merge-flights", _merge_flights, "warehouse")
     commands.add_committing("extend-routes", _extend_routes, "warehouse", "reports")
     ending = commands.add_committing("end-flights", _end_flights, "warehouse")
     ending.add_argument("--as-of", type=int, default=int(time.time()), help="Unix second to judge at (now)")
@@ -91,5 +121,6 @@ def add_commands(commands: Commands) -> None:
     commands.add_committing("delete-aircraft", _delete_aircraft, "warehouse", "requests")
     commands.add_committing("restore", _restore, "warehouse", "dump")
     commands.add_committing("merge", _merge, "warehouse", "dump")
+    commands.add_committing("publish", _publish, "warehouse", "rejects").set_defaults(environment=environment)
     archive = commands.add_committing("archive", _archive, "archive", "messages")
     archive.add_argument("--day", type=date.fromisoformat, help="load only this UTC date")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.cli.commands import Commands, Handler
 from skyledger.jobs.delivery import LiveDatabase
 from skyledger.jobs.warehouse import create_tables
-from skyledger.rules import FLIGHT_GAP_S, HOME_BOX, POLL_INTERVAL_S, Box
+from skyledger.rules import HOME_BOX, POLL_INTERVAL_S, Box
 from skyledger.schemas import WATCH_BOXES
 from skyledger.sources.database import DatabaseSettings
 from skyledger.sources.dataset import read_parquet
@@ -95,7 +95,7 @@ def _process_history(spark: SparkSession, settings: Namespace) -> None:
 def _deliver(spark: SparkSession, settings: Namespace) -> None:
     """Fold the topic into the live tables of the relational database that the DB_* variables name."""
     database = LiveDatabase(spark, DatabaseSettings.from_environment(settings.environment))
-    _follow(maintain_live_database(_reports(spark, settings), database, _schedule(settings)))
+    _follow(maintain_live_database(_reports(spark, settings), database, _schedule(settings), settings.rejects))
 
 
 def _record(spark: SparkSession, settings: Namespace) -> None:
@@ -172,8 +172,8 @@ def add_commands(commands: Commands, environment: Mapping[str, str]) -> None:
         limits, usual = consumer(name, run, *paths).add_argument_group("event time, in seconds"), Lateness()
         for option, default, meaning in (
             ("--lateness", usual.limit_s, "greatest age of a report on arrival"),
-            ("--arrival-slack", usual.arrival_slack_s, "how far a partition of the topic may lag"),
-            ("--lead", FLIGHT_GAP_S // 2, "how far a report may be dated after its arrival"),
+            ("--arrival-slack", usual.arrival_slack_s, "lag between partitions of the topic that costs no extra work"),
+            ("--lead", usual.lead_s, "if given, ignore reports dated more than this after their arrival"),
         ):
             limits.add_argument(option, type=int, default=default, help=f"{meaning} (%(default)s)")
 
@@ -186,7 +186,9 @@ def add_commands(commands: Commands, environment: Mapping[str, str]) -> None:
     )
     producer("track", _track, "landing", "warehouse")
     event_time_consumer("process-history", _process_history, "warehouse")
-    consumer("deliver", _deliver).set_defaults(environment=environment)
+    delivery = consumer("deliver", _deliver)
+    delivery.add_argument("--rejects", help="folder for over-wide reports, instead of one in the checkpoint")
+    delivery.set_defaults(environment=environment)
     consumer("record", _record, "output")
     event_time_consumer("watch-flights", _watch_flights, "output")
     event_time_consumer("watch-positions", _watch_positions, "output")

@@ -1,6 +1,6 @@
 """Batch jobs that load and maintain tables. Each name exported here runs one of them on a dataset."""
 
-from skyledger.jobs.delivery import upsert_live_tables_to_database
+from skyledger.jobs.delivery import publish_warehouse_to_database, upsert_live_tables_to_database
 from skyledger.jobs.exchange import (
     export_routes_json,
     find_key_violations,
@@ -29,6 +29,7 @@ from skyledger.jobs.live import (
     upsert_live_status,
     upsert_live_status_by_event_time,
 )
+from skyledger.jobs.repairs import fold_late_reports, merge_duplicate_flights
 from skyledger.jobs.reports import (
     batch_counts,
     clean_reports,
@@ -62,9 +63,12 @@ __all__ = [
     "extend_open_routes",
     "find_key_violations",
     "find_orphans",
+    "fold_late_reports",
     "import_routes_json",
     "load_staged_tables",
+    "merge_duplicate_flights",
     "merge_staged_tables",
+    "publish_warehouse_to_database",
     "quarantine_reports",
     "rebuild_live_view",
     "reconcile_aircraft_dimensions",

@@ -46,6 +46,10 @@ def _count_reports(reports: DataFrame) -> Row:
     return reports.agg(F.count("*"), F.count(problem), F.count_if(storable)).first()
 
 
+def _too_wide(reports: DataFrame) -> DataFrame:
+    return having(reports.withColumn("reason", batch_breaking_problem()), "reason")
+
+
 def apply_batch(tables: Transaction, reports: DataFrame, batch: BatchId, on_error: OnError = "quarantine") -> None:
     """Fold one batch of positioned reports into the live tables. An empty batch writes nothing.
 
@@ -57,7 +61,7 @@ def apply_batch(tables: Transaction, reports: DataFrame, batch: BatchId, on_erro
     stored = 0 if rejected and on_error == "skip" else storable
     tables.create(SIDE_TABLES)
     if rejected:
-        tables.append("rejected_reports", having(reports.withColumn("reason", batch_breaking_problem()), "reason"))
+        tables.append("rejected_reports", _too_wide(reports))
     if stored:
         fold_reports(tables, storable_reports(reports))
     entry = zip(SIDE_TABLES["batch_log"].names, (*batch, received, rejected, stored), strict=True)
@@ -73,14 +77,20 @@ def maintain_live_tables(
     return commit_each_batch(drop_null_positions(reports), schedule, store, partial(apply_batch, on_error=on_error))
 
 
-def maintain_live_database(reports: DataFrame, database: LiveDatabase, schedule: Schedule) -> StreamingQuery:
+def maintain_live_database(
+    reports: DataFrame, database: LiveDatabase, schedule: Schedule, rejects: str | None = None
+) -> StreamingQuery:
     """Start keeping the two live tables of a relational database up to date from a stream of reports.
 
-    Reports that are too wide are left out and counted in the log.
+    Reports that are too wide go to the folder `rejects` with a reason; by default it lies in the checkpoint.
     """
+    rejects = rejects or f"{schedule.checkpoint}/rejected_reports"
+    set_aside = BatchFolder(reports.sparkSession, rejects, SIDE_TABLES["rejected_reports"])
 
     def handle(batch_reports: DataFrame, batch: BatchId) -> None:
         received, rejected, stored = _count_reports(batch_reports)
+        if rejected:
+            set_aside.append(_too_wide(batch_reports), batch.token)
         if stored:
             database.deliver(batch_reports)
         log.info("Batch %d: %d reports received, %d rejected, %d stored", batch.number, received, rejected, stored)
