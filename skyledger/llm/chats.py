@@ -205,7 +205,8 @@ def _chained_parts(turns: DataFrame, repairer: Repairer, max_turns: int) -> Data
             (part == F.size(states) - 2).alias("is_last"),
         ),
     )
-    return parts.join(chains.withColumn("states", states_between("chain")).select("key", F.inline(bounds)), ["key", "part"])
+    chosen = chains.withColumn("states", states_between("chain")).select("key", F.inline(bounds))
+    return parts.join(chosen, ["key", "part"])
 
 
 def format_chats(

@@ -155,7 +155,8 @@ def _with_hits(
         passes = (docs.select(digest.alias(key), hits(shard).alias(more)) for shard in others)
         tables = [materialize(rows.where(F.size(F.col(more)["spans"]) > 0)) for rows in passes]
         gathered = reduce(DataFrame.union, tables).groupBy(key).agg(F.collect_set(more).alias(more))
-        scanned = join_lookup(scanned.withColumn(key, digest), gathered, [key], "left", spread_by=F.spark_partition_id())
+        keyed = scanned.withColumn(key, digest)
+        scanned = join_lookup(keyed, gathered, [key], "left", spread_by=F.spark_partition_id())
         for field in _LISTS:
             joined = F.concat(found[field], F.coalesce(F.flatten(F.col(more)[field]), F.array()))
             found[field] = F.array_distinct(joined) if field == "item_ids" else merged(joined)

@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ class _Subwords:
         sizes = group_sums(group_sums((self.buckets > 0).sum(axis=0), self.offsets)[self.words], self.text_offsets)
         return group_sums(by_word.take(self.words, axis=0), self.text_offsets) / np.maximum(sizes, 1)[:, None], sizes
 
-    def passages(self, texts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    def passages(self, texts: np.ndarray, random: Generator) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of one random passage of each of these texts end to end, and how many each has."""
         available = np.diff(self.text_offsets)[texts]
         lengths = np.minimum((_LONGEST_PASSAGE ** random.random(len(texts))).astype(int), available)
@@ -105,7 +106,7 @@ class LanguageModel:
         return group_sums(self._embeddings.take(buckets, axis=0), offsets_of(sizes)) / sizes[:, None]
 
     def _descend(
-        self, subwords: _Subwords, labels: np.ndarray, texts: np.ndarray, settings: Training, random: np.random.Generator
+        self, subwords: _Subwords, labels: np.ndarray, texts: np.ndarray, settings: Training, random: Generator
     ) -> None:
         """Minimise the cross-entropy in small random batches, at a rate that falls to zero."""
         for rate in np.linspace(settings.learning_rate, 0, settings.steps_per_language * len(self.languages)):

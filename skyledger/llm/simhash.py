@@ -97,7 +97,8 @@ def _tiles(fingerprints: DataFrame, radius: int, block_size: int) -> DataFrame:
     entries = entries.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1)))))
     own = F.pmod(F.hash("fingerprint"), blocks)
     other = (own + F.col("step")) % blocks
-    entries = entries.select("fingerprint", "mask", (F.least(own, other) * blocks + F.greatest(own, other)).alias("pair"))
+    pair = F.least(own, other) * blocks + F.greatest(own, other)
+    entries = entries.select("fingerprint", "mask", pair.alias("pair"))
     # The tile is computed again after the shuffle, as its random bits would not compress.
     tile = F.xxhash64(bucket, "pair")
     return entries.repartition(tile).select(tile.alias("tile"), "fingerprint").sortWithinPartitions("tile")

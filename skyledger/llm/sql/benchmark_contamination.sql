@@ -16,7 +16,8 @@ WITH texts AS (
     SELECT doc.line, item.id::VARCHAR AS item_id, unnest(range(doc.first, doc.first + doc.width)) AS word
     FROM windows doc JOIN windows item USING (wording) WHERE item.is_item AND NOT doc.is_item
 )
-SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM split LEFT JOIN hits USING (line) WHERE NOT is_item GROUP BY line, id

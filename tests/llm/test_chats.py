@@ -54,7 +54,8 @@ def test_a_conversation_in_parts_is_repaired_as_it_is_in_one_piece():
     chance = random.Random(1)
     turns = conversations(*("".join(chance.choices("suuuaaat??", k=length)) for length in (3, 7, 8, 50, 400)))
     rules, joined = Rules(must_end_with_reply=True), {}
-    for conv_id, _, size, text in values(format_chats(turns, rules, max_turns=7), "conv_id", "part", "n_turns", "rendered"):
+    parts = format_chats(turns, rules, max_turns=7)
+    for conv_id, _, size, text in values(parts, "conv_id", "part", "n_turns", "rendered"):
         assert size <= 7
         joined[conv_id] = joined.get(conv_id, "") + text
     assert joined == dict(values(format_chats(turns, rules), "conv_id", "rendered"))

@@ -45,7 +45,8 @@ def discovered(texts: list[str], settings: Bootstrap = Bootstrap()) -> set[tuple
 
 def test_known_formats_equal_plain_regular_expressions(spark, recordings, tmp_path):
     chance = random.Random(1)
-    parts = [*"@.-+_ (é😀\n", "a@b.c", "x", "1.2.3.4", "256", "0000000000007", "4111 1111 1111 1111", "+1 (555) 010", "99"]
+    parts = [*"@.-+_ (é😀\n", "a@b.c", "x", "1.2.3.4", "256", "0000000000007"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010", "99"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(3000)]
     texts += [*ODD_TEXTS, *recorded_texts(recordings / "sf0.01")]
     rows = by_id(queries.personal_data_spans(spark, write_dataset(tmp_path, documents=documents(texts))))

@@ -72,6 +72,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids():
         (3, "", "en", "d", 1),
     ]
     docs = frame(DOCUMENTS, rows)
-    assert values(simhash.drop_near_duplicates(docs), "doc_id", "source") == [(None, "c"), (2, "d"), (7, None), (7, "a")]
+    kept = values(simhash.drop_near_duplicates(docs), "doc_id", "source")
+    assert kept == [(None, "c"), (2, "d"), (7, None), (7, "a")]
     groups = values(simhash.near_duplicate_groups(docs), "doc_id", "component_id")
     assert groups == [(None, None), (None, None), (None, 7), (2, 2), (3, 2), *[(7, 7)] * 4, (8, 7)]
