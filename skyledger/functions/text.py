@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.rules import FACTORY_CODE
+from skyledger.rules import FACTORY_CODE, SENT_CALLSIGN_LENGTH
 
 # Unicode white space and the separators U+001C to U+001F. Spark's plain `trim` removes only spaces.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
@@ -31,10 +31,15 @@ def canonical_callsign(callsign: Column) -> Column:
     return F.nullif(F.translate(callsign, f"{ascii_lowercase} ", ascii_uppercase), F.lit(""))
 
 
+def sent_callsign(callsign: Column) -> Column:
+    """A reported call sign in its canonical spelling, or null if it is blank or garbled."""
+    canonical = canonical_callsign(strip_edges(callsign))
+    return F.when(F.length(canonical) <= SENT_CALLSIGN_LENGTH, canonical)
+
+
 def sender_key(code: Column, callsign: Column) -> Column:
     """What tells aircraft apart: the transponder code, and for the shared factory code the call sign too."""
-    name = canonical_callsign(strip_edges(callsign))
-    return F.when(code == FACTORY_CODE, F.concat_ws(" ", code, name)).otherwise(code)
+    return F.when(code == FACTORY_CODE, F.concat_ws(" ", code, sent_callsign(callsign))).otherwise(code)
 
 
 def name_based_uuid(*parts: Column) -> Column:

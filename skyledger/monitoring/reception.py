@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import map_cell
-from skyledger.functions.text import canonical_callsign, sender_key, strip_edges
+from skyledger.functions.text import sender_key, sent_callsign
 from skyledger.operators.reports import having
 from skyledger.operators.tracks import is_long_gap, track_order, track_points, with_neighbours
 from skyledger.plans.intervals import overlapping
@@ -43,10 +43,9 @@ def flights_sharing_a_code(reports: DataFrame) -> DataFrame:
     """The flights, told apart by call sign, that were under way while another used the same transponder code.
 
     The warehouse keys on the code alone, so it takes such flights for one aircraft that jumps about. Case and
-    spaces make no different call sign. A flight of one point counts if it falls within another.
+    spaces make no different call sign, and a garbled one is none. A flight of one point counts too.
     """
-    callsign = canonical_callsign(strip_edges(F.col("callsign")))
-    named = reports.select("icao24", callsign.alias("callsign"), "time_position")
+    named = reports.select("icao24", sent_callsign(F.col("callsign")).alias("callsign"), "time_position")
     flights = collapse_runs(
         having(named, *named.columns).distinct(), track_order("callsign"), F.col("time_position"), is_long_gap
     )

@@ -1,13 +1,13 @@
 -- Per half-degree cell, the steps within flights that start there and those that took over 360 s.
 WITH senders AS (
-    SELECT *, CASE WHEN icao24 = '000000' THEN
-        translate(regexp_replace(callsign, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
-            'abcdefghijklmnopqrstuvwxyz ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') END AS sender
+    SELECT *, CASE WHEN icao24 = '000000' THEN translate(
+        regexp_replace(coalesce(callsign, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+        'abcdefghijklmnopqrstuvwxyz ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') END AS sender
     FROM position_reports
 ),
 points AS (
     SELECT * FROM senders
-    WHERE icao24 IS NOT NULL AND sender IS DISTINCT FROM '' AND time_position IS NOT NULL
+    WHERE icao24 IS NOT NULL AND (sender IS NULL OR length(sender) BETWEEN 1 AND 8) AND time_position IS NOT NULL
         AND latitude <> 0 AND longitude <> 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
     QUALIFY row_number() OVER (PARTITION BY icao24, sender, time_position ORDER BY seq) = 1
 ),

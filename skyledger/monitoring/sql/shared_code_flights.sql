@@ -9,7 +9,7 @@ WITH named AS (
 gaps AS (
     SELECT *, time_position - lag(time_position) OVER (PARTITION BY icao24, callsign ORDER BY time_position) AS gap_s
     FROM named
-    WHERE callsign <> ''
+    WHERE length(callsign) BETWEEN 1 AND 8
 ),
 numbered AS (
     SELECT *, count(*) FILTER (gap_s > 1200) OVER (PARTITION BY icao24, callsign ORDER BY time_position) AS flight_no

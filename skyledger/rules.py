@@ -20,6 +20,9 @@ KEY_WIDTH = 24
 CALLSIGN_WIDTH = 20
 COUNTRY_WIDTH = 100
 
+# A transponder sends at most this many characters, so a longer call sign was garbled on the way.
+SENT_CALLSIGN_LENGTH = 8
+
 # Time between two polls of the position service, and so the length of a processing batch.
 POLL_INTERVAL_S = 180
 

@@ -26,7 +26,7 @@ from tests.builders import (
 
 
 def test_spellings_of_one_call_sign_are_one_flight():
-    spellings = ["UXW1687 ", "uxw1687", "UXW 1687", "\tUXW1687"] * 3
+    spellings = ["UXW1687 ", "uxw1687", "UXW 1687", "\tUXW1687", "UXW1687#UXW1687", "UXW1687"] * 2
     rows = [report(seq, time=60 * seq, callsign=spelling) for seq, spelling in enumerate(spellings)]
     assert values(flights_sharing_a_code(reports(*rows))) == []
     others = report(20, time=90, callsign="once"), report(21, time=660, callsign="after")
@@ -56,7 +56,8 @@ def test_types_go_by_spelling_and_repeated_names_hide_no_message():
 def test_each_message_is_lost_at_the_first_step_that_it_fails():
     rows = [report(1), report(2, None, latitude=None), report(3, None), report(4, "k" * 25)]
     found = hourly_losses(frame(TOPIC_MESSAGES, [*map(message, rows), message(report(5), b"{")]))
-    assert values(found, "messages", "unreadable", "no_position", "no_key", "too_wide", "stored") == [(5, 1, 1, 1, 1, 1)]
+    counts = values(found, "messages", "unreadable", "no_position", "no_key", "too_wide", "stored")
+    assert counts == [(5, 1, 1, 1, 1, 1)]
 
 
 def test_availability_and_outages():
