@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from skyledger.functions.columns import with_column_once
+from skyledger.functions.numbers import is_finite
 
 _SEAL = "_seal"
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -48,14 +49,19 @@ def last_named(fields: Column, name: str) -> Column:
 
 
 def _with_parsed(
-    rows: DataFrame, name: str, text: Column, parse_list: Callable[[Column], Column], seal: Callable[[Column], Column]
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    parse_list: Callable[[Column], Column],
+    seal: Callable[[Column], Column],
+    finish: Callable[[Column], Column] = lambda first: first,
 ) -> DataFrame:
     """Add the first element of the sealed list, if `seal` finds the hash in the second and last."""
     sealed = F.concat(F.lit("["), F.col("_text"), F.lit(f',{{"{_SEAL}":'), F.col("_hash").cast("string"), F.lit("}]"))
     parsed = rows.withColumn("_text", text).withColumn("_hash", F.xxhash64("_text"))
     parsed = parsed.withColumn("_list", parse_list(sealed))
     is_whole = (F.array_size("_list") == 2) & (seal(F.get("_list", 1)) == F.col("_hash"))
-    return with_column_once(parsed, name, F.when(is_whole, F.get("_list", 0))).drop("_text", "_hash", "_list")
+    return with_column_once(parsed, name, F.when(is_whole, finish(F.get("_list", 0)))).drop("_text", "_hash", "_list")
 
 
 def with_json_record(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
@@ -65,12 +71,18 @@ def with_json_record(rows: DataFrame, name: str, text: Column, schema: StructTyp
     """
     options = _STANDARD_SYNTAX | {"allowNonNumericNumbers": "true"}
     kind = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
-    # With that option Spark would also convert these words when they are quoted.
-    numbers = "|".join(field.name for field in schema if field.dataType == DoubleType())
-    quoted_word = rf'("(?:{numbers})"\s*:\s*)"(?:NaN|[+-]?(?:INF|Infinity))"'
-    may_have_word = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
-    text = F.when(may_have_word, F.regexp_replace(text, quoted_word, "$1null")).otherwise(text)
-    return _with_parsed(rows, name, text, lambda sealed: F.from_json(sealed, kind, options), lambda last: last[_SEAL])
+
+    def unless_quoted(first: Column) -> Column:
+        """With that option Spark also converts these words when they are quoted, which is undone here."""
+        fields = {field: first[field] for field in schema.names}
+        for field in (field.name for field in schema if field.dataType == DoubleType()):
+            is_quoted = F.col("_text").rlike(rf'"{field}"\s*:\s*"')
+            fields[field] = F.when(first[field].isNull() | is_finite(first[field]) | ~is_quoted, first[field])
+        return F.when(first.isNotNull(), F.struct(*[value.alias(field) for field, value in fields.items()]))
+
+    return _with_parsed(
+        rows, name, text, lambda sealed: F.from_json(sealed, kind, options), lambda last: last[_SEAL], unless_quoted
+    )
 
 
 def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import in_box, is_nonzero
-from skyledger.functions.strict_json import json_elements, json_number, last_named, with_json_fields
+from skyledger.functions.strict_json import json_elements, last_named, with_json_fields
 from skyledger.operators.reports import clean_callsigns, drop_zero_positions, within_box
 from skyledger.rules import Box
 from skyledger.schemas import REPORT_FIELDS
@@ -81,9 +81,11 @@ def poll_counts(polls: DataFrame, box: Box | None = None) -> DataFrame:
     """
 
     def is_published(vector: Column) -> Column:
-        slots = (F.try_variant_get(vector, f"$[{SLOTS[name]}]", "variant") for name in ("latitude", "longitude"))
-        lat, lon = map(json_number, slots)
-        return is_nonzero(lat, lon) & in_box(lat, lon, box) if box else is_nonzero(lat, lon)
+        lat, lon = vector_field(vector, "latitude"), vector_field(vector, "longitude")
+        # Of all JSON values only text can be read as bytes.
+        texts = [F.try_variant_get(vector, f"$[{SLOTS[name]}]", "binary") for name in ("latitude", "longitude")]
+        is_positioned = is_nonzero(lat, lon) & F.coalesce(*texts).isNull()
+        return is_positioned & in_box(lat, lon, box) if box else is_positioned
 
     def length(items: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0)).cast("long")
