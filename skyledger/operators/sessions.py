@@ -158,8 +158,8 @@ def join_with_stored(flights: DataFrame, dim: DataFrame, sessions: DataFrame) ->
     chains = materialize(chains.where(F.isnotnull("icao24")))
     members = members.join(chains, "chain", "semi")
     routes = merged_routes(members.withColumn("route", complete_waypoints(F.col("route_waypoints"))))
-    joined = chains.join(routes, "chain").withColumn("session_uuid", name_based_uuid(F.col("icao24"), F.col("start_ts")))
-    return joined, members.select("session_uuid")
+    new_id = name_based_uuid(F.col("icao24"), F.col("start_ts"))
+    return chains.join(routes, "chain").withColumn("session_uuid", new_id), members.select("session_uuid")
 
 
 def merge_copies(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:

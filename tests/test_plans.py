@@ -154,7 +154,8 @@ def test_a_crowded_cell_is_spread_over_tasks_with_the_same_pairs(spark, monkeypa
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     crowd = session.range(200).withColumn("x", F.lit(1.5))
-    pairs = values(nearby_candidates(crowd, [Reach(F.col("x"), 1.0, 1.0)], F.col("id")), "a", "b", "spark_partition_id()")
+    candidates = nearby_candidates(crowd, [Reach(F.col("x"), 1.0, 1.0)], F.col("id"))
+    pairs = values(candidates, "a", "b", "spark_partition_id()")
     assert [pair[:2] for pair in pairs] == list(product(range(200), repeat=2))
     assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 4
 
