@@ -50,13 +50,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the known formats, and all spans."""
+    """Each document's personal data: counts and a digest of the known formats, and all spans.
+
+    A span that only its context has revealed has a kind such as `likely_phone`.
+    """
+
+    def hedged(span: Column) -> Column:
+        return F.when(span.is_seed, span).otherwise(span.withField("kind", F.concat(F.lit("likely_"), span.kind)))
+
     kinds, seeds = list(personal_data.FORMATS), F.filter("personal_data", lambda span: span.is_seed)
+    all_kinds = [*kinds, *(f"likely_{kind}" for kind in kinds)]
     return personal_data.find_personal_data(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         *[_count_of(seeds, kind) for kind in kinds],
         F.sha2(_listed(seeds, kinds, kind_first=True), 256).alias("base_sha256"),
-        _listed(F.col("personal_data"), kinds, kind_first=True).alias("spans"),
+        _listed(F.transform("personal_data", hedged), all_kinds, kind_first=True).alias("spans"),
     )
 
 

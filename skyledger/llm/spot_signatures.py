@@ -4,6 +4,8 @@ A signature is a common word, the anchor, with the next few content words. Runni
 while menus, tables and advertisements have few, so the set of signatures describes what a page says.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -77,11 +79,6 @@ def spot_signatures(
     return signatures(whole_text(text))
 
 
-def fingerprint_text(signatures: Column) -> Column:
-    """Signatures as one string, in hexadecimal with blanks between."""
-    return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " ")
-
-
 def length_partition(signatures: Column, min_similarity: float = MIN_SIMILARITY) -> Column:
     """A class of set lengths, so wide that sets with the similarity lie in the same or in neighbouring ones."""
     width = -np.log(max(min_similarity, _ROUNDING)) + _ROUNDING
@@ -105,6 +102,32 @@ def pruned_jaccard(left: Column, right: Column, min_similarity: float = 0.0) ->
     return F.coalesce(F.when(total == 0, 1.0).when(possible, reached), F.lit(0.0))
 
 
+def with_fingerprints(
+    docs: DataFrame, text: str = "text", others: Mapping[str, str] | None = None, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Add a text's `fingerprint`, its signatures in hexadecimal, and its `length_partition`.
+
+    `others` names further text columns to compare it with. Each adds `<name>_fingerprint`, the similarity
+    `near_<name>`, and `<name>_is_near_copy`. Columns with these names are replaced. A null or wordless text has
+    the empty fingerprint. Every row is judged by itself, so repeated rows stay and no rows give no rows.
+    """
+
+    def written(signatures: Column) -> Column:
+        return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " ")
+
+    others = others or {}
+    sets = {column: free_name(docs, f"_signatures_{place}") for place, column in enumerate([text, *others.values()])}
+    own = F.col(sets[text])
+    results = {"fingerprint": written(own), "length_partition": length_partition(own, min_similarity)}
+    for name, column in others.items():
+        other = F.col(sets[column])
+        results[f"{name}_fingerprint"] = written(other)
+        results[f"near_{name}"] = pruned_jaccard(own, other)
+        results[f"{name}_is_near_copy"] = pruned_jaccard(own, other, min_similarity) > 0
+    signed = docs.withColumns({name: spot_signatures(column) for column, name in sets.items()})
+    return signed.withColumns(results).drop(*sets.values())
+
+
 def _pruned_index(sets: DataFrame, min_similarity: float) -> DataFrame:
     """Each set under its rarest signatures, so many that two similar sets must share a `bucket`.
 

@@ -11,7 +11,7 @@ from corpus_pipeline import STAGES
 from skyledger.llm import bpe, credentials, decontamination, languages, personal_data, simhash, toxicity
 from skyledger.llm.corpus import read_corpus_table
 from skyledger.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER
-from skyledger.llm.spot_signatures import similar_document_classes
+from skyledger.llm.spot_signatures import similar_document_classes, with_fingerprints
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.vocabulary import tokenizer_path
 from tests.builders import frame
@@ -36,6 +36,7 @@ OPERATORS = {
         docs, read_corpus_table(spark, folder, "benchmark")
     ),
     "groups": lambda spark, docs, folder: simhash.near_duplicate_groups(docs),
+    "fingerprints": lambda spark, docs, folder: with_fingerprints(docs, others={"source": "source"}),
     "classes": lambda spark, docs, folder: similar_document_classes(docs),
     "personal_data": lambda spark, docs, folder: personal_data.redact_personal_data(docs),
     "round_trip": lambda spark, docs, folder: bpe.encode_and_decode(docs, tokenizer_path(ENCODING_TOKENIZER)),

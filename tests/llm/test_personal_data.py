@@ -53,7 +53,7 @@ def test_known_formats_equal_plain_regular_expressions(spark, recordings, tmp_pa
     for text, row in zip(texts, rows, strict=True):
         expected = known_spans(text)
         assert row["base_sha256"] == sha256(",".join(expected).encode()).hexdigest(), text
-        assert [span for span in row["spans"].split(",") if span in expected] == expected
+        assert [span for span in row["spans"].split(",") if span and not span.startswith("likely_")] == expected
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind in PLAIN_FORMATS)
 
 
