@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import let
 from skyledger.llm.arrays import HashSet, as_lists, distinct_pairs, mixed
 from skyledger.llm.batches import pieces
-from skyledger.llm.corpus import whole_text
+from skyledger.llm.corpus import free_name, whole_text
 from skyledger.llm.words import natural_words
 from skyledger.plans.graphs import connected_components
 from skyledger.plans.joins import join_salted
