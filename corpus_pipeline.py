@@ -1,4 +1,9 @@
-"""From raw documents to token ids. Each stage takes what the one before has kept."""
+"""From raw documents to token ids. Each stage takes what the one before has kept.
+
+Every stage reads whole texts of any length, passes further columns through, and turns no rows into no rows.
+Repeated rows and null ids are judged like any others, so only the near-duplicate stage reduces them to one.
+The last stage replaces columns that have the names of its results.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
