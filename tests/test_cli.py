@@ -14,7 +14,20 @@ from skyledger.sources.landing import land_snapshots
 from skyledger.sources.store import TableStore
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.producer import POLL_LOG
-from tests.builders import frame, message, poll, report, status, track, values, vector, warehouse
+from tests.builders import (
+    aircraft,
+    flight,
+    frame,
+    message,
+    poll,
+    report,
+    reports,
+    status,
+    track,
+    values,
+    vector,
+    warehouse,
+)
 
 
 def run(line: str, **environment: str) -> int:
@@ -127,3 +140,17 @@ def test_each_consumer_writes_its_result(command, result, rows, spark, tmp_path,
 def test_a_named_query_prints_its_rows(odd_dataset, capsys):
     run(f"query poll_health {odd_dataset} --rows 1")
     assert "availability_24h" in capsys.readouterr().out
+
+
+def test_a_history_is_repaired_and_a_warehouse_published(spark, tmp_path):
+    reports(*track(100, 500), report(9, time=0, received=90_000)).write.parquet(f"{tmp_path}/reports")
+    for command in ("build-history", "fold-late"):
+        run(f"{command} {tmp_path}/history {tmp_path}/reports")
+    assert values(TableStore(spark, f"{tmp_path}/history").read("flight_history"), "route_waypoints.ts") == [[0, 500]]
+
+    twice = [flight("a", 1, 0, 9), flight("b", 1, 0, 9)]
+    warehouse(tmp_path / "tables", dim_aircrafts=[aircraft(1, "a1")], flight_sessions=twice)
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    run(f"merge-flights {tmp_path}/tables")
+    run(f"publish {tmp_path}/tables {tmp_path}/rejects", DB_URL=url)
+    assert values(LiveDatabase(spark, DatabaseSettings(url)).flights(), "session_uuid") == ["a"]

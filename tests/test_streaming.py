@@ -1,5 +1,6 @@
 """Streams under restarts, crashes and late reports. Every batch is a new run from the checkpoint."""
 
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -7,20 +8,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from skyledger.jobs.delivery import LiveDatabase
 from skyledger.jobs.live import read_live_view
 from skyledger.schemas import POSITION_REPORTS, TOPIC_MESSAGES, WATCH_BOXES
+from skyledger.sources.database import DatabaseSettings
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore
-from skyledger.sources.topics import FolderTopic
+from skyledger.sources.topics import FolderTopic, from_kafka_records
 from skyledger.streaming.alerts import CrossingWatch, SilenceWatch
 from skyledger.streaming.batches import Schedule
 from skyledger.streaming.clock import Lateness
 from skyledger.streaming.dedupe import POSITIONS, append_distinct_positions
 from skyledger.streaming.drills import crash_between_writes
 from skyledger.streaming.history import maintain_flight_history, maintain_warehouse
-from skyledger.streaming.processor import maintain_live_tables, start_processor
+from skyledger.streaming.processor import (
+    SIDE_TABLES,
+    maintain_live_database,
+    maintain_live_tables,
+    received_reports,
+    start_processor,
+)
 from skyledger.streaming.traffic import maintain_country_traffic, maintain_traffic_windows
 from tests.builders import aircraft, contents, flight, frame, message, report, track, values, warehouse
 
@@ -83,6 +93,29 @@ def test_the_processor_folds_messages_and_accounts_for_each_batch(spark, tmp_pat
     assert values(store.read("batch_log"), "batch_no", "received", "rejected", "stored") == [(1, 4, 1, 2), (2, 1, 0, 1)]
 
 
+def test_the_later_of_two_kafka_records_wins_and_a_wide_one_is_kept(spark, tmp_path):
+    feed = Feed(spark, tmp_path, StructType.fromDDL("partition int, offset long, timestamp timestamp, value binary"))
+    store = warehouse(feed.output)
+    sent = {(0, 900): report(0), (1, 5): report(0, time=1180), (1, 6): report(0, "k" * 25)}
+    records = [(*place, row["received_at"], message(row)["payload"]) for place, row in sent.items()]
+
+    def job(stream):
+        return maintain_live_tables(received_reports(from_kafka_records(stream)), store, feed.schedule)
+
+    feed.send(job, *records)
+    assert values(store.read("live_status"), "last_contact_ts") == [1180]
+    assert values(store.read("rejected_reports"), "seq", "reason") == [(1, "key_too_long")]
+
+
+def test_a_report_too_wide_for_the_database_is_kept_whole(spark, feed):
+    database = LiveDatabase(spark, DatabaseSettings(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"))
+    rows = report(1), report(2, "b", origin_country="c" * 5000)
+    feed.send(lambda stream: maintain_live_database(stream, database, feed.schedule, feed.output), *rows)
+    rejects = BatchFolder(spark, feed.output, SIDE_TABLES["rejected_reports"]).read()
+    assert values(rejects, "length(origin_country)", "reason") == [(5000, "country_too_long")]
+    assert values(database.aircraft(), "transponder_hex") == ["a1"]
+
+
 def test_a_batch_with_a_wide_report_can_be_skipped_whole(feed):
     store = warehouse(feed.output)
     for rows in ([report(1, "lost"), report(2, "k" * 25)], [report(3, "kept")]):
