@@ -15,19 +15,27 @@ from skyledger.llm.vocabulary import tokenizer_path
 from skyledger.plans.scratch import materialize
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch of texts is held several times over on its way to Python, and large ones are no faster."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the dataset's labels calls toxic. Null and empty texts score lowest."""
+    _use_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(read_corpus_table(spark, sf_dir), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each SimHash group. Null and empty texts are one group."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more stands in the benchmark. Null and empty texts stay."""
+    _use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -38,6 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids` and `n_tokens`. Null and empty texts have no tokens."""
+    _use_small_batches(spark)
     encoded = bpe.encode(docs, tokenizer_path(ENCODING_TOKENIZER))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
