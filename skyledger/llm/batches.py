@@ -35,6 +35,8 @@ def by_pieces(
         for batch in batches:
             for piece in pieces(batch, piece_bytes):
                 yield pa.record_batch(dict(compute(piece))).to_struct_array()
+            # A worker outlives its task, and would otherwise hold on to the most that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
     return compute_pieces(column)
 

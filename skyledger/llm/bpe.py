@@ -20,7 +20,7 @@ from skyledger.llm.corpus import whole_text, with_fields
 from skyledger.llm.vocabulary import WORD_END, Edge, Vocabulary
 
 # The text behind one trie. More shares more prefixes and takes more memory.
-TRIE_BYTES = 6 << 20
+TRIE_BYTES = 3 << 20
 
 
 class Trie(NamedTuple):
