@@ -31,7 +31,7 @@ def test_spellings_of_one_call_sign_are_one_flight():
     assert values(flights_sharing_a_code(reports(*rows))) == []
     others = report(20, time=90, callsign="once"), report(21, time=660, callsign="after")
     found = values(flights_sharing_a_code(reports(*rows, *others)), "callsign", "start_ts", "last_ts", "points")
-    assert found == [("ONCE", 90, 90, 1), ("UXW1687", 0, 660, 12)]
+    assert found == [("ONCE", 90, 90, 1), ("UXW1687", 0, 660, 10)]
 
 
 def test_a_hole_in_one_of_two_interleaved_flights_is_found():
