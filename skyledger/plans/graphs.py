@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.joins import has_small_files, join_lookup
 from skyledger.plans.scratch import materialize, materialize_with
 
-# Pointers followed between two written tables.
-_HOPS_PER_PASS = 3
+# Pointers followed between two written tables. A salted hop reads its rows twice, so it gets a pass to itself.
+_BROADCAST_HOPS_PER_PASS = 3
 
 # PageRank steps between two written tables.
 _STEPS_PER_PASS = 8
@@ -21,41 +22,48 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """The `root` that each `node` reaches along `parent`. A root is its own parent, and there are no cycles.
 
     The pointers of each pass lead to where the last pass got, so the distance covered grows exponentially.
+    Most nodes may be on their way to the same root, so every hop is a join that splits hot keys.
     """
     pointers = materialize(pointers)
     while True:
         reached = pointers.select("node", F.col("parent").alias("root"))
         onward = reached.withColumnRenamed("node", "via")
-        for _ in range(_HOPS_PER_PASS):
-            reached = reached.select("node", F.col("root").alias("via")).join(onward, "via")
+        for _ in range(_BROADCAST_HOPS_PER_PASS if has_small_files(onward) else 1):
+            reached = join_lookup(reached.select("node", F.col("root").alias("via")), onward, ["via"], spread_by="node")
         reached = materialize(reached)
         if reached.where("root != via").isEmpty():
             return reached.select("node", "root")
         pointers = reached.select("node", F.col("root").alias("parent"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with the lowest node of its `component`. Edges are undirected and join given nodes.
+def lowest_relatives(edges: DataFrame) -> DataFrame:
+    """Each `node` that an undirected edge joins to another, with the lowest node that it reaches as `root`.
 
-    In each pass every component hooks itself to its lowest neighbour and the resulting trees contract, so
-    the number of passes grows with the logarithm of the nodes and not with the length of a chain.
+    In each pass every node hooks itself to its lowest neighbour and the resulting trees contract to the nodes
+    of the next, so the number of passes grows with the logarithm of the nodes and not with the length of a chain.
     """
-    labels = nodes.select("node", F.col("node").alias("component"))
-    while True:
-        downhill = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        edges = materialize(downhill.where("src != dst").distinct())
-        if edges.isEmpty():
-            return labels
-        offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
-        roots = follow_pointers(offers.groupBy("node").agg(F.min("dst").alias("parent")))
-        labels = _renamed(labels, "component", roots)
-        edges = _renamed(_renamed(edges, "src", roots), "dst", roots)
+    downhill = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    edges = materialize(downhill.where("src != dst").distinct())
+    if edges.isEmpty():
+        return edges.toDF("node", "root").limit(0)
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
+    roots = follow_pointers(offers.groupBy("node").agg(F.min("dst").alias("parent")))
+    contracted = edges.withColumn("edge", F.hash("src", "dst"))
+    for end in ("src", "dst"):
+        contracted = _renamed(contracted, end, roots, spread_by="edge")
+    return _renamed(roots, "root", lowest_relatives(contracted), spread_by="node")
+
+
+def _renamed(rows: DataFrame, column: str, roots: DataFrame, *, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column by their roots, where they have one."""
+    joined = join_lookup(rows, roots.toDF(column, "renamed"), [column], "left", spread_by=spread_by)
+    return joined.withColumn(column, F.coalesce("renamed", column)).select(*rows.columns)
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots, where they have one."""
-    joined = rows.join(roots.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct `node` with the lowest node of its `component`. Edges are undirected and join given nodes."""
+    rooted = nodes.select("node").join(lowest_relatives(edges), "node", "left")
+    return rooted.select("node", F.coalesce("root", "node").alias("component"))
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # The room left for rows to grow between a compressed file and memory.
 _UNPACKING_FACTOR = 16
 
+# A shuffle deals salts to tasks by their hash. Whole shares would often land together; slices of them even out.
+_SLICES_PER_SHARE = 8
+
 _SALT = "_salt"
 _SALTS = "_salts"
 
@@ -24,15 +27,18 @@ def join_lookup(
     A small lookup is broadcast and the facts stay where they are; a large one goes to `join_salted`. The
     lookup is computed once. If the sizes of its files don't show it to be small, it is written and measured.
     """
-    if not _has_small_files(lookup):
+    if not has_small_files(lookup):
         lookup, (size,) = materialize_with(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
         if (size or 0) > BROADCAST_LIMIT_BYTES:
             return join_salted(facts, lookup, on, how, spread_by=spread_by)
     return facts.join(F.broadcast(lookup), list(on), how)
 
 
-def _has_small_files(rows: DataFrame) -> bool:
-    """Spark's size of a plan counts on no filter and takes a join for a product, but overlooks generators."""
+def has_small_files(rows: DataFrame) -> bool:
+    """Whether the sizes of the files behind some rows prove that these can be broadcast.
+
+    Spark's size of a plan counts on no filter and takes a join for a product, but overlooks generators.
+    """
     plan = rows._jdf.queryExecution().optimizedPlan()
     fits = int(str(plan.stats().sizeInBytes())) * _UNPACKING_FACTOR <= BROADCAST_LIMIT_BYTES
     return fits and "Generate " not in plan.toString()
@@ -53,11 +59,11 @@ def join_salted(
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the facts, and the number of shares that each has.
+    """The keys with more than one task's share of the facts, and the number of slices to cut each into.
 
     There are fewer such keys than shuffle partitions, however many facts there are.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts, (total,) = materialize_with(facts.groupBy(*on).count(), F.sum("count"))
-    shares = F.ceil(F.col("count") * tasks / F.lit(total)).cast("int")
-    return counts.select(*on, shares.alias(_SALTS)).where(F.col(_SALTS) > 1)
+    shares = F.col("count") * tasks / F.lit(total)
+    return counts.where(shares > 1).select(*on, F.ceil(shares * _SLICES_PER_SHARE).cast("int").alias(_SALTS))

@@ -197,6 +197,26 @@ def test_pointers_lead_to_their_roots_along_a_long_chain():
     assert values(found) == [(node, 0) for node in range(40)] + [(99, 99)]
 
 
+def test_the_nodes_under_one_root_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    star = session.range(3000).selectExpr("id AS node", "0L AS parent")
+    # Each task writes one file.
+    found = Counter(values(follow_pointers(star), "root", "input_file_name()"))
+    assert {root for root, _ in found} == {0} and found.total() == 3000
+    assert max(found.values()) < 3000 / 4
+
+
+def test_components_with_a_hub_are_the_same_through_salted_joins(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    # The hub is the highest node, so its neighbours find each other only in a second pass.
+    edges = frame("src long, dst long", [*((99, node) for node in range(60)), (71, 70)])
+    found = connected_components(frame("node long", [(node,) for node in (*range(60), 70, 71, 80, 99)]), edges)
+    assert values(found) == [(node, 0) for node in range(60)] + [(70, 70), (71, 70), (80, 80), (99, 0)]
+
+
 def test_components_are_named_after_their_lowest_node():
     chain = Random(0).sample(range(30), 30)
     edges = frame("src long, dst long", [*pairwise(chain), (41, 40), (42, 42)])
