@@ -19,7 +19,7 @@ from skyledger.llm.arrays import members
 from skyledger.llm.batches import by_pieces
 from skyledger.llm.corpus import columns_named, free_name, whole_text
 from skyledger.llm.words import byte_table, words_by_table
-from skyledger.plans.graphs import connected_components
+from skyledger.plans.graphs import lowest_relatives
 from skyledger.plans.joins import join_lookup, join_salted
 from skyledger.plans.scratch import materialize
 
@@ -155,9 +155,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = MAX_DISTANCE, block
     """Each of the distinct values of `fingerprint` that has a link, with the lowest that it reaches as `root`."""
     schema = "src long, dst long"
     forests = _tiles(fingerprints, radius, block_size).mapInArrow(partial(_link_partition, radius=radius), schema)
-    links = materialize(forests.distinct().mapInArrow(_flatten_links, schema))
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return connected_components(nodes, links).toDF("fingerprint", "root")
+    return lowest_relatives(forests.distinct().mapInArrow(_flatten_links, schema)).toDF("fingerprint", "root")
 
 
 def _with_leaders(rows: DataFrame, radius: int) -> DataFrame:
