@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import with_column_once
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.ordering import rows_so_far
-from skyledger.plans.scratch import materialize_with
+from skyledger.plans.scratch import materialize, materialize_with
 from skyledger.sources.dataset import table_path
 
 FOLDS = 5
@@ -68,8 +68,15 @@ def evenly_by_label(rows: DataFrame, drawn_by: str, about: int) -> DataFrame:
 
 
 def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct rows of `text` and `label` in a repeatable random order, as many as fit both bounds."""
-    size, order = F.octet_length("text"), [F.xxhash64("text"), "label"]
-    drawn = examples.select("text", "label").where(size <= max_bytes).distinct().orderBy(*order).limit(max_rows)
-    filled = F.sum(size).over(rows_so_far(Window.orderBy(*order)))
-    return drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes).select("text", "label").toArrow()
+    """Distinct rows of `text` and non-null `label` in a repeatable random order, as many as fit both bounds.
+
+    The rows are chosen by their hashes and sizes alone, so no more than `max_bytes` of text ever meet in one place.
+    """
+    measures, order = {"hash": F.xxhash64("text"), "size": F.octet_length("text")}, ["hash", "label", "size"]
+    rows = examples.select("text", "label").where(measures["size"] <= max_bytes).distinct()
+    rows = materialize(rows.withColumns(measures))
+    drawn = rows.select(*order).orderBy(*order).limit(max_rows)
+    filled = F.sum("size").over(rows_so_far(Window.orderBy(*order)))
+    fitting = drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
+    sample = rows.join(F.broadcast(fitting), order, "left_semi").toArrow()
+    return sample.sort_by([(name, "ascending") for name in order]).select(["text", "label"])

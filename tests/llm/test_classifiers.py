@@ -1,6 +1,7 @@
 """Language and toxicity models by held-out accuracy, and by what they may not depend on."""
 
 import random
+from itertools import accumulate
 from statistics import mean
 
 import pyarrow as pa
@@ -40,6 +41,15 @@ def test_a_sample_keeps_its_bounds_and_has_room_for_rare_labels():
     assert (training_sample(drawn, 30, 10_000).num_rows, training_sample(drawn, 100, 255).num_rows) == (30, 25)
 
 
+def test_a_sample_is_the_same_however_its_rows_are_dealt_or_repeated():
+    rows = frame("text string, label int", [("x" * size, size % 2) for size in range(1, 200)] + [("y" * 5000, 1)])
+    whole, sample = training_sample(rows, 500, 100_000), training_sample(rows.union(rows).repartition(7), 500, 2000)
+    small_enough = [row for row in whole.to_pylist() if len(row["text"]) <= 2000]
+    totals = accumulate(len(row["text"]) for row in small_enough)
+    assert whole.num_rows == 200
+    assert sample.to_pylist() == [row for row, total in zip(small_enough, totals, strict=True) if total <= 2000]
+
+
 def test_held_out_toxicity_is_found_and_its_labels_teach_nothing(spark, recordings, tmp_path):
     folder = str(recordings / "sf0.1")
     docs, labels = read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
