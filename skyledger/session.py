@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream runs the same plans in every batch, more of them than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # That cache is kept per class loader, and with isolation every start of a stream would get a new one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even if nobody reads the description.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
