@@ -14,6 +14,9 @@ from skyledger.sources.dataset import table_path
 
 FOLDS = 5
 
+# A text is outsized if it takes the room that a training sample has for this many rows.
+_OUTSIZED_ROWS = 64
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan `documents`, `labels`, `benchmark` or `conversations` of a dataset folder."""
@@ -71,9 +74,11 @@ def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
     """Distinct rows of `text` and non-null `label` in a repeatable random order, as many as fit both bounds.
 
     The rows are chosen by their hashes and sizes alone, so no more than `max_bytes` of text ever meet in one place.
+    Outsized texts come last, or a few of them could take the room of all others.
     """
-    measures, order = {"hash": F.xxhash64("text"), "size": F.octet_length("text")}, ["hash", "label", "size"]
-    rows = examples.select("text", "label").where(measures["size"] <= max_bytes).distinct()
+    size, order = F.octet_length("text"), ["outsized", "hash", "label", "size"]
+    measures = {"outsized": size > _OUTSIZED_ROWS * max_bytes / max(max_rows, 1), "hash": F.xxhash64("text")}
+    rows = examples.select("text", "label", size.alias("size")).where(F.col("size") <= max_bytes).distinct()
     rows = materialize(rows.withColumns(measures))
     drawn = rows.select(*order).orderBy(*order).limit(max_rows)
     filled = F.sum("size").over(rows_so_far(Window.orderBy(*order)))

@@ -50,6 +50,12 @@ def test_a_sample_is_the_same_however_its_rows_are_dealt_or_repeated():
     assert sample.to_pylist() == [row for row, total in zip(small_enough, totals, strict=True) if total <= 2000]
 
 
+def test_outsized_texts_get_only_the_room_that_the_others_leave():
+    usual, outsized = [f"{at:010d}" for at in range(80)], [f"{at:02d}" * 2000 for at in range(20)]
+    sample = training_sample(frame("text string, label int", [(text, 0) for text in usual + outsized]), 100, 5000)
+    assert sorted(map(len, sample["text"].to_pylist())) == [10] * 80 + [4000]
+
+
 def test_held_out_toxicity_is_found_and_its_labels_teach_nothing(spark, recordings, tmp_path):
     folder = str(recordings / "sf0.1")
     docs, labels = read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
