@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import as_strings, flat_bytes, members, offsets_of
 from skyledger.llm.batches import broadcast, by_pieces
 from skyledger.llm.corpus import whole_text, with_fields
+from skyledger.llm.pretokenizer import Segments
 from skyledger.llm.vocabulary import WORD_END, Edge, Vocabulary
 
 # The text behind one trie. More shares more prefixes and takes more memory.
@@ -78,9 +79,16 @@ class _Codec:
             by_id.setdefault(number, text if self._as_text else vocabulary.spellings[token].encode())
         self._by_id = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, stretch_bytes: int = TRIE_BYTES) -> pa.ListArray:
         """The ids of each text."""
-        segments = self._vocabulary.pretokenizer.split(texts)
+        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for rows, segments in self._vocabulary.pretokenizer.split(texts, stretch_bytes):
+            found, offsets = self._ids_and_offsets(segments)
+            ids.append(found)
+            counts[rows] += np.diff(offsets)
+        return pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(ids))
+
+    def _ids_and_offsets(self, segments: Segments) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets = segments.words()
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
@@ -89,7 +97,7 @@ class _Codec:
         ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets]
         if (has_added := segments.added >= 0).any():
             ids = np.insert(ids, offsets[1:][has_added], segments.added[has_added])
-        return pa.ListArray.from_arrays((offsets + offsets_of(has_added))[segments.text_offsets], ids)
+        return ids, (offsets + offsets_of(has_added))[segments.text_offsets]
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import let
 from skyledger.llm.arrays import GOLDEN, HashSet, as_lists, distinct_pairs, members
-from skyledger.llm.batches import broadcast, by_pieces
+from skyledger.llm.batches import PIECE_BYTES, broadcast, by_pieces
 from skyledger.llm.corpus import free_name, whole_text, with_fields, with_new_text
 from skyledger.llm.spans import merged, replace_spans
+from skyledger.llm.stretches import WordStretch, word_stretches
 from skyledger.llm.words import Words, byte_table, words_by_table
 from skyledger.plans.joins import join_lookup
 from skyledger.plans.scratch import materialize
@@ -82,20 +83,22 @@ class _BenchmarkIndex:
             spellings = np.lib.stride_tricks.sliding_window_view(word_numbers, length)[firsts]
             self._windows[length] = _Windows(hashes[firsts], firsts, spellings, item_numbers[item])
 
-    def scan(self, texts: pa.Array) -> dict:
+    def scan(self, texts: pa.Array, stretch_bytes: int = PIECE_BYTES) -> dict:
         """The number of words of each text, the items that it quotes, and where."""
-        words = words_by_table(texts, _WORD_BYTES)
-        is_hit, quoting, quoted = np.zeros(len(words), bool), [np.zeros(0, int)], [np.zeros(0, int)]
-        for length, hashes in _window_hashes(words.hashes(), set(self._windows)):
-            firsts, windows = self._verified(words, length, *self._windows[length].hashes.find(hashes))
-            is_hit[firsts[:, None] + np.arange(length)] = True
-            text, windows = distinct_pairs(words.text_of(firsts), windows)
-            found, items = self._windows[length].items_of(windows)
-            quoting.append(text[found])
-            quoted.append(items)
-        text, items = distinct_pairs(np.concatenate(quoting), np.concatenate(quoted))
+        n_words, runs, quotes = np.zeros(len(texts), int), [np.zeros((5, 0), int)], [np.zeros((2, 0), int)]
+        for stretch in word_stretches(texts, _WORD_BYTES, max(self._windows, default=0) or 1, stretch_bytes):
+            words, is_hit = stretch.words, np.zeros(len(stretch.words), bool)
+            for length, hashes in _window_hashes(words.hashes(), set(self._windows)):
+                firsts, windows = self._verified(words, length, *self._windows[length].hashes.find(hashes))
+                is_hit[firsts[:, None] + np.arange(length)] = True
+                text, windows = distinct_pairs(words.text_of(firsts), windows)
+                found, items = self._windows[length].items_of(windows)
+                quotes.append(np.stack(distinct_pairs(stretch.rows.start + text[found], items)))
+            n_words[stretch.rows] = stretch.words_before + words.counts
+            runs.append(_runs(stretch, np.flatnonzero(is_hit)))
+        text, items = distinct_pairs(*np.hstack(quotes))
         item_ids = as_lists(text, self._item_ids.take(items), len(texts))
-        return {"n_words": words.counts, "item_ids": item_ids, **_runs(words, np.flatnonzero(is_hit))}
+        return {"n_words": n_words, "item_ids": item_ids, **_joined_spans(np.hstack(runs), len(texts))}
 
     def _verified(self, words: Words, length: int, firsts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The candidates that lie within one text and equal their window word for word."""
@@ -106,22 +109,29 @@ class _BenchmarkIndex:
         return firsts[agrees], windows[agrees]
 
 
-def _runs(words: Words, hit: np.ndarray) -> dict[str, pa.Array]:
-    """Each text's runs of hit words, counted in words and in code points."""
+def _runs(stretch: WordStretch, hit: np.ndarray) -> np.ndarray:
+    """One column per run of hit words: its text, its start and end in words, and the same in code points."""
+    words = stretch.words
     text = words.text_of(hit)
     begins = (np.diff(hit, prepend=-2) > 1) | (np.diff(text, prepend=-1) > 0)
     text, first, last = text[begins], hit[begins], hit[np.roll(begins, -1)]
-    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
-
-    def code_points(position: np.ndarray) -> np.ndarray:
-        return position - np.searchsorted(continuations, position)
-
-    def spans(start: np.ndarray, end: np.ndarray, origin: np.ndarray) -> pa.Array:
-        pairs = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
-        return as_lists(text, pairs, len(words.counts))
-
-    positions = words.starts[first], words.ends[last], words.text_offsets[text]
-    return {"word_spans": spans(first, last + 1, words.offsets[text]), "spans": spans(*map(code_points, positions))}
+    positions = np.stack([words.starts[first], words.ends[last], words.text_offsets[text]])
+    code_points = positions - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), positions)
+    in_words = np.stack([first, last + 1]) - words.offsets[text] + stretch.words_before[text]
+    in_characters = code_points[:2] - code_points[2] + stretch.characters_before[text]
+    return np.vstack([stretch.rows.start + text, in_words, in_characters])
+
+
+def _joined_spans(runs: np.ndarray, count: int) -> dict[str, pa.Array]:
+    """The `_runs` of `count` texts as lists of spans, in which runs that overlap or touch are one."""
+    runs = runs[:, np.lexsort(runs[1::-1])]
+    text, starts, ends = runs[0], runs[1::2], runs[2::2]
+    # With the text in the upper bits, one running maximum serves all texts.
+    reached = np.maximum.accumulate(text << 32 | ends, axis=1)
+    begins = text << 32 | starts[0] > np.append(-1, reached[0])[:-1]
+    bounds = zip(starts[:, begins], reached[:, np.roll(begins, -1)] & 0xFFFFFFFF, strict=True)
+    lists = [as_lists(text[begins], pa.StructArray.from_arrays(pair, ["start", "end"]), count) for pair in bounds]
+    return dict(zip(("word_spans", "spans"), lists, strict=True))
 
 
 def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import GOLDEN, eight_bytes, group_sums, members, offsets_of
 from skyledger.llm.batches import broadcast, by_pieces
 from skyledger.llm.corpus import evenly_by_label, training_sample, whole_text, with_fields
+from skyledger.llm.stretches import stretches
 from skyledger.llm.words import BLANK, natural_words, terminated
 
 UNDETERMINED = "und"
@@ -61,11 +62,11 @@ class _Subwords:
             hashed = (windows & np.uint64(256**size - 1)) * GOLDEN >> np.uint64(64 - _BUCKET_BITS)
             self.buckets[row] = (hashed + np.uint64(1)) * (room >= size)
 
-    def mean_embeddings(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mean over all subwords of each text, and their number. A distinct word is summed only once."""
+    def summed_embeddings(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sum over all subwords of each text, and their number. A distinct word is summed only once."""
         by_word = group_sums(sum(embeddings.take(row, axis=0) for row in self.buckets), self.offsets)
         sizes = group_sums(group_sums((self.buckets > 0).sum(axis=0), self.offsets)[self.words], self.text_offsets)
-        return group_sums(by_word.take(self.words, axis=0), self.text_offsets) / np.maximum(sizes, 1)[:, None], sizes
+        return group_sums(by_word.take(self.words, axis=0), self.text_offsets), sizes
 
     def passages(self, texts: np.ndarray, random: Generator) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of one random passage of each of these texts end to end, and how many each has."""
@@ -141,8 +142,12 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> dict:
         """`lang_pred`, `score` and `rejected` of each non-null text."""
-        means, sizes = _Subwords(texts).mean_embeddings(self._embeddings)
-        probabilities = self._probabilities(means, sizes, self._sharpness, self._growth)
+        sums, sizes = np.zeros((len(texts), _DIMENSIONS)), np.zeros(len(texts), np.int64)
+        for stretch in stretches(texts):
+            summed, size = _Subwords(stretch.texts).summed_embeddings(self._embeddings)
+            sums[stretch.rows] += summed
+            sizes[stretch.rows] += size
+        probabilities = self._probabilities(sums / np.maximum(sizes, 1)[:, None], sizes, self._sharpness, self._growth)
         is_judged = (sizes > 0) & (self.languages != [UNDETERMINED])
         best, scores = np.where(is_judged, probabilities.argmax(axis=1) + 1, 0), probabilities.max(axis=1) * is_judged
         names = pa.array([UNDETERMINED, *self.languages])

@@ -6,6 +6,7 @@ bytes at once. The `tokenizers` package is asked only for Unicode facts, so that
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from skyledger.llm.arrays import as_strings, flat_bytes, offsets_of
+from skyledger.llm.stretches import stretches
 from skyledger.llm.words import character_classes, terminated
 
 # Follows each segment. UTF-8 never has this byte.
@@ -75,8 +77,12 @@ class Pretokenizer:
         ):
             raise ValueError("The tokenizer's normalizer, pre-tokenizer or added tokens are not supported")
 
-    def split(self, texts: pa.Array) -> Segments:
-        """Cut non-null texts. The spelling of an added token in a text is that token."""
+    def split(self, texts: pa.Array, stretch_bytes: int) -> Iterator[tuple[slice, Segments]]:
+        """The rows and segments of each stretch of non-null texts. The spelling of an added token is that token."""
+        for stretch in stretches(texts, stretch_bytes, [spelling.encode() for spelling in self.added]):
+            yield stretch.rows, self._segments(stretch.texts)
+
+    def _segments(self, texts: pa.Array) -> Segments:
         segments, added, text_offsets = self._at_added_tokens(texts)
         data, offsets = terminated(_folded(segments) if self._folds else segments, END)
         classes = character_classes(data, _classify)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm.arrays import members
-from skyledger.llm.batches import by_pieces
+from skyledger.llm.batches import PIECE_BYTES, by_pieces
 from skyledger.llm.corpus import columns_named, free_name, whole_text
-from skyledger.llm.words import byte_table, words_by_table
+from skyledger.llm.stretches import word_stretches
+from skyledger.llm.words import Words, byte_table
 from skyledger.plans.graphs import lowest_relatives
 from skyledger.plans.joins import join_lookup, join_salted
 from skyledger.plans.scratch import materialize
@@ -37,11 +38,10 @@ _WORD_BYTES = byte_table(rb"[^\x20\x09-\x0D]")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
-    words = words_by_table(texts, _WORD_BYTES)
+def _votes(words: Words, widths: np.ndarray) -> np.ndarray:
+    """For each text and bit, the shingles of the text's width whose hash has the bit, less those whose hash hasn't."""
     spaced, offsets = words.single_spaced()
-    widths = np.minimum(words.counts, shingle_words)
-    shingles = np.where(widths > 0, words.counts - widths + 1, 0)
+    shingles = np.where(widths > 0, np.maximum(words.counts - widths + 1, 0), 0)
     text, place = members(shingles)
     first = words.offsets[text] + place
     bounds = zip(memoryview(offsets[first]), memoryview(offsets[first + widths[text]] - 1), strict=True)
@@ -49,11 +49,18 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
     # Counting each byte's values per text, and then their bits, takes 8 passes instead of 64.
     rows = 256 * text
     ones = [
-        np.bincount(rows + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+        np.bincount(rows + byte, minlength=256 * len(widths)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    bits = np.packbits(2 * np.hstack(ones) > shingles[:, None], axis=1, bitorder="little")
-    return {"fingerprint": bits.view("<i8").ravel()}
+    return 2 * np.hstack(ones) - shingles[:, None]
+
+
+def _fingerprints(texts: pa.Array, shingle_words: int, stretch_bytes: int = PIECE_BYTES) -> dict[str, np.ndarray]:
+    votes = np.zeros((len(texts), 64), np.int64)
+    for stretch in word_stretches(texts, _WORD_BYTES, shingle_words, stretch_bytes):
+        widths = np.where(stretch.is_whole, np.minimum(stretch.words.counts, shingle_words), shingle_words)
+        votes[stretch.rows] += _votes(stretch.words, widths)
+    return {"fingerprint": np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel()}
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import let
-from skyledger.llm.arrays import HashSet, as_lists, distinct_pairs, mixed
+from skyledger.llm.arrays import HashSet, as_lists, distinct_pairs, mixed, offsets_of
 from skyledger.llm.batches import pieces
 from skyledger.llm.corpus import free_name, whole_text
+from skyledger.llm.stretches import stretches
 from skyledger.llm.words import natural_words
 from skyledger.plans.graphs import connected_components
 from skyledger.plans.joins import join_salted
@@ -43,20 +44,29 @@ MIN_SIMILARITY = 0.8
 _ROUNDING = 1e-9
 
 
+def _marked_words(texts: pa.Array, *lists: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text, the hashes of all words, and for each list which of them are in it."""
+    counts, hashes, marks = np.zeros(len(texts), np.int64), [], []
+    for stretch in stretches(texts):
+        words = natural_words(stretch.texts, "LMNS")
+        counts[stretch.rows] += words.counts
+        hashes.append(words.hashes())
+        marks.append([np.bincount(listed.find(hashes[-1])[0], minlength=len(words)) > 0 for listed in lists])
+    return counts, np.concatenate(hashes), np.hstack(marks)
+
+
 def _signatures(texts: pa.Array, anchors: HashSet, common: HashSet, chain_words: int) -> pa.Array:
-    words = natural_words(texts, "LMNS")
-    hashes = words.hashes()
-    is_anchor, is_content = np.zeros(len(words), bool), np.ones(len(words), bool)
-    is_anchor[anchors.find(hashes)[0]] = True
-    is_content[common.find(hashes)[0]] = False
-    has_none = np.diff(np.searchsorted(np.flatnonzero(is_anchor), words.offsets)) == 0
-    is_anchor |= np.repeat(has_none, words.counts)
-    is_anchor[words.offsets[:-1][words.counts > 0]] = True
-    spots, content = np.flatnonzero(is_anchor), np.append(np.flatnonzero(is_content), [len(words)] * chain_words)
-    text, following, chains = words.text_of(spots), np.cumsum(is_content)[spots], hashes[spots]
+    counts, hashes, (is_anchor, is_common) = _marked_words(texts, anchors, common)
+    offsets = offsets_of(counts)
+    has_none = np.diff(np.searchsorted(np.flatnonzero(is_anchor), offsets)) == 0
+    is_anchor |= np.repeat(has_none, counts)
+    is_anchor[offsets[:-1][counts > 0]] = True
+    spots, content = np.flatnonzero(is_anchor), np.flatnonzero(np.append(~is_common, [True] * chain_words))
+    text, following = np.searchsorted(offsets, spots, "right") - 1, np.searchsorted(content, spots, "right")
+    chains = hashes[spots]
     for link in range(chain_words):
         word = content[following + link]
-        chains = mixed(chains) + hashes.take(word, mode="clip") * (word < words.offsets[text + 1])
+        chains = mixed(chains) + hashes.take(word, mode="clip") * (word < offsets[text + 1])
     return as_lists(*distinct_pairs(text, chains.view(np.int64)), len(texts))
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import group_sums, offsets_of
-from skyledger.llm.batches import broadcast, by_pieces
+from skyledger.llm.batches import PIECE_BYTES, broadcast, by_pieces
 from skyledger.llm.corpus import whole_text, with_fields
-from skyledger.llm.pretokenizer import END
+from skyledger.llm.pretokenizer import END, Segments
 from skyledger.llm.vocabulary import NEVER, Edge, Vocabulary
 
 CONTEXT_TOKENS = 512
@@ -115,11 +115,16 @@ class CountingTransducer:
             wanted = np.setdiff1d(onward[onward >= 0], maps[0])
         return tuple(maps[:, np.argsort(maps[0])])
 
-    def count(self, texts: pa.Array) -> np.ndarray:
+    def count(self, texts: pa.Array, stretch_bytes: int = PIECE_BYTES) -> np.ndarray:
         """The number of tokens of each non-null text."""
+        counts = np.zeros(len(texts), np.int64)
+        for rows, segments in self._vocabulary.pretokenizer.split(texts, stretch_bytes):
+            counts[rows] += self._count_segments(segments)
+        return counts
+
+    def _count_segments(self, segments: Segments) -> np.ndarray:
         if len(self._states) > self._max_states:
             self._forget()
-        segments = self._vocabulary.pretokenizer.split(texts)
         sizes = np.diff(segments.offsets + np.searchsorted(segments.cuts, segments.offsets))
         # Word ends also fill up each segment's last chunk: after the first they emit nothing.
         padding = np.repeat(segments.offsets[1:], -sizes % CHUNK_SYMBOLS)

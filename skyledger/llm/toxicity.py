@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import HashSet, distinct_pairs, mixed
 from skyledger.llm.batches import broadcast, by_pieces, pieces
 from skyledger.llm.corpus import evenly_by_label, training_sample, whole_text, with_fields
+from skyledger.llm.stretches import stretches
 from skyledger.llm.words import Words, natural_words
 from skyledger.plans.scratch import materialize
 
@@ -89,15 +90,17 @@ class _Sparse(NamedTuple):
 
 def _usage(texts: pa.Array, features: HashSet) -> _Sparse:
     """How much each text uses each feature, from 0 to 1. It saturates with repeats and fades with the length."""
-    cells, values, first, width = [np.zeros(0, int)], [np.zeros(0)], 0, max(len(features.hashes), 1)
-    for piece in pieces(texts):
-        words = natural_words(piece)
+    counted, lengths, width = [np.zeros((2, 0), int)], np.zeros(len(texts), int), max(len(features.hashes), 1)
+    for stretch in stretches(texts):
+        words = natural_words(stretch.texts)
         word, feature = np.hstack([features.find(hashes) for hashes in _features(words)])
-        used, uses = np.unique(words.text_of(word) * width + feature, return_counts=True)
-        cells.append(first * width + used)
-        values.append(uses / (uses + 1 + words.counts[used // width] / _WORDS_PER_USE))
-        first += len(piece)
-    return _Sparse(*np.divmod(np.concatenate(cells), width), np.concatenate(values), (len(texts), len(features.hashes)))
+        counted.append(np.unique((stretch.rows.start + words.text_of(word)) * width + feature, return_counts=True))
+        lengths[stretch.rows] += words.counts
+    cells, counts = np.hstack(counted)
+    used, cell = np.unique(cells, return_inverse=True)
+    (text, feature), uses = np.divmod(used, width), np.bincount(cell, counts)
+    values = uses / (uses + 1 + lengths[text] / _WORDS_PER_USE)
+    return _Sparse(text, feature, values, (len(texts), len(features.hashes)))
 
 
 def _text_counts(texts: pa.Array, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
