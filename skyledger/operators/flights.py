@@ -34,13 +34,16 @@ def merge_points(points: DataFrame, *, skip_replays: bool = False) -> DataFrame:
     return first_per_second(points, "latitude", "longitude", also=also)
 
 
-def thin_waypoints(points: DataFrame, min_gap_s: int = WAYPOINT_SPACING_S) -> DataFrame:
+def thin_waypoints(
+    points: DataFrame, min_gap_s: int = WAYPOINT_SPACING_S, *, times: DataFrame | None = None
+) -> DataFrame:
     """Add `is_waypoint`: true for an aircraft's first point and each one `min_gap_s` after a waypoint.
 
     There must be one point per aircraft and second. Flights need not be known, because the silence
     before a flight makes its first point a waypoint anyway. The result suits `blocked_track_order`.
+    If the points are merged from cached rows, pass those as `times`, so that they are merged only once.
     """
-    return mark_spaced(points, "icao24", "time_position", min_gap_s, BLOCK_SPAN_S, "is_waypoint")
+    return mark_spaced(points, "icao24", "time_position", min_gap_s, BLOCK_SPAN_S, "is_waypoint", times=times)
 
 
 def build_routes(thinned: DataFrame, gap_s: int = FLIGHT_GAP_S) -> DataFrame:

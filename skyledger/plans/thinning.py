@@ -18,18 +18,24 @@ from skyledger.functions.numbers import round_down
 from skyledger.plans.ordering import BLOCK, rows_so_far
 
 
-def mark_spaced(rows: DataFrame, key: str, time: str, spacing: int, span: int, flag: str) -> DataFrame:
+def mark_spaced(
+    rows: DataFrame, key: str, time: str, spacing: int, span: int, flag: str, *, times: DataFrame | None = None
+) -> DataFrame:
     """Add the boolean column `flag` to rows that are unique in their non-null `key` and integer `time`.
 
     The result also has the `BLOCK` column and is still partitioned by key and block.
+
+    Steps 1 and 3 share one shuffle of the rows, but Spark shares none above a cached table and computes such rows
+    twice. Step 1 can read `times` instead: a cheaper frame with exactly the same keys and times, which may repeat.
     """
     if spacing < 1:
         raise ValueError("spacing must be at least 1")
     blocks = _blocks(rows, key, time, spacing, span)
+    outlines = blocks if times is None else _outlines(times, key, time, spacing, span)
     items, kept_before = F.col("items"), F.col("kept_before")
     entry = F.array_size(F.filter(items, lambda item: item["time"] - kept_before < spacing))
     return (
-        blocks.join(_kept_before(blocks, key, spacing, span), [key, BLOCK], "left")
+        blocks.join(_kept_before(outlines, key, spacing, span), [key, BLOCK], "left")
         .withColumn("kept", _kept_places(items, entry, spacing, span))
         .select(key, BLOCK, "kept", F.posexplode("items.row").alias("place", "row"))
         .select(key, BLOCK, "row.*", F.array_contains("kept", F.col("place")).alias(flag))
@@ -52,6 +58,20 @@ def _blocks(rows: DataFrame, key: str, time: str, spacing: int, span: int) -> Da
     )
 
 
+def _outlines(times: DataFrame, key: str, time: str, spacing: int, span: int) -> DataFrame:
+    """`_blocks` without their rows. Repeated times are dropped before the one shuffle."""
+
+    def item(at: Column, place: Column) -> Column:
+        too_close = F.filter(F.slice("times", place + 1, spacing), lambda later: later - at < spacing)
+        return F.struct(at.alias("time"), (place + F.array_size(too_close)).alias("hop"))
+
+    return (
+        times.groupBy(key, round_down(F.col(time), span).alias(BLOCK))
+        .agg(F.sort_array(F.collect_set(time)).alias("times"))
+        .select(key, BLOCK, F.transform("times", item).alias("items"))
+    )
+
+
 def _hop_counter(items: Column, spacing: int, span: int) -> Column:
     """A list as long as the longest possible walk through a block."""
     return F.sequence(F.lit(1), F.least(F.array_size(items), F.lit(span // spacing + 1)))

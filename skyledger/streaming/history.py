@@ -73,7 +73,8 @@ def _advance_flights(
         points = points.unionByName(recalled)
     log_reports(tables, reports)
     is_settled = F.col("last_ts") < tick.now.horizon - FLIGHT_GAP_S
-    with cached(thin_waypoints(merge_points(points))) as thinned, cached(build_routes(thinned)) as flights:
+    thinned = thin_waypoints(merge_points(points), times=points)
+    with cached(thinned), cached(build_routes(thinned)) as flights:
         ended = with_end(flights, F.lit(tick.now.newest_ts))
         tables.replace_part(table, ACTIVE_PART, as_rows(ended.where(~is_settled)))
         if not ended.where(is_settled).isEmpty():

@@ -2,10 +2,11 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +44,21 @@ def contents(store: TableStore, *tables: str) -> dict[str, Counter]:
     return {table: Counter(map(str, snapshot.read(table).collect())) for table in tables or snapshot.tables}
 
 
+def counting(step: Callable[..., DataFrame], computed: Accumulator) -> Callable[..., DataFrame]:
+    """The same step, but its rows are added to a counter whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted_step(*args) -> DataFrame:
+        rows = step(*args)
+        return rows.mapInArrow(count, rows.schema)
+
+    return counted_step
+
+
 def instant(unix_s: float | None) -> datetime | None:
     return None if unix_s is None else datetime.fromtimestamp(unix_s, UTC)
 

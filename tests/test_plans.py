@@ -131,6 +131,9 @@ def test_thinning_equals_one_greedy_pass(spacing, span):
             last_kept[key] = at
         expected.append((key, at, last_kept[key] == at))
     assert values(mark_spaced(frame(SERIES, rows), "key", "at", spacing, span, "kept"), "key", "at", "kept") == expected
+    repeated = frame(SERIES, rows[::-1] + rows[::3])
+    marked = mark_spaced(frame(SERIES, rows), "key", "at", spacing, span, "kept", times=repeated)
+    assert values(marked, "key", "at", "kept") == expected
 
 
 def test_quantiles_are_exact():

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from skyledger.jobs.delivery import LiveDatabase
 from skyledger.jobs.live import read_live_view
+from skyledger.operators.tracks import BLOCK_SPAN_S
 from skyledger.schemas import POSITION_REPORTS, TOPIC_MESSAGES, WATCH_BOXES
 from skyledger.sources.database import DatabaseSettings
 from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore
 from skyledger.sources.topics import FolderTopic, from_kafka_records
+from skyledger.streaming import history
 from skyledger.streaming.alerts import CrossingWatch, SilenceWatch
 from skyledger.streaming.batches import Schedule
 from skyledger.streaming.clock import Lateness
@@ -32,7 +34,7 @@ from skyledger.streaming.processor import (
     start_processor,
 )
 from skyledger.streaming.traffic import maintain_country_traffic, maintain_traffic_windows
-from tests.builders import aircraft, contents, flight, frame, message, report, track, values, warehouse
+from tests.builders import aircraft, contents, counting, flight, frame, message, report, track, values, warehouse
 
 BOXES = [(1, "home", 46.0, 48.0, 7.0, 9.0)]
 
@@ -161,6 +163,28 @@ def test_an_endless_flight_keeps_little_state_and_the_right_route(spark, feed):
     assert store.read("recent_points").count() < len(times) / 10
 
 
+def test_the_points_of_a_batch_are_merged_once(spark, feed, monkeypatch):
+    store, merged = TableStore(spark, feed.output), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(history, "merge_points", counting(history.merge_points, merged))
+    rows = track(-100, 100, 200)
+    feed.send(lambda stream: maintain_flight_history(stream, store, feed.schedule), *rows)
+    assert values(store.read("flights"), "route_waypoints.ts") == [[-100, 200]]
+    assert merged.value == len(rows)
+
+
+def test_odd_and_repeated_reports_do_not_shift_the_waypoints_of_the_next_block(spark, feed):
+    store, border = TableStore(spark, feed.output), BLOCK_SPAN_S
+    unusable = [report(1, None, border), report(2, time=None), report(3, time=border - 350, latitude=None)]
+    before = [*track(border - 100, border - 100, first_seq=4, callsign=None), report(6, "", border - 1, latitude=0.0)]
+    after = [*track(border + 199, border + 200, first_seq=7), report(9, "", border, callsign=" ")]
+    for rows in (unusable, [*unusable, *before, *before], [*before, *after, *after]):
+        feed.send(lambda stream: maintain_flight_history(stream, store, feed.schedule), *rows)
+    assert values(store.read("flights"), "icao24", "callsign", "route_waypoints.ts") == [
+        ("", "AAA1", [border - 1]),
+        ("a1", "AAA1", [border - 100, border + 200]),
+    ]
+
+
 def test_reports_from_the_future_can_be_kept_off_the_clock():
     rows = frame(POSITION_REPORTS, track(1600, 1601, 10**12, received=1000))
     assert values(Lateness(lead_s=600).timely(rows), "seq") == [1]
