Compute each batch once in stream_box_crossings

Symptom: stream_box_crossings read most of every micro-batch twice and repeated its deduplication and box matching.
Evidence: Two scans of a cache that was still empty started together and both filled it, which read 937,497 reports again and reran the window stage. The track points were also aggregated once per scan.
Fix: Cache the track points in place of the raw batch, and let a step with a single scan fill each cache before a step that scans it twice. Events are still published before the state is committed.
Effect: at 1 GB of input CPU 645 -> 556 s, shuffle 1.69 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.99 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2146 -> 1565 s, shuffle 9.94 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 23.65 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 589 -> 507 s, shuffle 1.54 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -108,12 +108,17 @@ class SilenceWatch:
         tables.replace("undecided", points.where(F.col("time_position") >= clock.horizon - self._timeout_s))
 
 
-def _new_whereabouts(reports: DataFrame, known: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The reports that move their aircraft forward in time, each with the `boxes` that hold it."""
+def _newer_points(reports: DataFrame, known: DataFrame) -> DataFrame:
+    """The track points that are later than their aircraft's known whereabouts."""
     since = known.select("icao24", F.col("time_position").alias("known_ts"))
     is_newer = F.col("known_ts").isNull() | (F.col("time_position") > F.col("known_ts"))
     newer = join_lookup(reports, since, ["icao24"], "left", spread_by="seq").where(is_newer)
-    return with_boxes(advancing_points(track_points(newer)), boxes).select(*WHEREABOUTS.names)
+    return track_points(newer)
+
+
+def _new_whereabouts(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The points that move their aircraft forward in time, each with the `boxes` that hold it."""
+    return with_boxes(advancing_points(points), boxes).select(*WHEREABOUTS.names)
 
 
 def _crossings(known: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -147,11 +152,17 @@ class CrossingWatch:
     def _apply(self, tables: Transaction, reports: DataFrame, batch: BatchId) -> None:
         tables.create({"whereabouts": WHEREABOUTS})
         known = tables.read("whereabouts")
-        with cached(_new_whereabouts(reports, known, self._boxes)) as fresh:
-            self.events.append(_crossings(known, fresh), batch.token)
-            newest = F.max_by(F.struct("time_position", "seq", "boxes"), "time_position").alias("newest")
-            latest = known.unionByName(fresh).groupBy("icao24").agg(newest)
-            tables.replace("whereabouts", latest.select("icao24", "newest.*"))
+        # The batch is needed only for its points, so those are cached in its place.
+        reports.unpersist()
+        with cached(_newer_points(reports, known)) as points:
+            # Two scans in one plan would both fill an empty cache, so a step with a single scan goes first:
+            # the count for `points`, and the write of the state, which is committed later, for `fresh`.
+            points.count()
+            with cached(_new_whereabouts(points, self._boxes)) as fresh:
+                newest = F.max_by(F.struct("time_position", "seq", "boxes"), "time_position").alias("newest")
+                latest = known.unionByName(fresh).groupBy("icao24").agg(newest)
+                tables.replace("whereabouts", latest.select("icao24", "newest.*"))
+                self.events.append(_crossings(known, fresh), batch.token)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from skyledger.sources.files import FileSystem
 from skyledger.sources.folders import BatchFolder
 from skyledger.sources.store import TableStore
 from skyledger.sources.topics import FolderTopic, from_kafka_records
-from skyledger.streaming import history
+from skyledger.streaming import alerts, history
 from skyledger.streaming.alerts import CrossingWatch, SilenceWatch
 from skyledger.streaming.batches import Schedule
 from skyledger.streaming.clock import Lateness
@@ -295,6 +295,40 @@ def test_crossings_are_not_repeated_when_the_state_fails_to_commit(spark, feed,
     assert values(watch.events.read(), "seq", "crossing") == [(1, "enter"), (4, "leave")]
 
 
+def test_crossings_read_a_batch_once_and_compute_its_points_once(spark, feed, monkeypatch):
+    watch = CrossingWatch(spark, feed.output, frame(WATCH_BOXES, BOXES))
+    points, placed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(alerts, "track_points", counting(alerts.track_points, points))
+    monkeypatch.setattr(alerts, "with_boxes", counting(alerts.with_boxes, placed))
+    rows = [*track(100, 200), report(3, latitude=45.0)]
+    query = feed.send(lambda stream: watch.start(stream, feed.schedule), *rows)
+    assert values(watch.events.read(), "seq", "crossing") == [(1, "enter"), (3, "leave")]
+    assert query.lastProgress["numInputRows"] == points.value == placed.value == len(rows)
+
+
+def test_odd_and_repeated_reports_cross_no_edge(spark, feed):
+    watch, outside = CrossingWatch(spark, feed.output, frame(WATCH_BOXES, BOXES)), {"latitude": 45.0}
+    unusable = [report(1, None), report(2, time=None), report(3, latitude=None), report(4, longitude=0.0)]
+    entering = [report(5), report(6, **outside), report(7, time=900, **outside), report(8, "")]
+    leaving = report(9, time=1001, **outside)
+    for rows in (unusable, entering * 2, [*entering, leaving, leaving]):
+        feed.send(lambda stream: watch.start(stream, feed.schedule), *rows)
+    assert values(watch.events.read(), "seq", "crossing") == [(5, "enter"), (8, "enter"), (9, "leave")]
+
+
+def test_crossings_are_not_lost_when_their_write_fails(spark, feed, monkeypatch):
+    watch = CrossingWatch(spark, feed.output, frame(WATCH_BOXES, BOXES))
+
+    def fail(*_):
+        raise OSError("storage is down")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        patch.setattr(watch.events, "append", fail)
+        feed.send(lambda stream: watch.start(stream, feed.schedule), report(1))
+    feed.send(lambda stream: watch.start(stream, feed.schedule))
+    assert values(watch.events.read(), "seq", "crossing") == [(1, "enter")]
+
+
 def test_windows_count_replays_once_and_forget_their_reports_when_closed(spark, feed):
     store, boxes = TableStore(spark, feed.output), frame(WATCH_BOXES, BOXES)
     # The second batch closes the first window while that window's report is still needed for the others.
